@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.shopforge.output.dir"
@@ -23,6 +23,7 @@ def build_session(master: str = "local[*]", app: str = "shopforge", shuffle_part
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "16g")
     )
@@ -51,6 +52,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the rows once and stores them columnar;
+    a lost executor later recomputes nothing before this point.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "shopforge-tables", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def output_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``: under ``spark.shopforge.output.dir`` if set, else the checkpoint folder."""
     base = spark.conf.get(OUTPUT_CONF, None) or os.path.join(checkpoint_dir(spark), "shopforge-output")
