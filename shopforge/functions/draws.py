@@ -67,11 +67,21 @@ def linear_falling_days(m: int, offset: int, seed: int, salt: str, *keys) -> Col
     return (F.floor(F.lit(float(m)) - F.lit(float(m)) * F.sqrt(u)) + F.lit(offset + 1)).cast("int")
 
 
-def pick(u: Column, table: Sequence[tuple]) -> Column:
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``.
+
+    Expressions inside higher-order functions are interpreted without common-subexpression
+    elimination, and lambdas have no let; a one-element ``transform`` binds the value once.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def pick(u: Column, table: Sequence[tuple], once: bool = False) -> Column:
     """Pick a value from a literal (value, weight) table with the uniform u.
 
     The ticket floor(u * total) is compared with integer cumulative bounds, so the draw is exact;
-    zero weights are never picked. Non-integer weights are scaled to integers first.
+    zero weights are never picked. Non-integer weights are scaled to integers first. Inside a lambda,
+    pass ``once=True`` so that the draw is evaluated once rather than once per branch.
     """
     items = [(v, w) for v, w in table if w > 0]
     if not items:
@@ -81,7 +91,12 @@ def pick(u: Column, table: Sequence[tuple]) -> Column:
         scale *= 10
     ints = [(v, int(round(w * scale))) for v, w in items]
     total = sum(w for _, w in ints)
-    ticket = F.floor(u * F.lit(total))
+    if once:
+        return bind(F.floor(u * F.lit(total)), lambda t: _pick_ticket(t, ints))
+    return _pick_ticket(F.floor(u * F.lit(total)), ints)
+
+
+def _pick_ticket(ticket: Column, ints: list[tuple]) -> Column:
     expr = None
     acc = 0
     for v, w in ints[:-1]:
@@ -91,8 +106,10 @@ def pick(u: Column, table: Sequence[tuple]) -> Column:
     return last if expr is None else expr.otherwise(last)
 
 
-def pick_given(u: Column, given: Column, tables: dict) -> Column:
+def pick_given(u: Column, given: Column, tables: dict, once: bool = False) -> Column:
     """Pick from the table chosen by the value of ``given``; null when the given value has no table."""
+    if once:
+        return bind(F.struct(u.alias("u"), given.alias("g")), lambda s: pick_given(s["u"], s["g"], tables))
     expr = None
     for k, table in tables.items():
         cond = given == F.lit(k)

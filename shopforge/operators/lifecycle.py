@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shopforge import rules
 from shopforge.functions import draws
 from shopforge.operators import paths
-from shopforge.operators.paths import bind
+from shopforge.functions.draws import bind
 from shopforge.operators.visitors import zone_of
 from shopforge.session import materialize
 
@@ -101,8 +101,8 @@ def start_time(day: Column, prev_end: Column, country: Column, state: Column, se
     before the previous session's end."""
     u = draws.uniform(seed, "hour", key)
     hours = list(range(24))
-    hour = F.when(F.weekday(day) >= 5, draws.pick(u, list(zip(hours, rules.WEEKEND_HOURS)))) \
-        .otherwise(draws.pick(u, list(zip(hours, rules.WEEKDAY_HOURS))))
+    hour = F.when(F.weekday(day) >= 5, draws.pick(u, list(zip(hours, rules.WEEKEND_HOURS)), once=True)) \
+        .otherwise(draws.pick(u, list(zip(hours, rules.WEEKDAY_HOURS)), once=True))
     wall = F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), hour,
                             draws.uniform_int(0, 59, seed, "minute", key),
                             draws.uniform_int(0, 59, seed, "second", key).cast("decimal(8,6)"))
@@ -115,7 +115,7 @@ def _walked(acc: Column, key: Column, source: Column, transitions: Column, seed:
     """Landing page, path, cap flag and final login state of the session the state ``acc`` starts."""
     prefix = F.concat_ws("|", F.least(acc["session_no"] - 1, F.lit(2)).cast("string"),
                          F.least(acc["earlier_orders"], F.lit(3)).cast("string"))
-    landing, first = paths.draw_entry(source, seed, key)
+    entry = paths.draw_entry(source, seed, key)
     empty = F.array().cast("array<string>")
 
     def standard(e):
@@ -138,7 +138,7 @@ def _walked(acc: Column, key: Column, source: Column, transitions: Column, seed:
             F.coalesce(r["capped"], F.lit(False)).alias("capped"),
             F.lit("logged_in").alias("end_login")))
 
-    std = bind(F.struct(landing.alias("landing"), first.alias("first")), standard)
+    std = bind(entry, standard)
     svc = bind(F.struct(paths.service_head(acc["kind"], acc["login_state"], seed, key).alias("head"),
                         paths.service_tail(acc["kind"], seed, key).alias("tail")), service)
     return F.when(acc["kind"] == "Standard", std).otherwise(svc)
@@ -156,7 +156,7 @@ def _chain_step(acc: Column, source: Column, country: Column, state: Column, vis
             cancelled = F.size(F.filter(orders, lambda o: o["cancelled"])).cast("int")
             returned = F.aggregate(orders, F.lit(0), lambda a, o: a + F.when(o["cancelled"], F.lit(0))
                                    .otherwise(F.size(o["returned_units"]))).cast("int")
-            last = F.element_at(_checkouts(w["path"]), -1)
+            last = F.try_element_at(w["checkouts"], F.lit(-1))
             registered_now = F.array_contains(w["path"], "Register")
             outcome = (F.when(purchases == 0, F.lit("no_order"))
                        .when(last["kind"] == "Cancel", F.lit("cancelled_in_session"))
@@ -166,7 +166,7 @@ def _chain_step(acc: Column, source: Column, country: Column, state: Column, vis
             return bind(F.struct(purchases.alias("purchases"), cancelled.alias("cancelled"),
                                  returned.alias("returned"), registered_now.alias("registered_now"),
                                  outcome.alias("outcome")), lambda f: finish(w, orders, f))
-        return bind(_orders(_checkouts(w["path"]), key, seed), with_orders)
+        return bind(_orders(w["checkouts"], key, seed), with_orders)
 
     def finish(w, orders, f):
         path = w["path"]
@@ -201,7 +201,7 @@ def _chain_step(acc: Column, source: Column, country: Column, state: Column, vis
                  .otherwise(F.when(account, F.lit("logged_in")).otherwise(F.lit("anonymous"))))
         session = F.struct(
             acc["session_no"].alias("session_no"), acc["kind"].alias("kind"), acc["day"].alias("day"),
-            t["start"].alias("start_at"), ended.alias("ended_at"), acc["login_state"].alias("login_state"),
+            t["start"].cast("timestamp").alias("start_at"), ended.cast("timestamp").alias("ended_at"), acc["login_state"].alias("login_state"),
             w["landing"].alias("landing"), w["path"].alias("path"), w["capped"].alias("capped"),
             orders.alias("orders"), f["purchases"].alias("purchases"), f["cancelled"].alias("cancelled_orders"),
             f["returned"].alias("returned_units"), acc["pending_orders"].alias("pending_orders"),
@@ -214,9 +214,11 @@ def _chain_step(acc: Column, source: Column, country: Column, state: Column, vis
             (acc["earlier_orders"] + f["purchases"]).cast("int").alias("earlier_orders"),
             f["cancelled"].alias("pending_orders"), f["returned"].alias("pending_items"), ended.alias("prev_end"),
             (churned | (nxt_day > as_of)).alias("done"),
-            F.array_append(acc["sessions"], session).alias("sessions")).cast(STATE_T)
+            F.array_append(acc["sessions"], session).alias("sessions"))
 
-    walked = _walked(acc, key, source, transitions, seed, max_steps)
+    walked = bind(_walked(acc, key, source, transitions, seed, max_steps), lambda w: F.struct(
+        w["landing"].alias("landing"), w["path"].alias("path"), w["capped"].alias("capped"),
+        w["end_login"].alias("end_login"), _checkouts(w["path"]).alias("checkouts")))
     return F.when(acc["done"], acc).otherwise(bind(walked, with_walk))
 
 
@@ -239,7 +241,10 @@ def visit_chains(spark: SparkSession, starts: DataFrame, as_of: str, seed: int =
     chain was split into passes.
     """
     maps = F.broadcast(paths.source_maps(paths.transition_table(spark)))
-    cur = starts.join(maps, "traffic_source", "left")
+    # Folding a chain is CPU-heavy per row, so spread the starts over every core even when they come
+    # from a few small files; an explicit count is kept as is by adaptive execution.
+    parts = spark.sparkContext.defaultParallelism * 4
+    cur = starts.repartition(parts, "visitor_id").join(maps, "traffic_source", "left")
     a = F.lit(as_of).cast("date")
     out = []
     while True:
@@ -253,7 +258,7 @@ def visit_chains(spark: SparkSession, starts: DataFrame, as_of: str, seed: int =
         open_chains = folded.filter(~F.col("_s.done"))
         if open_chains.isEmpty():
             break
-        cur = open_chains.select("visitor_id", "traffic_source", "country", "state", "gender", "transitions",
+        cur = open_chains.repartition(parts, "visitor_id").select("visitor_id", "traffic_source", "country", "state", "gender", "transitions",
                                  F.struct(*[F.col(f"_s.{n}").alias(n) for n, _ in STATE_FIELDS],
                                           F.array().cast(f"array<{SESSION_T}>").alias("sessions"))
                                  .cast(STATE_T).alias("state_0"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopforge import rules
 from shopforge.functions import draws
+from shopforge.functions.draws import bind
 from shopforge.functions.running import hour_chunk, running
 from shopforge.functions.sampling import weight_intervals
 from shopforge.operators.events import SESSION_ORDER
@@ -83,6 +84,7 @@ def service_head(kind: Column, login: Column, seed: int, key) -> Column:
     logged_in = login == "logged_in"
     p_history = F.when(kind == "Cancel", F.lit(0.45)).otherwise(F.lit(0.40))
     on_history = logged_in & (draws.uniform(seed, "service_landing", key) < p_history)
+    # Both branches below use on_history once at most, so no binding is needed.
     return (F.when(on_history, F.array(F.lit("History")))
             .when(logged_in, F.array(F.lit("Home"), F.lit("History")))
             .otherwise(F.array(F.lit("Home"), F.lit("Login"), F.lit("History"))))
@@ -101,11 +103,12 @@ def session_sources(clean: DataFrame) -> DataFrame:
         F.min_by("traffic_source", F.struct(*SESSION_ORDER)).alias("traffic_source"))
 
 
-def draw_entry(source: Column, seed: int, key: str | Column) -> tuple[Column, Column]:
-    """Landing page given the traffic source, then the first action given the landing page."""
-    landing = draws.pick_given(draws.uniform(seed, "landing", key), source, rules.LANDING_WEIGHTS)
-    first = draws.pick_given(draws.uniform(seed, "first_action", key), landing, rules.FIRST_ACTION_WEIGHTS)
-    return landing, first
+def draw_entry(source: Column, seed: int, key: str | Column) -> Column:
+    """Struct of the landing page given the traffic source and the first action given the landing page,
+    each drawn once (usable inside lambdas)."""
+    landing = draws.pick_given(draws.uniform(seed, "landing", key), source, rules.LANDING_WEIGHTS, once=True)
+    return bind(landing, lambda lp: F.struct(lp.alias("landing"), draws.pick_given(
+        draws.uniform(seed, "first_action", key), lp, rules.FIRST_ACTION_WEIGHTS, once=True).alias("first")))
 
 
 def entry_steps(sessions: DataFrame, seed: int = 43) -> DataFrame:
@@ -130,11 +133,6 @@ def _next_state(acc: Column, nxt: Column) -> dict[str, Column]:
     return {"page": page, "login": login, "cart": cart}
 
 
-def bind(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body``: lambdas have no let, so a one-element transform binds it."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def walk(start: Column, login: Column, cart: Column, transitions: Column, key: Column, seed: int,
          max_steps: int, salt: str = "walk", prefix: Column | None = None) -> Column:
     """Random walk from ``start`` until End or ``max_steps`` steps; a struct of the visited pages
@@ -156,10 +154,10 @@ def walk(start: Column, login: Column, cart: Column, transitions: Column, key: C
 
     def step(acc, i):
         parts = ([prefix] if prefix is not None else []) + [acc["page"], acc["login"], acc["cart"]]
-        ctx = F.element_at(transitions, F.concat_ws("|", *parts))
+        ctx = F.try_element_at(transitions, F.concat_ws("|", *parts))
         drawn = bind(ctx, lambda c: bind(
             F.floor(draws.uniform(seed, salt, key, i) * c["total"]),
-            lambda t: F.coalesce(F.element_at(F.filter(c["edges"], lambda e: e["hi"] > t), 1)["next_page"],
+            lambda t: F.coalesce(F.try_element_at(F.filter(c["edges"], lambda e: e["hi"] > t), F.lit(1))["next_page"],
                                  F.lit("End"))))
         return F.when(acc["done"], acc).otherwise(bind(drawn, lambda nxt: moved(acc, nxt)))
 
@@ -218,7 +216,8 @@ def service_paths(visits: DataFrame, maps: DataFrame, seed: int = 53, max_steps:
 def expand_steps(path: Column, return_items: Column, cancel_orders: Column) -> Column:
     """Compound steps to events, as an array of ``(event_type, step_no, replay)``.
 
-    Register and Login are followed by a replay of the previous page; a Cancel right after Cart (a
+    Register and Login are followed by a replay of the previous page, which keeps that page's step
+    number so that draws keyed by step show the same item again; a Cancel right after Cart (a
     checkout cancel) becomes Cancel, History, Cancel; a Return, and a Cancel after History (a visit to
     cancel earlier orders), give one event per returned item or pending order.
     """
@@ -227,7 +226,7 @@ def expand_steps(path: Column, return_items: Column, cancel_orders: Column) -> C
         prev = F.when(i > 0, F.element_at(path, i))  # element_at is 1-based: this is the previous step
         n = i + 1
         replay = F.array(ev(p.alias("event_type"), n.alias("step_no"), F.lit(False).alias("replay")),
-                         ev(prev.alias("event_type"), n.alias("step_no"), F.lit(True).alias("replay")))
+                         ev(prev.alias("event_type"), i.alias("step_no"), F.lit(True).alias("replay")))
         single = F.array(ev(p.alias("event_type"), n.alias("step_no"), F.lit(False).alias("replay")))
         triple = F.array(ev(F.lit("Cancel").alias("event_type"), n.alias("step_no"), F.lit(False).alias("replay")),
                          ev(F.lit("History").alias("event_type"), n.alias("step_no"), F.lit(False).alias("replay")),
@@ -253,13 +252,25 @@ def expand_events(paths: DataFrame, key: str = "key") -> DataFrame:
 
 
 # ------------------------------------------------------------------------------------------- categories
-def draw_department(gender: Column, seed: int, salt: str, key) -> Column:
-    """Department by shopper gender; an unknown shopper uses the male row 63% of the time."""
-    male = draws.pick(draws.uniform(seed, salt, key), rules.DEPARTMENT_WEIGHTS["M"])
-    female = draws.pick(draws.uniform(seed, salt, key), rules.DEPARTMENT_WEIGHTS["F"])
-    unknown_male = draws.uniform(seed, salt + "_unknown", key) < rules.UNKNOWN_USES_MALE
-    return (F.when(gender == "M", male).when(gender == "F", female)
-            .when(unknown_male, male).otherwise(female))
+def draw_department(gender: Column, seed: int, salt: str, keys, once: bool = False) -> Column:
+    """Department by shopper gender; an unknown shopper uses the male row 63% of the time.
+
+    ``keys`` is one key or a list of keys of the draw; pass ``once=True`` inside a lambda.
+    """
+    keys = keys if isinstance(keys, (list, tuple)) else [keys]
+    u = draws.uniform(seed, salt, *keys)
+    unknown_male = draws.uniform(seed, salt + "_unknown", *keys) < rules.UNKNOWN_USES_MALE
+
+    def choose(v):
+        male = draws.pick(v["u"], rules.DEPARTMENT_WEIGHTS["M"])
+        female = draws.pick(v["u"], rules.DEPARTMENT_WEIGHTS["F"])
+        return (F.when(v["g"] == "M", male).when(v["g"] == "F", female)
+                .when(v["m"], male).otherwise(female))
+
+    parts = F.struct(u.alias("u"), gender.alias("g"), unknown_male.alias("m"))
+    if once:
+        return bind(parts, choose)
+    return choose({"u": u, "g": gender, "m": unknown_male})
 
 
 def draw_category(department: Column, seed: int, salt: str, key) -> Column:

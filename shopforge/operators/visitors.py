@@ -21,27 +21,36 @@ def distinct_visitors(visitors: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------------------------------- locations
+def city_key(cities: DataFrame) -> DataFrame:
+    """Cities with a key per row: names repeat across states and even within one, so the key hashes the
+    whole record."""
+    return cities.withColumn("city_key", F.xxhash64("city", "state", "country", "weight", F.to_json("areas")))
+
+
 def city_weights(cities: DataFrame) -> DataFrame:
-    """Cities with at least one zip area, as a weight table per country ordered by (city, state)."""
-    c = cities.filter(F.size("areas") > 0).select("country", "city", "state", "weight",
-                                                   F.size("areas").cast("int").alias("area_count"))
-    return weight_intervals(c, ["country"], ["city", "state"], "weight")
+    """Cities with at least one zip area, as a weight table per country ordered by their key."""
+    c = city_key(cities).filter(F.size("areas") > 0).select(
+        "country", "city_key", "city", "state", "weight", F.size("areas").cast("int").alias("area_count"))
+    return weight_intervals(c, ["country"], ["city_key"], "weight")
 
 
-def draw_locations(visitors: DataFrame, locations: DataFrame, cities: DataFrame, seed: int = 23) -> DataFrame:
+def draw_locations(visitors: DataFrame, cities: DataFrame, seed: int = 23, keep_country: bool = False) -> DataFrame:
     """Country, city by weight, a uniform zip area and IP, and coordinates jittered inside a box.
 
-    ``locations`` is the flattened zip-area table (``sources.tables.load_locations``).
+    With ``keep_country`` a visitor's non-null ``country`` is kept and only the rest is drawn.
     """
-    v = visitors.select("visitor_id").withColumn(
-        "country", F.when(draws.bernoulli(rules.UK_SHARE, seed, "country", "visitor_id"), F.lit("UK"))
-        .otherwise(F.lit("USA")))
-    v = weighted_draw(v, city_weights(cities), ["country"], ["city", "state", "area_count"],
+    drawn = F.when(draws.bernoulli(rules.UK_SHARE, seed, "country", "visitor_id"), F.lit("UK")).otherwise(F.lit("USA"))
+    if keep_country and "country" in visitors.columns:
+        v = visitors.select("visitor_id", F.coalesce(F.col("country"), drawn).alias("country"))
+    else:
+        v = visitors.select("visitor_id").withColumn("country", drawn)
+    v = weighted_draw(v, city_weights(cities), ["country"], ["city_key", "city", "state", "area_count"],
                       draws.uniform(seed, "city", "visitor_id"))
     v = v.withColumn("area_index", F.floor(draws.uniform(seed, "area", "visitor_id") * F.col("area_count")).cast("int"))
-    areas = locations.select("country", "city", "state", "area_index", "zip",
-                             F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "ip_addresses")
-    v = v.join(areas, ["country", "city", "state", "area_index"], "left")
+    areas = city_key(cities).select("city_key", F.posexplode("areas").alias("area_index", "a")).select(
+        "city_key", F.col("area_index").cast("int").alias("area_index"), F.col("a.zip").alias("zip"),
+        F.col("a.lat").alias("_lat"), F.col("a.lon").alias("_lon"), F.col("a.ip_addresses").alias("ip_addresses"))
+    v = v.join(areas, ["city_key", "area_index"], "left")
     n_ips = F.size("ip_addresses")
     ip = F.when(n_ips > 0, F.element_at("ip_addresses",
                                         (F.floor(draws.uniform(seed, "ip", "visitor_id") * n_ips) + 1).cast("int")))
@@ -87,7 +96,7 @@ def draw_profiles(visitors: DataFrame, seed: int = 29) -> DataFrame:
 def zone_of(country, state):
     """IANA zone of a visitor: London in the UK, the state's zone in the USA (Eastern if unknown), else UTC."""
     zones = F.create_map(*[x for k, z in rules.US_STATE_ZONES.items() for x in (F.lit(k), F.lit(z))])
-    us = F.coalesce(F.element_at(zones, state), F.lit(rules.DEFAULT_US_ZONE))
+    us = F.coalesce(F.try_element_at(zones, state), F.lit(rules.DEFAULT_US_ZONE))
     return (F.when(country == "UK", F.lit(rules.UK_ZONE))
             .when(country == "USA", F.when(state.isNull(), F.lit(rules.DEFAULT_US_ZONE)).otherwise(us))
             .otherwise(F.lit("UTC")))

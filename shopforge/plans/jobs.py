@@ -230,8 +230,7 @@ def fill_missing_costs(spark, root, seed: int = 41):
 
 # ------------------------------------------------------------------------------------------- visitors
 def draw_visitor_locations(spark, root, seed: int = 23):
-    cities = tables.read_table(spark, root, "cities")
-    return visitors.draw_locations(visitor_rows(spark, root), tables.load_locations(cities), cities, seed)
+    return visitors.draw_locations(visitor_rows(spark, root), tables.read_table(spark, root, "cities"), seed)
 
 
 def draw_visitor_profiles(spark, root, seed: int = 29):
@@ -529,3 +528,14 @@ def upsert_users_incremental(spark, root, seed: int = 37):
     raw = raw_events(spark, root, ["event_id", "visitor_id", "created_at", "received_at", "event_type", "user_id"])
     return streams.upsert_users_incremental(spark, raw, visitor_rows(spark, root), _names(spark, root), sink, seed)
 
+
+# ------------------------------------------------------------------------------------------- generator
+def generate_dataset(spark, root, as_of: str = AS_OF, seed: int = 71, only: list[str] | None = None):
+    """Simulate the shop from the demand settings, catalog, cities and name lists; write the six tables."""
+    from shopforge.plans import dataset
+    feed = spark.read.schema(tables.PRODUCT_FEED_SCHEMA).parquet(tables.table_path(root, "product_feed"))
+    return dataset.generate(spark, tables.read_table(spark, root, "demand_series"), feed,
+                            tables.read_table(spark, root, "centers"), tables.read_table(spark, root, "cities"),
+                            tables.read_table(spark, root, "name_lines"), output_dir(spark, "dataset"), as_of, seed,
+                            only)
+
