@@ -67,6 +67,6 @@ def write_clustered(df: DataFrame, path: str, key: str | None, sort: list[str])
 
 def file_layout(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Files and rows of a written table, read back."""
-    back = spark.read.parquet(path)
-    return back.agg(F.count_distinct(F.input_file_name()).alias("files"),
+    back = spark.read.parquet(path).withColumn("_file", F.input_file_name())
+    return back.agg(F.count_distinct("_file").alias("files"),
                     F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "files", "row_count")

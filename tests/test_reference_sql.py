@@ -21,10 +21,13 @@ def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(reference_sql.QUERIES))
-def test_job_matches_reference_sql(spark, sf001, name):
-    got = getattr(jobs, name)(spark, sf001)
+def test_job_matches_reference_sql(spark, data_dir, folder, name):
+    """sf0.01 is a regular scale; ``odd`` holds nulls, repeated rows and repeated keys."""
+    root = os.path.join(data_dir, folder)
+    got = getattr(jobs, name)(spark, root)
     columns = got.columns
-    ref = duck(sf001).execute(reference_sql.QUERIES[name]).fetchdf()
+    ref = duck(root).execute(reference_sql.QUERIES[name]).fetchdf()
     assert list(ref.columns) == columns
     assert_same_rows(got.toPandas(), ref, columns)
