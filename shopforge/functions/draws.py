@@ -22,8 +22,35 @@ def _key(k) -> Column:
     return F.coalesce(c.cast("string"), F.lit("\\N"))
 
 
+def _sql(c) -> str | None:
+    """SQL text of a column built by this module from column names, else None."""
+    return vars(c).get("_draw_sql") if hasattr(c, "__dict__") else None
+
+
+def _with_sql(text: str) -> Column:
+    """One expression parsed from SQL text (one call into the JVM), remembering its text."""
+    col = F.expr(text)
+    col._draw_sql = text
+    return col
+
+
+def _lit_sql(v) -> str:
+    if isinstance(v, str):
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(v)
+
+
 def uniform(seed: int, salt: str, *keys) -> Column:
-    """Uniform double in (0, 1) keyed by seed, salt and the key columns."""
+    """Uniform double in (0, 1) keyed by seed, salt and the key columns.
+
+    With column names as keys the expression is built from SQL text in one step; with Column keys
+    (for example lambda variables) it is built node by node. Both give the same values.
+    """
+    if all(isinstance(k, str) for k in keys):
+        parts = ", ".join([_lit_sql(str(seed)), _lit_sql(salt)]
+                          + [f"coalesce(cast(`{k}` AS STRING), '\\\\N')" for k in keys])
+        return _with_sql(f"((CAST(conv(substring(md5(concat_ws('|', {parts})), 1, 13), 16, 10) AS DOUBLE) + 0.5)"
+                         f" / {_SCALE!r})")
     digest = F.md5(F.concat_ws("|", F.lit(str(seed)), F.lit(salt), *[_key(k) for k in keys]))
     h = F.conv(F.substring(digest, 1, 13), 16, 10).cast("double")
     return (h + F.lit(0.5)) / F.lit(_SCALE)
@@ -31,13 +58,19 @@ def uniform(seed: int, salt: str, *keys) -> Column:
 
 def uniform_int(lo: int, hi: int, seed: int, salt: str, *keys) -> Column:
     """Whole number uniform in lo..hi inclusive."""
-    return (F.lit(lo) + F.floor(uniform(seed, salt, *keys) * F.lit(hi - lo + 1))).cast("int")
+    u = uniform(seed, salt, *keys)
+    if _sql(u):
+        return _with_sql(f"CAST({lo} + floor({_sql(u)} * {hi - lo + 1}) AS INT)")
+    return (F.lit(lo) + F.floor(u * F.lit(hi - lo + 1))).cast("int")
 
 
 def bernoulli(p, seed: int, salt: str, *keys) -> Column:
     """True with probability p (a number or a column)."""
+    u = uniform(seed, salt, *keys)
+    if _sql(u) and not isinstance(p, Column):
+        return _with_sql(f"({_sql(u)} < {float(p)!r})")
     p = p if isinstance(p, Column) else F.lit(float(p))
-    return uniform(seed, salt, *keys) < p
+    return u < p
 
 
 def normal(mean, sd, seed: int, salt: str, *keys) -> Column:
@@ -93,6 +126,15 @@ def pick(u: Column, table: Sequence[tuple], once: bool = False) -> Column:
     total = sum(w for _, w in ints)
     if once:
         return bind(F.floor(u * F.lit(total)), lambda t: _pick_ticket(t, ints))
+    if _sql(u):
+        ticket = f"floor({_sql(u)} * {total})"
+        bounds, acc = [], 0
+        for v, w in ints[:-1]:
+            acc += w
+            bounds.append(f"WHEN {ticket} < {acc} THEN {_lit_sql(v)}")
+        if not bounds:
+            return _with_sql(_lit_sql(ints[-1][0]))
+        return _with_sql(f"CASE {' '.join(bounds)} ELSE {_lit_sql(ints[-1][0])} END")
     return _pick_ticket(F.floor(u * F.lit(total)), ints)
 
 

@@ -17,8 +17,11 @@ from shopforge.functions.uris import uri_parts
 SESSION_ORDER = ["created_at", "event_id"]
 
 
-def canonical_event_type(col: Column) -> Column:
+def canonical_event_type(col: Column | str) -> Column:
     """The canonical spelling of a page type after trimming and ignoring case, else null."""
+    if isinstance(col, str):
+        cases = " ".join(f"WHEN '{t.lower()}' THEN '{t}'" for t in rules.EVENT_TYPES)
+        return F.expr(f"CASE lower(trim(`{col}`)) {cases} END")
     key = F.lower(F.trim(col))
     expr = None
     for t in rules.EVENT_TYPES:
@@ -48,7 +51,7 @@ def clean_events(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     if "event_type" not in cols:
         cols.append("event_type")
     # The type filter runs before the shuffle: it depends only on the row, and copies agree on it.
-    typed = raw.withColumn("event_type", canonical_event_type(F.col("event_type"))).filter(
+    typed = raw.withColumn("event_type", canonical_event_type("event_type")).filter(
         F.col("event_type").isNotNull())
     need = ["event_id", "received_at"] + [c for c in cols if c not in ("event_id", "received_at")]
     return dedupe_events(typed.select(*need), cols).select(*[c for c in cols if c != "copies"])
