@@ -247,22 +247,28 @@ def visit_chains(spark: SparkSession, starts: DataFrame, as_of: str, seed: int =
     cur = starts.repartition(parts, "visitor_id").join(maps, "traffic_source", "left")
     a = F.lit(as_of).cast("date")
     out = []
+    visitor_cols = ["visitor_id", "traffic_source", "country", "state", "gender"]
     while True:
         folded = cur.withColumn("_s", F.aggregate(
             F.sequence(F.lit(1), F.lit(sessions_per_pass)), F.col("state_0"),
             lambda acc, _: _chain_step(acc, F.col("traffic_source"), F.col("country"), F.col("state"),
                                        F.col("visitor_id"), F.col("transitions"), a, seed, max_steps)))
-        folded = materialize(folded.drop("state_0"), "visit_chain_pass")
-        out.append(folded.select("visitor_id", "traffic_source", "country", "state", "gender",
-                                 F.explode("_s.sessions").alias("s")))
-        open_chains = folded.filter(~F.col("_s.done"))
+        # One flat row per session, each carrying the chain's end state (small), so a pass writes no
+        # nested per-visitor arrays and an open chain can resume from any of its rows.
+        rows = folded.select(*visitor_cols,
+                             F.struct(*[F.col(f"_s.{n}").alias(n) for n, _ in STATE_FIELDS]).alias("_end"),
+                             F.explode("_s.sessions").alias("s"))
+        rows = materialize(rows, "visit_chain_pass")
+        out.append(rows.select(*visitor_cols, "s"))
+        open_chains = rows.filter(~F.col("_end.done")).dropDuplicates(["visitor_id"])
         if open_chains.isEmpty():
             break
-        cur = open_chains.repartition(parts, "visitor_id").select("visitor_id", "traffic_source", "country", "state", "gender", "transitions",
-                                 F.struct(*[F.col(f"_s.{n}").alias(n) for n, _ in STATE_FIELDS],
-                                          F.array().cast(f"array<{SESSION_T}>").alias("sessions"))
-                                 .cast(STATE_T).alias("state_0"))
+        cur = open_chains.repartition(parts, "visitor_id").select(
+            *visitor_cols,
+            F.struct(*[F.col(f"_end.{n}").alias(n) for n, _ in STATE_FIELDS],
+                     F.array().cast(f"array<{SESSION_T}>").alias("sessions")).cast(STATE_T).alias("state_0"))
+        cur = cur.join(maps, "traffic_source", "left")
     rows = out[0]
     for o in out[1:]:
         rows = rows.unionByName(o)
-    return rows.select("visitor_id", "traffic_source", "country", "state", "gender", "s.*")
+    return rows.select(*visitor_cols, "s.*")

@@ -36,8 +36,8 @@ def transition_table(spark: SparkSession, base: dict | None = None) -> DataFrame
     positive weight, with ``lo``, ``hi`` and ``total`` per context.
     """
     base = base or rules.BASE_TRANSITIONS
-    edges = spark.createDataFrame([(f, t, int(w)) for f, row in base.items() for t, w in row.items()],
-                                  "page string, next_page string, weight long")
+    edges = rules.rule_frame(spark, [(f, t, int(w)) for f, row in base.items() for t, w in row.items()],
+                             "page string, next_page string, weight long")
     login = {s: {p: (0 if f == 0 else 100) for p, f in rules.LOGIN_STATE_FACTORS[s].items()} for s in LOGIN_STATES}
     cart = {"full": {}, "empty": {p: (0 if f == 0 else 100) for p, f in rules.EMPTY_CART_FACTORS.items()}}
     factors = [
@@ -49,7 +49,7 @@ def transition_table(spark: SparkSession, base: dict | None = None) -> DataFrame
     ]
     out = edges
     for name, table in factors:
-        f = spark.createDataFrame(_factor_rows(table, name), f"{name} string, next_page string, _f long")
+        f = rules.rule_frame(spark, _factor_rows(table, name), f"{name} string, next_page string, _f long")
         out = out.join(F.broadcast(f), "next_page").withColumn("weight", F.col("weight") * F.col("_f")).drop("_f")
     order_idx = F.array_position(F.array(*[F.lit(p) for p in rules.WALK_PAGES]), F.col("next_page"))
     ctx = ["traffic_source", "visit_bucket", "order_bucket", "page", "login_state", "cart"]

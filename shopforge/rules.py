@@ -217,6 +217,27 @@ SESSION_GAP_SECONDS = 30 * 60
 EVENT_GAP_SECONDS = (15, 74)
 
 
-def rule_frame(spark, rows, schema):
-    """A small DataFrame from a literal rule table."""
-    return spark.createDataFrame(rows, schema)
+def _sql_literal(v) -> str:
+    if v is None:
+        return "NULL"
+    if isinstance(v, bool):
+        return "TRUE" if v else "FALSE"
+    if isinstance(v, str):
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(v)
+
+
+def rule_frame(spark, rows, schema: str):
+    """A small DataFrame from a literal rule table, as a SQL VALUES relation.
+
+    The rows live in the plan itself (a local relation), so nothing is shipped from Python workers and
+    joins against it can be broadcast. ``schema`` is ``"name type, name type, ..."``.
+    """
+    fields = [f.strip().split(None, 1) for f in schema.split(",")]
+    cols = ", ".join(f"CAST(c{i} AS {t}) AS {n}" for i, (n, t) in enumerate(fields))
+    if not rows:
+        nulls = ", ".join(f"CAST(NULL AS {t}) AS {n}" for n, t in fields)
+        return spark.sql(f"SELECT {nulls} WHERE FALSE")
+    values = ", ".join("(" + ", ".join(_sql_literal(v) for v in row) + ")" for row in rows)
+    names = ", ".join(f"c{i}" for i in range(len(fields)))
+    return spark.sql(f"SELECT {cols} FROM VALUES {values} AS t({names})")
