@@ -135,13 +135,18 @@ def distinct_receipts(receipts: DataFrame) -> DataFrame:
 
 
 def inventory_on_hand(receipts: DataFrame, lines: DataFrame, products: DataFrame, as_of: str) -> DataFrame:
-    """Units received and sold per product and center up to ``as_of``; both sides pre-aggregated, then joined."""
+    """Units received and sold per product and center up to ``as_of``; both sides pre-aggregated, then joined.
+
+    ``receipts`` and ``lines`` are the raw tables: the date filters run first, so they reach the Parquet
+    scans, and exact repeats are dropped after them (copies agree on the date).
+    """
     a = F.lit(as_of).cast("date")
-    rec = (receipts.filter(F.col("received_on") <= a)
+    rec = (distinct_receipts(receipts.filter(F.col("received_on") <= a))
            .groupBy("product_id", "center_id")
            .agg(F.sum(F.greatest(F.col("units"), F.lit(0))).cast("long").alias("received")))
     p = products.select(F.col("id").alias("product_id"), F.col("distribution_center_id").alias("center_id"))
-    sold = (lines.filter(F.to_date("created_at") <= a).select("product_id").join(p, "product_id")
+    sold = (distinct_lines(lines.filter(F.col("created_at") < F.date_add(a, 1)))
+            .select("product_id").join(p, "product_id")
             .groupBy("product_id", "center_id").agg(F.count(F.lit(1)).alias("sold")))
     out = rec.join(sold, ["product_id", "center_id"], "full")
     out = out.select("product_id", "center_id", F.coalesce("received", F.lit(0)).cast("long").alias("received"),

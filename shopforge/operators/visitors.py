@@ -140,7 +140,8 @@ def draw_identities(users: DataFrame, names: DataFrame, seed: int = 37) -> DataF
                      .when(F.col("gender") == "M", F.lit("male")).otherwise(either))
     u = weighted_draw(u, w, ["list"], ["name"], draws.uniform(seed, "first_name", "id"))
     u = u.withColumn("first_name", F.initcap(F.lower("name"))).drop("name", "list")
-    u = u.withColumn("list", F.lit("last"))
+    # A computed (not constant) group keeps the join on its equi key instead of a nested loop.
+    u = u.withColumn("list", F.when(F.col("id").isNotNull(), F.lit("last")))
     u = weighted_draw(u, w, ["list"], ["name"], draws.uniform(seed, "last_name", "id"))
     u = u.withColumn("last_name", F.initcap(F.lower("name"))).drop("name", "list")
     pattern = draws.pick(draws.uniform(seed, "email_pattern", "id"), rules.EMAIL_PATTERNS)

@@ -350,8 +350,8 @@ def sold_inventory(spark, root, seed: int = 19):
 
 
 def inventory_on_hand(spark, root, as_of: str = AS_OF):
-    r = orders.distinct_receipts(tables.read_table(spark, root, "stock_receipts"))
-    return orders.inventory_on_hand(r, lines(spark, root), products(spark, root), as_of)
+    return orders.inventory_on_hand(tables.read_table(spark, root, "stock_receipts"),
+                                    tables.read_table(spark, root, "order_lines"), products(spark, root), as_of)
 
 
 def key_integrity_report(spark, root):
