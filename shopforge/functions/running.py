@@ -32,7 +32,10 @@ def running(df: DataFrame, by: list[str], order: list[str], chunk: Column, *,
     lags:       value of each expression on the previous row of the group (null on the first).
     """
     sums, lasts, lags = sums or {}, lasts or {}, lags or {}
-    local = df.withColumn("__r_ck", chunk)
+    # One struct key (group columns and chunk) drives the chunk window, the chunk summary and the join
+    # back, so all three share one hash partitioning and the large side is shuffled once. Struct
+    # equality treats null fields as equal, so null group values stay together.
+    local = df.withColumn("__r_ck", chunk).withColumn("__r_gk", F.struct(*[F.col(c) for c in by], F.col("__r_ck")))
     for n, e in sums.items():
         local = local.withColumn(f"__r_sv_{n}", F.coalesce(e, F.lit(0)))
     for n, e in lasts.items():
@@ -40,7 +43,7 @@ def running(df: DataFrame, by: list[str], order: list[str], chunk: Column, *,
     for n, e in lags.items():
         local = local.withColumn(f"__r_gv_{n}", e)
 
-    w = Window.partitionBy(*by, "__r_ck").orderBy(*order)
+    w = Window.partitionBy("__r_gk").orderBy(*order)
     wr = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = local.withColumn("__r_rn", F.row_number().over(w))
     for n in sums:
@@ -55,18 +58,17 @@ def running(df: DataFrame, by: list[str], order: list[str], chunk: Column, *,
     aggs += [F.sum(f"__r_sv_{n}").alias(f"__r_st_{n}") for n in sums]
     aggs += [F.max_by(f"__r_lv_{n}", F.when(F.col(f"__r_lv_{n}").isNotNull(), key)).alias(f"__r_lc_{n}") for n in lasts]
     aggs += [F.max_by(f"__r_gv_{n}", key).alias(f"__r_gc_{n}") for n in lags]
-    summary = local.groupBy(*by, "__r_ck").agg(*aggs)
-    wp = Window.partitionBy(*by).orderBy("__r_ck")
+    summary = local.groupBy("__r_gk").agg(*aggs)
+    group = [F.col(f"__r_gk.{c}") for c in by]
+    wp = Window.partitionBy(*group).orderBy(F.col("__r_gk.__r_ck"))
     wpr = wp.rowsBetween(Window.unboundedPreceding, -1)
-    carried = [F.col(c).alias(f"__r_k_{c}") for c in by] + [F.col("__r_ck").alias("__r_k_ck"),
-                                                         F.sum("__r_c").over(wpr).alias("__r_cb")]
+    carried = [F.col("__r_gk"), F.sum("__r_c").over(wpr).alias("__r_cb")]
     carried += [F.sum(f"__r_st_{n}").over(wpr).alias(f"__r_sb_{n}") for n in sums]
     carried += [F.last(f"__r_lc_{n}", ignorenulls=True).over(wpr).alias(f"__r_lb_{n}") for n in lasts]
     carried += [F.lag(f"__r_gc_{n}").over(wp).alias(f"__r_gb_{n}") for n in lags]
     summary = summary.select(*carried)
 
-    cond = [local[c].eqNullSafe(summary[f"__r_k_{c}"]) for c in by] + [local["__r_ck"].eqNullSafe(summary["__r_k_ck"])]
-    out = local.join(summary, cond, "inner")
+    out = local.join(summary, "__r_gk", "inner")
     if row_number:
         out = out.withColumn(row_number, (F.col("__r_rn") + F.coalesce(F.col("__r_cb"), F.lit(0))).cast("long"))
     for n in sums:
