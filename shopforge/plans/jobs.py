@@ -355,6 +355,12 @@ def inventory_on_hand(spark, root, as_of: str = AS_OF):
 
 
 def key_integrity_report(spark, root):
+    """Rows breaking the implicit key relations, counted once per distinct offending row.
+
+    Anti joins run first and exact repeats are removed only among the offenders. Sessions with more
+    than one visitor and event ids whose copies disagree are found with min/max aggregates, which
+    combine map-side; disagreement compares two independent 64-bit row hashes.
+    """
     feed = tables.read_table(spark, root, "product_feed")
     centers = tables.read_table(spark, root, "centers").select(F.col("id").alias("_cid"))
     valid = products(spark, root).select(F.col("id").alias("_pid"))
@@ -368,18 +374,21 @@ def key_integrity_report(spark, root):
     def count(name, df):
         return df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
 
+
     checks = [
         count("lines_unknown_product", ln.join(valid, ln["product_id"] == valid["_pid"], "left_anti")),
         count("lines_unknown_user", ln.join(ev_users, ln["user_id"] == ev_users["_uid"], "left_anti")),
         count("receipts_unknown_product", rec.join(valid, rec["product_id"] == valid["_pid"], "left_anti")),
         count("receipts_unknown_center", rec.join(centers, rec["center_id"] == centers["_cid"], "left_anti")),
-        count("feed_unknown_center", feed.distinct().join(centers, F.col("distribution_center_id") == centers["_cid"],
-                                                          "left_anti")),
-        count("events_unknown_visitor", raw.distinct().join(vis, raw["visitor_id"] == vis["_vid"], "left_anti")),
-        count("sessions_many_visitors", raw.groupBy("session_id").agg(F.count_distinct("visitor_id").alias("n"))
-              .filter(F.col("n") > 1)),
-        count("event_ids_conflicting", raw.select(*other).distinct().groupBy("event_id").count()
-              .filter(F.col("count") > 1)),
+        count("feed_unknown_center", feed.join(centers, F.col("distribution_center_id") == centers["_cid"],
+                                               "left_anti").distinct()),
+        count("events_unknown_visitor", raw.join(vis, raw["visitor_id"] == vis["_vid"], "left_anti").distinct()),
+        count("sessions_many_visitors", raw.groupBy("session_id").agg(
+            F.min("visitor_id").alias("lo"), F.max("visitor_id").alias("hi")).filter(F.col("lo") != F.col("hi"))),
+        count("event_ids_conflicting", raw.select("event_id", F.xxhash64(*other).alias("a"), F.hash(*other).alias("b"))
+              .groupBy("event_id").agg(F.min("a").alias("a0"), F.max("a").alias("a1"), F.min("b").alias("b0"),
+                                       F.max("b").alias("b1"))
+              .filter((F.col("a0") != F.col("a1")) | (F.col("b0") != F.col("b1")))),
     ]
     out = checks[0]
     for c in checks[1:]:
