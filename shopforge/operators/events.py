@@ -7,7 +7,7 @@ other types are dropped. Session order is ``created_at``, ties by ``event_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopforge import rules
@@ -33,16 +33,16 @@ def canonical_event_type(col: Column | str) -> Column:
 def dedupe_events(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per event_id: the earliest delivery, with ``copies`` (rows carrying the id).
 
-    ``columns`` limits the carried columns, so a job reads and shuffles only what it uses. The
-    aggregate is a single shuffle on event_id with map-side partial aggregation.
+    ``columns`` limits the carried columns, so a job reads and shuffles only what it uses. One shuffle
+    on event_id and one sort by delivery time; an event id holds only its few deliveries, so no task
+    gets a hot key. Rows of one id with the same delivery time are copies, so any of them may be kept.
     """
     keep = [c for c in (columns or raw.columns) if c not in ("event_id", "received_at")]
-    agg = raw.groupBy("event_id").agg(
-        F.min_by(F.struct(*keep), "received_at").alias("_r"),
-        F.min("received_at").alias("received_at"),
-        F.count(F.lit(1)).cast("int").alias("copies"),
-    )
-    return agg.select("event_id", *[F.col(f"_r.{c}").alias(c) for c in keep], "received_at", "copies")
+    by_id = Window.partitionBy("event_id")
+    ranked = raw.select("event_id", *keep, "received_at").withColumn(
+        "_rn", F.row_number().over(by_id.orderBy("received_at"))).withColumn(
+        "copies", F.count(F.lit(1)).over(by_id).cast("int"))
+    return ranked.filter(F.col("_rn") == 1).select("event_id", *keep, "received_at", "copies")
 
 
 def clean_events(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
