@@ -113,8 +113,7 @@ def start_time(day: Column, prev_end: Column, country: Column, state: Column, se
 
 def _walked(acc: Column, key: Column, source: Column, transitions: Column, seed: int, max_steps: int) -> Column:
     """Landing page, path, cap flag and final login state of the session the state ``acc`` starts."""
-    prefix = F.concat_ws("|", F.least(acc["session_no"] - 1, F.lit(2)).cast("string"),
-                         F.least(acc["earlier_orders"], F.lit(3)).cast("string"))
+    prefix = paths.bucket_offset(F.least(acc["session_no"] - 1, F.lit(2)), F.least(acc["earlier_orders"], F.lit(3)))
     entry = paths.draw_entry(source, seed, key)
     empty = F.array().cast("array<string>")
 

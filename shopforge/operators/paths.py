@@ -57,26 +57,65 @@ def transition_table(spark: SparkSession, base: dict | None = None) -> DataFrame
     return weight_intervals(out, ctx, ["_idx"], "weight").drop("_idx")
 
 
+# Walk states are small integers so that a context is found by position, not by a map search:
+# page = index in WALK_PAGES, login = index in LOGIN_STATES, cart = 0 (full) or 1 (empty).
+CARTS = ["full", "empty"]
+CONTEXTS = len(rules.WALK_PAGES) * len(LOGIN_STATES) * len(CARTS)
+BUCKET_BLOCKS = len(rules.VISIT_BUCKET_FACTORS) * len(rules.ORDER_BUCKET_FACTORS)
+END = rules.WALK_PAGES.index("End")
+_CODE = {"page": rules.WALK_PAGES, "login": LOGIN_STATES, "cart": CARTS}
+
+
+def code_of(kind: str, value: Column) -> Column:
+    """Integer code of a page, login state or cart state name."""
+    return (F.array_position(F.array(*[F.lit(v) for v in _CODE[kind]]), value) - 1).cast("int")
+
+
+def name_of(kind: str, code: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in _CODE[kind]]), code + 1)
+
+
+def context_index(page: Column, login: Column, cart: Column) -> Column:
+    return (page * len(LOGIN_STATES) + login) * len(CARTS) + cart
+
+
+def _coded_contexts(table: DataFrame) -> DataFrame:
+    t = table.select("traffic_source", "visit_bucket", "order_bucket",
+                     context_index(code_of("page", F.col("page")), code_of("login", F.col("login_state")),
+                                   code_of("cart", F.col("cart"))).alias("ctx"),
+                     "total", "hi", code_of("page", F.col("next_page")).alias("next"))
+    return t.groupBy("traffic_source", "visit_bucket", "order_bucket", "ctx").agg(
+        F.max("total").alias("total"), F.array_sort(F.collect_list(F.struct("hi", "next"))).alias("edges"))
+
+
+def _dense(entries: Column, size: int) -> Column:
+    """A list of ``(idx, total, edges)`` spread into an array by position; missing contexts are null."""
+    by_idx = F.map_from_entries(F.transform(entries, lambda e: F.struct(e["idx"], F.struct(e["total"], e["edges"]))))
+    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.try_element_at(by_idx, i))
+
+
 def transition_maps(table: DataFrame) -> DataFrame:
-    """The transition table folded to one row per (traffic_source, visit_bucket, order_bucket) with a map
-    from ``page|login_state|cart`` to ``(total, edges)``, edges being ``(next_page, hi)`` by ascending hi."""
-    per_ctx = table.groupBy("traffic_source", "visit_bucket", "order_bucket", "page", "login_state", "cart").agg(
-        F.max("total").alias("total"),
-        F.array_sort(F.collect_list(F.struct(F.col("hi"), F.col("next_page")))).alias("edges"))
-    key = F.concat_ws("|", "page", "login_state", "cart")
-    return per_ctx.groupBy("traffic_source", "visit_bucket", "order_bucket").agg(
-        F.map_from_entries(F.collect_list(F.struct(key, F.struct("total", "edges")))).alias("transitions"))
+    """The transition table as one row per (traffic_source, visit_bucket, order_bucket) holding an array
+    indexed by context (page, login state, cart) of ``(total, edges)``, edges ``(hi, next)`` by hi."""
+    c = _coded_contexts(table)
+    g = c.groupBy("traffic_source", "visit_bucket", "order_bucket").agg(
+        F.collect_list(F.struct(F.col("ctx").alias("idx"), "total", "edges")).alias("_e"))
+    return g.select("traffic_source", "visit_bucket", "order_bucket", _dense(F.col("_e"), CONTEXTS).alias("transitions"))
 
 
 def source_maps(table: DataFrame) -> DataFrame:
-    """The transition table folded to one row per traffic source, keyed by
-    ``visit_bucket|order_bucket|page|login_state|cart``; used when the buckets change along a row."""
-    per_ctx = table.groupBy("traffic_source", "visit_bucket", "order_bucket", "page", "login_state", "cart").agg(
-        F.max("total").alias("total"),
-        F.array_sort(F.collect_list(F.struct(F.col("hi"), F.col("next_page")))).alias("edges"))
-    key = F.concat_ws("|", "visit_bucket", "order_bucket", "page", "login_state", "cart")
-    return per_ctx.groupBy("traffic_source").agg(
-        F.map_from_entries(F.collect_list(F.struct(key, F.struct("total", "edges")))).alias("transitions"))
+    """The transition table as one row per traffic source: an array indexed by bucket block and context;
+    used when the visit and order buckets change along a row (see ``bucket_offset``)."""
+    c = _coded_contexts(table)
+    block = (F.col("visit_bucket").cast("int") * len(rules.ORDER_BUCKET_FACTORS) + F.col("order_bucket").cast("int"))
+    g = c.groupBy("traffic_source").agg(F.collect_list(F.struct(
+        (block * CONTEXTS + F.col("ctx")).alias("idx"), "total", "edges")).alias("_e"))
+    return g.select("traffic_source", _dense(F.col("_e"), CONTEXTS * BUCKET_BLOCKS).alias("transitions"))
+
+
+def bucket_offset(visit_bucket: Column, order_bucket: Column) -> Column:
+    """Offset of a (visit, order) bucket block in a ``source_maps`` array."""
+    return (visit_bucket * len(rules.ORDER_BUCKET_FACTORS) + order_bucket) * CONTEXTS
 
 
 def service_head(kind: Column, login: Column, seed: int, key) -> Column:
@@ -122,48 +161,46 @@ def entry_steps(sessions: DataFrame, seed: int = 43) -> DataFrame:
 
 
 # ------------------------------------------------------------------------------------------- walks
-def _next_state(acc: Column, nxt: Column) -> dict[str, Column]:
-    """State after moving to ``nxt``: Login and Register resume from the current page; Cart fills the
-    cart; a Purchase or a Cancel empties it."""
-    stay = nxt.isin("Login", "Register")
-    page = F.when(stay, acc["page"]).otherwise(nxt)
-    login = F.when(stay, F.lit("logged_in")).otherwise(acc["login"])
-    cart = (F.when(nxt == "Cart", F.lit("full")).when(nxt.isin("Purchase", "Cancel"), F.lit("empty"))
-            .otherwise(acc["cart"]))
-    return {"page": page, "login": login, "cart": cart}
-
-
 def walk(start: Column, login: Column, cart: Column, transitions: Column, key: Column, seed: int,
          max_steps: int, salt: str = "walk", prefix: Column | None = None) -> Column:
-    """Random walk from ``start`` until End or ``max_steps`` steps; a struct of the visited pages
-    (``path``, excluding ``start``), ``capped``, and the final ``login`` and ``cart`` state.
+    """Random walk from page ``start`` until End or ``max_steps`` steps.
 
-    Each step draws one keyed uniform, looks up its context's edges and takes the first edge whose
-    upper bound exceeds the ticket. Finished walks skip the remaining steps without drawing.
-    ``prefix`` is prepended to the context key when the map covers several (visit, order) buckets.
+    Returns a struct of the visited pages (``path``, excluding ``start``), ``capped``, and the final
+    ``login`` and ``cart`` states. Each step draws one keyed uniform, takes its context's entry by
+    position and the first edge whose upper bound exceeds the ticket. Login and Register resume from
+    the current page; Cart fills the cart; a Purchase or a Cancel empties it. Finished walks skip the
+    remaining steps without drawing. ``prefix`` is the bucket block offset for ``source_maps`` arrays.
     """
-    init = F.struct(start.alias("page"), login.alias("login"), cart.alias("cart"), F.lit(False).alias("done"),
-                    F.array().cast("array<string>").alias("path"))
+    offset = prefix if prefix is not None else F.lit(0)
+    init = F.struct(code_of("page", start).alias("page"), code_of("login", login).alias("login"),
+                    code_of("cart", cart).alias("cart"), F.lit(False).alias("done"),
+                    F.array().cast("array<int>").alias("path"))
+    stay = [rules.WALK_PAGES.index("Login"), rules.WALK_PAGES.index("Register")]
+    to_full, to_empty = rules.WALK_PAGES.index("Cart"), [rules.WALK_PAGES.index("Purchase"),
+                                                          rules.WALK_PAGES.index("Cancel")]
 
     def moved(acc, nxt):
-        st = _next_state(acc, nxt)
-        end = nxt == "End"
-        return F.struct(st["page"].alias("page"), st["login"].alias("login"), st["cart"].alias("cart"),
-                        end.alias("done"),
-                        F.when(end, acc["path"]).otherwise(F.array_append(acc["path"], nxt)).alias("path"))
+        staying = nxt.isin(*stay)
+        end = nxt == END
+        return F.struct(
+            F.when(staying, acc["page"]).otherwise(nxt).alias("page"),
+            F.when(staying, F.lit(0)).otherwise(acc["login"]).alias("login"),
+            F.when(nxt == to_full, F.lit(0)).when(nxt.isin(*to_empty), F.lit(1)).otherwise(acc["cart"]).alias("cart"),
+            end.alias("done"),
+            F.when(end, acc["path"]).otherwise(F.array_append(acc["path"], nxt)).alias("path"))
 
     def step(acc, i):
-        parts = ([prefix] if prefix is not None else []) + [acc["page"], acc["login"], acc["cart"]]
-        ctx = F.try_element_at(transitions, F.concat_ws("|", *parts))
+        ctx = F.try_element_at(transitions, offset + context_index(acc["page"], acc["login"], acc["cart"]) + 1)
         drawn = bind(ctx, lambda c: bind(
             F.floor(draws.uniform(seed, salt, key, i) * c["total"]),
-            lambda t: F.coalesce(F.try_element_at(F.filter(c["edges"], lambda e: e["hi"] > t), F.lit(1))["next_page"],
-                                 F.lit("End"))))
+            lambda t: F.coalesce(F.try_element_at(F.filter(c["edges"], lambda e: e["hi"] > t), F.lit(1))["next"],
+                                 F.lit(END))))
         return F.when(acc["done"], acc).otherwise(bind(drawn, lambda nxt: moved(acc, nxt)))
 
     res = F.aggregate(F.sequence(F.lit(1), F.lit(max_steps)), init, step)
-    return F.struct(res["path"].alias("path"), (~res["done"]).alias("capped"), res["login"].alias("login"),
-                    res["cart"].alias("cart"))
+    return F.struct(F.transform(res["path"], lambda c: name_of("page", c)).alias("path"),
+                    (~res["done"]).alias("capped"), name_of("login", res["login"]).alias("login"),
+                    name_of("cart", res["cart"]).alias("cart"))
 
 
 def walk_sessions(seeds: DataFrame, maps: DataFrame, seed: int = 47, max_steps: int = 64) -> DataFrame:
