@@ -25,7 +25,7 @@ from shopforge.functions.draws import bind
 from shopforge.functions.running import day_chunk
 from shopforge.operators import catalog, events, lifecycle, orders, paths, timeseries, visitors
 from shopforge.session import materialize, output_dir
-from shopforge.sources import tables, writers
+from shopforge.sources import contracts, tables, writers
 
 TABLES = ["events", "users", "order_items", "inventory_items", "products", "distribution_centers"]
 
@@ -151,8 +151,10 @@ def generate(spark: SparkSession, series: DataFrame, feed: DataFrame, centers: D
     written = []
 
     def put(name, df, replicated=False):
+        # Each table is written grouped by its distribution key and sorted by its sort key.
         path = f"{out}/{name}"
-        (writers.write_replicated if replicated else writers.write_table)(df, path)
+        key, sort = contracts.LAYOUT[name]
+        writers.write_clustered(df, path, key, sort)
         written.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
                        .select(F.lit(name).alias("table_name"), "row_count"))
 

@@ -228,6 +228,11 @@ def fill_missing_costs(spark, root, seed: int = 41):
     return catalog.fill_missing_costs(products(spark, root), seed)
 
 
+def complete_catalog(spark, root, seed: int = 41):
+    """Valid products with missing costs filled and, where a center is missing, one drawn by weight."""
+    return catalog.complete_catalog(products(spark, root), seed)
+
+
 # ------------------------------------------------------------------------------------------- visitors
 def draw_visitor_locations(spark, root, seed: int = 23):
     return visitors.draw_locations(visitor_rows(spark, root), tables.read_table(spark, root, "cities"), seed)
@@ -433,6 +438,12 @@ def publish_events(spark, root):
     return spark.read.parquet(path)
 
 
+def published_events_conformance(spark, root):
+    """Rows of the published events table per violation of its contract (types, lengths, nulls)."""
+    from shopforge.sources import contracts
+    return contracts.conformance_report(contracts.conform_table(events_table(spark, root), "events"), "events")
+
+
 def publish_users(spark, root, seed: int = 37):
     u = visitors.users_table(clean(spark, root), visitor_rows(spark, root), _names(spark, root), seed)
     path = writers.write_table(u, output_dir(spark, "users"))

@@ -134,3 +134,13 @@ def test_name_lines_parse_and_skip(spark):
     assert got == {1: ("ALEX", 1250), 4: ("CARL", 500)}
     report = tables.frequency_list_report(lines).first()
     assert report["skipped"] == 3
+
+
+def test_conform_table_flags_types_lengths_and_nulls(spark):
+    from shopforge.sources import contracts
+    df = spark.createDataFrame([(1, "Acme", 1.5, -1.0), (2, "x" * 300, None, 2.0), (None, "y", 3.0, 4.0)],
+                               "id bigint, name string, latitude double, longitude double")
+    got = {r["id"]: r["violations"] for r in contracts.conform_table(df, "distribution_centers").collect()}
+    assert got[1] == []
+    assert got[2] == ["name: longer than 255", "latitude: null"]
+    assert got[None] == ["id: null"]
