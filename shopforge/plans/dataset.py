@@ -150,7 +150,7 @@ def generate(spark: SparkSession, series: DataFrame, feed: DataFrame, centers: D
     ev = materialize(ev, "events")
     written = []
 
-    def put(name, df, replicated=False):
+    def put(name, df):
         # Each table is written grouped by its distribution key and sorted by its sort key.
         path = f"{out}/{name}"
         key, sort = contracts.LAYOUT[name]
@@ -217,7 +217,7 @@ def generate(spark: SparkSession, series: DataFrame, feed: DataFrame, centers: D
     if "products" in wanted:
         put("products", prod.drop("rank"))
     if "distribution_centers" in wanted:
-        put("distribution_centers", centers.select("id", "name", "latitude", "longitude"), replicated=True)
+        put("distribution_centers", centers.select("id", "name", "latitude", "longitude"))
     result = written[0]
     for w in written[1:]:
         result = result.unionByName(w)
