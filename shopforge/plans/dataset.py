@@ -16,7 +16,7 @@ however the work is partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopforge import rules
@@ -84,10 +84,11 @@ def session_events(chains: DataFrame, seed: int) -> DataFrame:
                                                         + draws.uniform_int(lo, hi, seed, "event_gap", F.col("key"), n)))
     s = s.withColumn("_offsets", offsets)
     s = s.withColumn("_cats", _step_categories(F.col("path"), F.col("gender"), F.col("key"), seed))
+    s = s.withColumn("_co", _step_checkouts(F.col("path")))
     logins = F.filter(F.transform(F.col("path"), lambda p, i: F.when(p.isin("Register", "Login"), i + 1)),
                       lambda x: x.isNotNull())
     s = s.withColumn("_login_step", F.try_element_at(logins, F.lit(1)))
-    ev = s.select("visitor_id", "session_no", "key", "start_at", "login_state", "traffic_source", "_cats",
+    ev = s.select("visitor_id", "session_no", "key", "start_at", "login_state", "traffic_source", "_cats", "_co",
                   "_login_step", F.posexplode(F.arrays_zip("_steps", "_offsets")).alias("_pos", "_z"))
     step_no = F.col("_z._steps.step_no")
     cat = F.try_element_at("_cats", step_no)
@@ -97,7 +98,34 @@ def session_events(chains: DataFrame, seed: int) -> DataFrame:
                      F.col("_z._steps.event_type").alias("event_type"), step_no.alias("step_no"),
                      F.timestamp_add("SECOND", F.col("_z._offsets"), F.col("start_at")).alias("created_at"),
                      cat["d"].alias("department"), cat["c"].alias("category"), logged.alias("logged_in"),
-                     "traffic_source")
+                     "traffic_source", F.col("_z._steps.replay").alias("replay"),
+                     F.try_element_at("_co", step_no)["segment"].alias("segment"),
+                     F.try_element_at("_co", step_no)["order_no"].alias("order_no"),
+                     F.try_element_at("_co", step_no)["unit"].alias("unit"),
+                     F.try_element_at("_co", step_no)["product_step"].alias("product_step"))
+
+
+def _step_checkouts(path: Column) -> Column:
+    """Per step of a path: its checkout segment (checkouts before it), the order number of a Purchase
+    step, the cart position of a Cart step within its segment, and the step whose product a Cart adds
+    (the latest Product page, across Login or Register replays). Matches the chain's order units."""
+    init = F.struct(F.lit(0).alias("n"), F.lit(0).alias("p"), F.lit(0).alias("c"), F.lit("").alias("prev"),
+                    F.lit(0).alias("lp"),
+                    F.array().cast("array<struct<segment:int,order_no:int,unit:int,product_step:int>>").alias("out"))
+
+    def step(acc, x):
+        k = F.size(acc["out"]) + 1
+        checkout = (x == "Purchase") | ((x == "Cancel") & (acc["prev"] == "Cart"))
+        entry = F.struct(acc["n"].alias("segment"), F.when(x == "Purchase", acc["p"] + 1).alias("order_no"),
+                         F.when(x == "Cart", acc["c"] + 1).alias("unit"),
+                         F.when(x == "Cart", acc["lp"]).otherwise(k).alias("product_step"))
+        return F.struct(
+            (acc["n"] + checkout.cast("int")).alias("n"), (acc["p"] + (x == "Purchase").cast("int")).alias("p"),
+            F.when(checkout, F.lit(0)).when(x == "Cart", acc["c"] + 1).otherwise(acc["c"]).alias("c"),
+            x.alias("prev"), F.when(x == "Product", k).otherwise(acc["lp"]).alias("lp"),
+            F.array_append(acc["out"], entry).alias("out"))
+
+    return F.aggregate(path, init, step)["out"]
 
 
 def _session_uuid(key: Column) -> Column:
@@ -109,10 +137,10 @@ def _session_uuid(key: Column) -> Column:
 def attach_products(ev: DataFrame, products_ranked: DataFrame, seed: int) -> DataFrame:
     """Product of Product, Brand and Cart events, drawn by rank within the event's category.
 
-    The draw is keyed by the step of the product page, so a Cart takes the product of the page
-    before it and a replayed page shows the same item.
+    The draw is keyed by the step of the product page, so a Cart takes the product of the latest
+    Product page before it and a replayed page shows the same item.
     """
-    draw_step = F.when(F.col("event_type") == "Cart", F.col("step_no") - 1).otherwise(F.col("step_no"))
+    draw_step = F.col("product_step")
     need = ev.filter(F.col("event_type").isin("Product", "Brand", "Cart") & F.col("category").isNotNull()) \
         .select("key", "event_no", "department", "category", draw_step.alias("_ds"))
     drawn = catalog.draw_products(need, products_ranked, draws.uniform(seed, "product", "key", "_ds"))
@@ -174,21 +202,19 @@ def generate(spark: SparkSession, series: DataFrame, feed: DataFrame, centers: D
                               F.col("registered_at").cast("timestamp_ntz").alias("created_at"), "traffic_source"))
     need_orders = "order_items" in wanted or "inventory_items" in wanted
     if need_orders:
-        carts = events.cart_contents(ev.select(F.col("id").alias("event_id"), "session_id", "created_at",
-                                               "event_type", "uri", "user_id"))
-        bought = carts.filter(F.col("checkout_type") == "Purchase")
-        keyed = bought.join(ev.select(F.col("id").alias("event_id"), "key"), "event_id")
-        # Purchases of one session are few (a walk has a step cap), so numbering them per session is bounded.
-        keyed = keyed.withColumn("order_no", F.row_number().over(
-            Window.partitionBy("key").orderBy("created_at", "event_id")))
+        # A unit is a Cart step of a segment that ends in a Purchase; both sides are keyed by session and
+        # segment, so this is one equi join and no scan over the sessions is needed.
+        units = ev.filter((F.col("event_type") == "Cart") & ~F.col("replay") & F.col("product_id").isNotNull()) \
+            .select("key", "segment", "unit", "product_id")
+        buys = ev.filter((F.col("event_type") == "Purchase") & ~F.col("replay")).select(
+            "key", "segment", "order_no", F.col("id").alias("event_id"), "user_id", "created_at")
         flags = chains.select(F.concat_ws(":", F.col("visitor_id").cast("string"), F.col("session_no").cast("string"))
                               .alias("key"), F.explode("orders").alias("o")).select(
             "key", F.col("o.order_no").alias("order_no"), F.col("o.cancelled").alias("cancelled"),
             F.col("o.returned_units").alias("returned_units"))
-        lines = keyed.join(flags, ["key", "order_no"], "left").select(
-            "key", "order_no", "event_id", "user_id", "created_at", "cancelled", "returned_units",
-            F.posexplode("product_ids").alias("_pos", "product_id"))
-        lines = lines.withColumn("unit", F.col("_pos") + 1)
+        lines = units.join(buys, ["key", "segment"]).join(flags, ["key", "order_no"], "left").select(
+            "key", "order_no", "event_id", "user_id", "created_at", "cancelled", "returned_units", "unit",
+            "product_id")
         lines = events.dense_ids(lines, ["created_at", "event_id", "unit"], day_chunk("created_at"), "line_id")
         orders_ = lines.select("event_id", "created_at").distinct()
         order_ids = events.dense_ids(orders_, ["created_at", "event_id"], day_chunk("created_at"), "order_id")
