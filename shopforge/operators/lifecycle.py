@@ -183,7 +183,7 @@ def _chain_step(acc: Column, source: Column, country: Column, state: Column, vis
                  .otherwise(no_order))
         items = F.when(acc["kind"] == "Return", acc["pending_items"]).otherwise(F.lit(1))
         pend = F.when(acc["kind"] == "Cancel", acc["pending_orders"]).otherwise(F.lit(1))
-        n_events = F.size(paths.expand_steps(path, items, pend))
+        n_events = paths.expanded_size(path, items, pend)
         gaps = F.aggregate(F.sequence(F.lit(1), n_events), F.lit(0).cast("long"),
                            lambda a, n: a + draws.uniform_int(lo, hi, seed, "event_gap", key, n))
         start = start_time(acc["day"], acc["prev_end"], country, state, seed, key)

@@ -279,6 +279,22 @@ def expand_steps(path: Column, return_items: Column, cancel_orders: Column) -> C
     return F.flatten(F.transform(path, one))
 
 
+def expanded_size(path: Column, return_items: Column, cancel_orders: Column) -> Column:
+    """Number of events ``expand_steps`` makes of a path, counted without building them."""
+    init = F.struct(F.lit(0).alias("n"), F.lit(None).cast("string").alias("prev"))
+
+    def step(acc, p):
+        prev = acc["prev"]
+        add = (F.when(p.isin("Register", "Login") & prev.isNotNull(), F.lit(2))
+               .when((p == "Cancel") & (prev == "Cart"), F.lit(3))
+               .when(p == "Return", F.greatest(return_items, F.lit(1)))
+               .when((p == "Cancel") & (prev == "History"), F.greatest(cancel_orders, F.lit(1)))
+               .otherwise(F.lit(1)))
+        return F.struct((acc["n"] + add).alias("n"), p.alias("prev"))
+
+    return F.aggregate(path, init, step)["n"]
+
+
 def expand_events(paths: DataFrame, key: str = "key") -> DataFrame:
     """One row per event of each path row, numbered 1.. per row (``event_no``)."""
     items = F.coalesce(F.col("return_items"), F.lit(1)) if "return_items" in paths.columns else F.lit(1)

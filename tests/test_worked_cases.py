@@ -144,3 +144,13 @@ def test_conform_table_flags_types_lengths_and_nulls(spark):
     assert got[1] == []
     assert got[2] == ["name: longer than 255", "latitude: null"]
     assert got[None] == ["id: null"]
+
+
+def test_expanded_size_counts_expand_steps(spark):
+    from shopforge.operators import paths
+    df = spark.createDataFrame([(["Home", "Login", "History", "Cancel"], 1, 3), (["Product", "Cart", "Cancel", "Home"], 2, 1),
+                                (["History", "Return", "Home", "Register"], 4, 1), (["Home"], 1, 1)],
+                               "path array<string>, items int, orders int")
+    got = df.select(F.size(paths.expand_steps(F.col("path"), F.col("items"), F.col("orders"))).alias("a"),
+                    paths.expanded_size(F.col("path"), F.col("items"), F.col("orders")).alias("b")).collect()
+    assert [r["a"] for r in got] == [r["b"] for r in got] == [7, 6, 8, 1]
