@@ -36,6 +36,34 @@ ORDER_LINES_SCHEMA = T.StructType([
 ])
 
 
+CITIES_SCHEMA = T.StructType([
+    T.StructField("city", T.StringType()), T.StructField("state", T.StringType()),
+    T.StructField("country", T.StringType()), T.StructField("weight", T.IntegerType()),
+    T.StructField("areas", T.ArrayType(T.StructType([
+        T.StructField("zip", T.StringType()), T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType()),
+        T.StructField("ip_addresses", T.ArrayType(T.StringType()))]))),
+])
+
+
+def read_product_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A headerless product feed in CSV (ten positional columns), typed by the declared schema.
+
+    Fields are trimmed; quoted fields may hold commas and doubled quotes; a malformed number is null;
+    an empty unquoted field is null and ``""`` is an empty string.
+    """
+    return (spark.read.schema(PRODUCT_FEED_SCHEMA)
+            .options(header="false", quote='"', escape='"', ignoreLeadingWhiteSpace="true",
+                     ignoreTrailingWhiteSpace="true", mode="PERMISSIVE", multiLine="true",
+                     # An unquoted empty field is null, a quoted one ("") the empty string.
+                     nullValue="\u0000")
+            .csv(path))
+
+
+def read_cities_json(spark: SparkSession, path: str) -> DataFrame:
+    """City records from JSON arrays (one array per file) with their zip areas and IP lists."""
+    return spark.read.schema(CITIES_SCHEMA).option("multiLine", "true").json(path)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

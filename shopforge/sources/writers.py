@@ -48,7 +48,9 @@ def export_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> st
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an ``export_csv`` folder back with a declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    # On read, an unquoted empty field is null and a quoted empty field ("") the empty string.
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", "\u0000")
+            .option("mode", "FAILFAST").csv(path))
 
 
 def write_clustered(df: DataFrame, path: str, key: str | None, sort: list[str]) -> str:

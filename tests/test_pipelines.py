@@ -144,3 +144,30 @@ def test_upsert_users_matches_publish_users(spark, sf001):
     got = jobs.upsert_users_incremental(spark, sf001)
     want = jobs.publish_users(spark, sf001).select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_product_csv_round_trip(spark, sf001):
+    from shopforge.sources import tables
+    feed = spark.read.parquet(os.path.join(sf001, "product_feed.parquet"))
+    out = os.path.join(tempfile.mkdtemp(prefix="feed-csv-"), "feed")
+    writers.export_csv(feed, out)
+    back = tables.read_product_csv(spark, out)
+    # Reading trims fields, as the feed reader promises; compare with the trimmed feed.
+    trimmed = feed.select(*[F.trim(c).alias(c) if t == "string" else F.col(c) for c, t in feed.dtypes])
+    assert back.count() == feed.count()
+    assert back.exceptAll(trimmed.select(*back.columns)).count() == 0
+
+
+def test_cities_json_round_trip(spark, sf001):
+    from shopforge.sources import tables
+    import json
+    cities = spark.read.parquet(os.path.join(sf001, "cities.parquet"))
+    out = tempfile.mkdtemp(prefix="cities-json-")
+    records = pq.read_table(os.path.join(sf001, "cities.parquet")).to_pylist()
+    # Two files, each one JSON array of city records.
+    for i, part in enumerate([records[: len(records) // 2], records[len(records) // 2:]]):
+        with open(os.path.join(out, f"cities-{i}.json"), "w", encoding="utf-8") as f:
+            json.dump(part, f)
+    back = tables.read_cities_json(spark, out)
+    assert tables.load_locations(back).exceptAll(tables.load_locations(cities)).count() == 0
+    assert back.count() == cities.count()
