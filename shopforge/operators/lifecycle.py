@@ -233,12 +233,15 @@ def first_visits(visitors: DataFrame, day_col: str = "first_seen") -> DataFrame:
 
 
 def visit_chains(spark: SparkSession, starts: DataFrame, as_of: str, seed: int = 61, max_steps: int = 64,
-                 sessions_per_pass: int = 48) -> DataFrame:
+                 sessions_per_pass: int | tuple[int, ...] = 48) -> DataFrame:
     """All sessions of every chain, one row per session, from ``first_visits`` rows.
 
     Sessions are keyed ``visitor_id:session_no``, so draws do not depend on partitioning or on how the
-    chain was split into passes.
+    chain was split into passes. ``sessions_per_pass`` is a length or a schedule of lengths (the last
+    one repeats): Spark copies a fold's state on every step, so a short first pass lets the many short
+    chains finish cheaply and only open chains carry their sessions through the longer passes.
     """
+    schedule = (sessions_per_pass,) if isinstance(sessions_per_pass, int) else tuple(sessions_per_pass)
     maps = F.broadcast(paths.source_maps(paths.transition_table(spark)))
     # Folding a chain is CPU-heavy per row, so spread the starts over every core even when they come
     # from a few small files; an explicit count is kept as is by adaptive execution.
@@ -247,9 +250,12 @@ def visit_chains(spark: SparkSession, starts: DataFrame, as_of: str, seed: int =
     a = F.lit(as_of).cast("date")
     out = []
     visitor_cols = ["visitor_id", "traffic_source", "country", "state", "gender"]
+    done_passes = 0
     while True:
+        length = schedule[min(done_passes, len(schedule) - 1)]
+        done_passes += 1
         folded = cur.withColumn("_s", F.aggregate(
-            F.sequence(F.lit(1), F.lit(sessions_per_pass)), F.col("state_0"),
+            F.sequence(F.lit(1), F.lit(length)), F.col("state_0"),
             lambda acc, _: _chain_step(acc, F.col("traffic_source"), F.col("country"), F.col("state"),
                                        F.col("visitor_id"), F.col("transitions"), a, seed, max_steps)))
         # One flat row per session, each carrying the chain's end state (small), so a pass writes no
