@@ -1,8 +1,8 @@
 """Writers of published tables: Parquet tables, single-file replicated tables, headerless CSV exports and
 clustered layouts.
 
-Every writer replaces earlier output at its path (``mode("overwrite")``), so a rerun after a failure
-leaves one consistent copy. Paths are always arguments.
+Paths are always arguments. A writer refuses a path that already exists unless the caller passes
+``mode="overwrite"`` to replace earlier output on purpose; the jobs write every run to a new folder.
 """
 
 from __future__ import annotations
@@ -26,23 +26,23 @@ CSV_OPTIONS = {
 }
 
 
-def write_table(df: DataFrame, path: str) -> str:
-    """Write a Parquet table, replacing earlier output."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write a Parquet table."""
+    df.write.mode(mode).parquet(path)
     return path
 
 
-def write_replicated(df: DataFrame, path: str) -> str:
+def write_replicated(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a small replicated table (a dimension of fixed size) as exactly one Parquet file."""
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    df.coalesce(1).write.mode(mode).parquet(path)
     return path
 
 
-def export_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> str:
+def export_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "errorifexists") -> str:
     """Write headerless CSV in the given column order: ``yyyy-MM-dd HH:mm:ss`` timestamps, ``yyyy-MM-dd`` dates,
     empty fields for nulls, and fields holding a comma, quote or line break quoted with doubled quotes."""
     out = df.select(*(columns or df.columns))
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -53,17 +53,17 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
             .option("mode", "FAILFAST").csv(path))
 
 
-def write_clustered(df: DataFrame, path: str, key: str | None, sort: list[str]) -> str:
+def write_clustered(df: DataFrame, path: str, key: str | None, sort: list[str], mode: str = "errorifexists") -> str:
     """Write a table with all rows of one ``key`` value in one file, each file sorted by ``sort``.
 
     A replicated table (``key=None``) is written as one file. A distributed one is hash-partitioned on
     its key, so files hold whole keys and the table spreads over ``spark.sql.shuffle.partitions`` files.
     """
     if key is None:
-        df.coalesce(1).sortWithinPartitions(*sort).write.mode("overwrite").parquet(path)
+        df.coalesce(1).sortWithinPartitions(*sort).write.mode(mode).parquet(path)
     else:
         (df.repartition(F.col(key)).sortWithinPartitions(*sort)
-         .write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path))
+         .write.mode(mode).option("maxRecordsPerFile", 0).parquet(path))
     return path
 
 
