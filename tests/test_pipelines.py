@@ -171,3 +171,45 @@ def test_cities_json_round_trip(spark, sf001):
     back = tables.read_cities_json(spark, out)
     assert tables.load_locations(back).exceptAll(tables.load_locations(cities)).count() == 0
     assert back.count() == cities.count()
+
+
+def test_stream_event_tables_resume_keeps_ids(spark, sf001):
+    src = os.path.join(sf001, "web_events.parquet")
+    split = _split_events(src, 4)
+    staged = tempfile.mkdtemp(prefix="events-staged-")
+    work = tempfile.mkdtemp(prefix="stream-resume-")
+    try:
+        v = jobs.visitor_rows(spark, sf001)
+        names = jobs._names(spark, sf001)
+        args = (os.path.join(work, "sink"), os.path.join(work, "ckpt"))
+        files = sorted(os.listdir(split))
+        for f in files[:2]:
+            shutil.copy(os.path.join(split, f), staged)
+        first = streams.stream_event_tables(spark, staged, v, names, *args).select("event_id", "id").collect()
+        for f in files[2:]:
+            shutil.copy(os.path.join(split, f), staged)
+        got = streams.stream_event_tables(spark, staged, v, names, *args)
+        # Ids written before the stop are kept; new ids never reuse them.
+        kept = {r["event_id"]: r["id"] for r in got.select("event_id", "id").collect()}
+        assert all(kept[r["event_id"]] == r["id"] for r in first)
+        assert got.select("id").distinct().count() == got.count() == jobs.events_table(spark, sf001).count()
+    finally:
+        for d in (split, staged, work):
+            shutil.rmtree(d, ignore_errors=True)
+
+
+def test_replayed_user_batch_writes_nothing_twice(spark, sf001):
+    work = tempfile.mkdtemp(prefix="users-replay-")
+    try:
+        raw = jobs.raw_events(spark, sf001)
+        batch = jobs.clean(spark, sf001)
+        v = jobs.visitor_rows(spark, sf001)
+        names = jobs._names(spark, sf001)
+        sink = os.path.join(work, "users")
+        streams.merge_registrations(spark, batch, v, names, sink, 0)
+        streams.merge_registrations(spark, batch, v, names, sink, 0)
+        users = streams.users_sink_table(spark, sink)
+        assert users.count() == users.select("id").distinct().count() == raw.filter(
+            F.lower(F.trim("event_type")) == "register").select("user_id").distinct().count()
+    finally:
+        shutil.rmtree(work, ignore_errors=True)
