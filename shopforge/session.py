@@ -25,6 +25,9 @@ def build_session(master: str = "local[*]", app: str = "shopforge", shuffle_part
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming deduplication keeps every seen event id; RocksDB keeps that state off the heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.driver.memory", "16g")
     )
     for k, v in (extra or {}).items():
