@@ -15,7 +15,7 @@ decreases along the order within a group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,52 +32,51 @@ def running(df: DataFrame, by: list[str], order: list[str], chunk: Column, *,
     lags:       value of each expression on the previous row of the group (null on the first).
     """
     sums, lasts, lags = sums or {}, lasts or {}, lags or {}
+    # The inputs are projected once; the rest is written as SQL text, so building the plan takes a few
+    # calls into the JVM instead of one per expression node.
+    inputs = ([chunk.alias("__r_ck")]
+              + [F.coalesce(e, F.lit(0)).alias(f"__r_sv_{n}") for n, e in sums.items()]
+              + [e.alias(f"__r_lv_{n}") for n, e in lasts.items()]
+              + [e.alias(f"__r_gv_{n}") for n, e in lags.items()])
+    q = _quote
     # One struct key (group columns and chunk) drives the chunk window, the chunk summary and the join
-    # back, so all three share one hash partitioning and the large side is shuffled once. Struct
-    # equality treats null fields as equal, so null group values stay together.
-    local = df.withColumn("__r_ck", chunk).withColumn("__r_gk", F.struct(*[F.col(c) for c in by], F.col("__r_ck")))
-    for n, e in sums.items():
-        local = local.withColumn(f"__r_sv_{n}", F.coalesce(e, F.lit(0)))
-    for n, e in lasts.items():
-        local = local.withColumn(f"__r_lv_{n}", e)
-    for n, e in lags.items():
-        local = local.withColumn(f"__r_gv_{n}", e)
-
-    w = Window.partitionBy("__r_gk").orderBy(*order)
-    wr = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = local.withColumn("__r_rn", F.row_number().over(w))
-    for n in sums:
-        local = local.withColumn(f"__r_sl_{n}", F.sum(f"__r_sv_{n}").over(wr))
-    for n in lasts:
-        local = local.withColumn(f"__r_ll_{n}", F.last(f"__r_lv_{n}", ignorenulls=True).over(wr))
-    for n in lags:
-        local = local.withColumn(f"__r_gl_{n}", F.lag(f"__r_gv_{n}").over(w))
-
-    key = F.struct(*order)
-    aggs = [F.count(F.lit(1)).alias("__r_c")]
-    aggs += [F.sum(f"__r_sv_{n}").alias(f"__r_st_{n}") for n in sums]
-    aggs += [F.max_by(f"__r_lv_{n}", F.when(F.col(f"__r_lv_{n}").isNotNull(), key)).alias(f"__r_lc_{n}") for n in lasts]
-    aggs += [F.max_by(f"__r_gv_{n}", key).alias(f"__r_gc_{n}") for n in lags]
-    summary = local.groupBy("__r_gk").agg(*aggs)
-    group = [F.col(f"__r_gk.{c}") for c in by]
-    wp = Window.partitionBy(*group).orderBy(F.col("__r_gk.__r_ck"))
-    wpr = wp.rowsBetween(Window.unboundedPreceding, -1)
-    carried = [F.col("__r_gk"), F.sum("__r_c").over(wpr).alias("__r_cb")]
-    carried += [F.sum(f"__r_st_{n}").over(wpr).alias(f"__r_sb_{n}") for n in sums]
-    carried += [F.last(f"__r_lc_{n}", ignorenulls=True).over(wpr).alias(f"__r_lb_{n}") for n in lasts]
-    carried += [F.lag(f"__r_gc_{n}").over(wp).alias(f"__r_gb_{n}") for n in lags]
-    summary = summary.select(*carried)
+    # back, so all three share one hash partitioning. Struct equality treats null fields as equal.
+    gk = "named_struct(" + "".join(f"'{c}', {q(c)}, " for c in by) + "'__r_ck', __r_ck)"
+    w = f"PARTITION BY __r_gk ORDER BY {', '.join(q(c) for c in order)}"
+    upto = f"{w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    local = df.select("*", *inputs).selectExpr("*", f"{gk} AS __r_gk").selectExpr(
+        "*", f"row_number() OVER ({w}) AS __r_rn",
+        *[f"sum(__r_sv_{n}) OVER ({upto}) AS __r_sl_{n}" for n in sums],
+        *[f"last(__r_lv_{n}, true) OVER ({upto}) AS __r_ll_{n}" for n in lasts],
+        *[f"lag(__r_gv_{n}) OVER ({w}) AS __r_gl_{n}" for n in lags])
+
+    key = "named_struct(" + ", ".join(f"'{c}', {q(c)}" for c in order) + ")"
+    aggs = (["count(1) AS __r_c"] + [f"sum(__r_sv_{n}) AS __r_st_{n}" for n in sums]
+            + [f"max_by(__r_lv_{n}, CASE WHEN __r_lv_{n} IS NOT NULL THEN {key} END) AS __r_lc_{n}" for n in lasts]
+            + [f"max_by(__r_gv_{n}, {key}) AS __r_gc_{n}" for n in lags])
+    summary = local.groupBy("__r_gk").agg(*[F.expr(a) for a in aggs])
+    part = f"PARTITION BY {', '.join(f'__r_gk.{q(c)}' for c in by)} " if by else ""
+    wp = f"{part}ORDER BY __r_gk.__r_ck"
+    before = f"{wp} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    summary = summary.selectExpr(
+        "__r_gk", f"sum(__r_c) OVER ({before}) AS __r_cb",
+        *[f"sum(__r_st_{n}) OVER ({before}) AS __r_sb_{n}" for n in sums],
+        *[f"last(__r_lc_{n}, true) OVER ({before}) AS __r_lb_{n}" for n in lasts],
+        *[f"lag(__r_gc_{n}) OVER ({wp}) AS __r_gb_{n}" for n in lags])
 
     out = local.join(summary, "__r_gk", "inner")
+    new = []
     if row_number:
-        out = out.withColumn(row_number, (F.col("__r_rn") + F.coalesce(F.col("__r_cb"), F.lit(0))).cast("long"))
-    for n in sums:
-        out = out.withColumn(n, F.col(f"__r_sl_{n}") + F.coalesce(F.col(f"__r_sb_{n}"), F.lit(0)))
-    for n in lasts:
-        out = out.withColumn(n, F.coalesce(F.col(f"__r_ll_{n}"), F.col(f"__r_lb_{n}")))
-    for n in lags:
-        out = out.withColumn(n, F.when(F.col("__r_rn") == 1, F.col(f"__r_gb_{n}")).otherwise(F.col(f"__r_gl_{n}")))
-    return out.drop(*[c for c in out.columns if c.startswith("__r_")])
+        new.append(f"CAST(__r_rn + coalesce(__r_cb, 0) AS BIGINT) AS {q(row_number)}")
+    new += [f"__r_sl_{n} + coalesce(__r_sb_{n}, 0) AS {q(n)}" for n in sums]
+    new += [f"coalesce(__r_ll_{n}, __r_lb_{n}) AS {q(n)}" for n in lasts]
+    new += [f"CASE WHEN __r_rn = 1 THEN __r_gb_{n} ELSE __r_gl_{n} END AS {q(n)}" for n in lags]
+    names = set(([row_number] if row_number else []) + list(sums) + list(lasts) + list(lags))
+    return out.selectExpr(*[q(c) for c in df.columns if c not in names], *new)
+
+
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def hour_chunk(ts: str) -> Column:

@@ -7,7 +7,7 @@ other types are dropped. Session order is ``created_at``, ties by ``event_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopforge import rules
@@ -38,11 +38,15 @@ def dedupe_events(raw: DataFrame, columns: list[str] | None = None) -> DataFrame
     gets a hot key. Rows of one id with the same delivery time are copies, so any of them may be kept.
     """
     keep = [c for c in (columns or raw.columns) if c not in ("event_id", "received_at")]
-    by_id = Window.partitionBy("event_id")
-    ranked = raw.select("event_id", *keep, "received_at").withColumn(
-        "_rn", F.row_number().over(by_id.orderBy("received_at"))).withColumn(
-        "copies", F.count(F.lit(1)).over(by_id).cast("int"))
-    return ranked.filter(F.col("_rn") == 1).select("event_id", *keep, "received_at", "copies")
+    cols = ["event_id", *keep, "received_at"]
+    ranked = raw.selectExpr(*[_q(c) for c in cols],
+                            "row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS _rn",
+                            "CAST(count(1) OVER (PARTITION BY event_id) AS INT) AS copies")
+    return ranked.where("_rn = 1").selectExpr(*[_q(c) for c in cols], "copies")
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def clean_events(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -51,10 +55,11 @@ def clean_events(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     if "event_type" not in cols:
         cols.append("event_type")
     # The type filter runs before the shuffle: it depends only on the row, and copies agree on it.
-    typed = raw.withColumn("event_type", canonical_event_type("event_type")).filter(
-        F.col("event_type").isNotNull())
     need = ["event_id", "received_at"] + [c for c in cols if c not in ("event_id", "received_at")]
-    return dedupe_events(typed.select(*need), cols).select(*[c for c in cols if c != "copies"])
+    cases = " ".join(f"WHEN '{t.lower()}' THEN '{t}'" for t in rules.EVENT_TYPES)
+    typed = raw.selectExpr(*[f"CASE lower(trim(event_type)) {cases} END AS event_type" if c == "event_type" else _q(c)
+                             for c in need]).where("event_type IS NOT NULL")
+    return dedupe_events(typed, cols).selectExpr(*[_q(c) for c in cols if c != "copies"])
 
 
 def dedupe_report(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shopforge import rules
 from shopforge.functions import draws
 from shopforge.functions.running import day_chunk, running
-from shopforge.operators.events import SESSION_ORDER
 
 SUMMARY_COLUMNS = ["session_id", "visitor_id", "event_count", "started_at", "ended_at", "last_page",
                    "registered_at", "user_id", "has_product", "has_cart", "has_purchase", "has_cancel",
@@ -21,49 +20,34 @@ def session_summary(clean: DataFrame) -> DataFrame:
     All aggregates are algebraic (count, min/max, min_by/max_by, bool_or), so a hot session is
     pre-aggregated map-side before the shuffle.
     """
-    key = F.struct(*SESSION_ORDER)
-    t = F.col("event_type")
-    return clean.groupBy("session_id").agg(
-        F.min_by("visitor_id", key).alias("visitor_id"),
-        F.count(F.lit(1)).alias("event_count"),
-        F.min("created_at").alias("started_at"),
-        F.max("created_at").alias("ended_at"),
-        F.max_by("event_type", key).alias("last_page"),
-        F.min(F.when(t == "Register", F.col("created_at"))).alias("registered_at"),
-        F.max_by("user_id", F.when(F.col("user_id").isNotNull(), key)).alias("user_id"),
-        F.bool_or(t == "Product").alias("has_product"),
-        F.bool_or(t == "Cart").alias("has_cart"),
-        F.bool_or(t == "Purchase").alias("has_purchase"),
-        F.bool_or(t == "Cancel").alias("has_cancel"),
-        F.bool_or(t == "Return").alias("has_return"),
-        F.count_if(t == "Purchase").alias("purchases"),
-        F.min_by("traffic_source", key).alias("first_source"),
-        F.max(F.when(t == "Purchase", key)).alias("_last_purchase"),
-        F.max(F.when(t == "Cancel", key)).alias("_last_cancel"),
-    ).withColumn("cancel_after_purchase",
-                 F.coalesce(F.col("_last_cancel") > F.col("_last_purchase"), F.lit(False))
-                 ).drop("_last_purchase", "_last_cancel")
+    key = "named_struct('created_at', created_at, 'event_id', event_id)"
+    flags = [f"bool_or(event_type = '{t}') AS has_{t.lower()}" for t in ["Product", "Cart", "Purchase", "Cancel", "Return"]]
+    aggs = [f"min_by(visitor_id, {key}) AS visitor_id", "count(1) AS event_count", "min(created_at) AS started_at",
+            "max(created_at) AS ended_at", f"max_by(event_type, {key}) AS last_page",
+            "min(CASE WHEN event_type = 'Register' THEN created_at END) AS registered_at",
+            f"max_by(user_id, CASE WHEN user_id IS NOT NULL THEN {key} END) AS user_id", *flags,
+            "count_if(event_type = 'Purchase') AS purchases", f"min_by(traffic_source, {key}) AS first_source",
+            f"max(CASE WHEN event_type = 'Purchase' THEN {key} END) AS _last_purchase",
+            f"max(CASE WHEN event_type = 'Cancel' THEN {key} END) AS _last_cancel"]
+    g = clean.groupBy("session_id").agg(*[F.expr(a) for a in aggs])
+    keep = [c for c in g.columns if not c.startswith("_last")]
+    return g.selectExpr(*keep, "coalesce(_last_cancel > _last_purchase, false) AS cancel_after_purchase")
 
 
 def visitor_history(summary: DataFrame) -> DataFrame:
     """Per session: its 1-based number for the visitor, earlier sessions and orders, whether the visitor
     registered before, and the traffic source of the visitor's first session."""
-    s = summary.select("session_id", "visitor_id", "started_at", "purchases", "first_source",
-                       (F.col("user_id").isNotNull() | F.col("registered_at").isNotNull()).cast("int").alias("_reg"))
+    s = summary.selectExpr("session_id", "visitor_id", "started_at", "purchases", "first_source",
+                           "CAST(user_id IS NOT NULL OR registered_at IS NOT NULL AS INT) AS _reg")
     s = running(s, ["visitor_id"], ["started_at", "session_id"], day_chunk("started_at"),
-                row_number="session_no",
-                sums={"_orders_upto": F.col("purchases"), "_reg_upto": F.col("_reg")})
+                row_number="session_no", sums={"_orders_upto": F.col("purchases"), "_reg_upto": F.col("_reg")})
     first = summary.groupBy("visitor_id").agg(
-        F.min_by("first_source", F.struct("started_at", "session_id")).alias("first_traffic_source"))
-    s = s.join(first, "visitor_id")
-    return s.select(
-        "session_id", "visitor_id",
-        F.col("session_no").cast("int").alias("session_no"),
-        (F.col("session_no") - 1).cast("int").alias("earlier_sessions"),
-        (F.col("_orders_upto") - F.col("purchases")).cast("long").alias("earlier_orders"),
-        ((F.col("_reg_upto") - F.col("_reg")) > 0).alias("registered_before"),
-        "first_traffic_source",
-    )
+        F.expr("min_by(first_source, named_struct('started_at', started_at, 'session_id', session_id))")
+        .alias("first_traffic_source"))
+    return s.join(first, "visitor_id").selectExpr(
+        "session_id", "visitor_id", "CAST(session_no AS INT) AS session_no",
+        "CAST(session_no - 1 AS INT) AS earlier_sessions", "CAST(_orders_upto - purchases AS BIGINT) AS earlier_orders",
+        "(_reg_upto - _reg) > 0 AS registered_before", "first_traffic_source")
 
 
 def session_outcomes(summary: DataFrame, history: DataFrame) -> DataFrame:
