@@ -183,7 +183,7 @@ def sessionize_by_gap(clean: DataFrame, gap_seconds: int = rules.SESSION_GAP_SEC
 def parse_uris(clean: DataFrame, products: DataFrame) -> DataFrame:
     """Parsed URI parts per clean event; names take the spelling of a valid product's department,
     category and brand, matched case-insensitively, else null."""
-    parts = uri_parts(F.col("uri"))
+    parts = uri_parts("uri")
     ev = clean.select("event_id", *[v.alias(k) for k, v in parts.items()])
     names = products.select("department", "category", "brand")
     cats = (names.select("department", "category").distinct()
@@ -221,7 +221,7 @@ def cart_contents(clean: DataFrame) -> DataFrame:
     Purchase, or a Cancel directly after a Cart; it takes the cart and empties it. Carts left at the
     end of a session are dropped.
     """
-    product_id = uri_parts(F.col("uri"))["product_id"]
+    product_id = uri_parts("uri")["product_id"]
     ev = clean.select("event_id", "session_id", "created_at", "event_type", "user_id",
                       product_id.alias("_pid"))
     ev = running(ev, ["session_id"], SESSION_ORDER, hour_chunk("created_at"),

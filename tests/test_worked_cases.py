@@ -154,3 +154,17 @@ def test_expanded_size_counts_expand_steps(spark):
     got = df.select(F.size(paths.expand_steps(F.col("path"), F.col("items"), F.col("orders"))).alias("a"),
                     paths.expanded_size(F.col("path"), F.col("items"), F.col("orders")).alias("b")).collect()
     assert [r["a"] for r in got] == [r["b"] for r in got] == [7, 6, 8, 1]
+
+
+def test_uri_parts_same_from_sql_text_and_columns(spark):
+    from shopforge.functions.uris import uri_parts
+    # Made-up URIs for the test: encodings, query strings, case and trailing slashes.
+    uris = ["/product/123/", "/PRODUCT/77?utm=x", "/department/Men/category/Tops%20%26%20Tees",
+            "/department/women/category/Jeans/brand/Acme+Co/", "/cart", "/odd%zzpath", "/", "/a/b"]
+    df = spark.createDataFrame([(u,) for u in uris], "uri string")
+    a, b = uri_parts(F.col("uri")), uri_parts("uri")
+    got = df.select(*[a[k].alias("a_" + k) for k in a], *[b[k].alias("b_" + k) for k in b]).collect()
+    for r in got:
+        assert all(r["a_" + k] == r["b_" + k] for k in a)
+    assert got[0]["a_product_id"] == 123 and got[2]["a_raw_category"] == "Tops & Tees"
+    assert got[3]["a_raw_brand"] == "Acme+Co" and got[4]["a_page"] == "cart"
