@@ -80,15 +80,15 @@ _EVENTS_COLUMNS = ["event_id", "session_id", "visitor_id", "created_at", "receiv
 def conform_events(raw: DataFrame) -> DataFrame:
     """Every raw row with the ordered list of checks it fails against the events contract and ``ok``."""
     checks = [
-        F.when(F.length("ip_address") > 16, F.lit("ip_address longer than 16")),
+        F.when(F.length("ip_address") > 16, F.lit("ip_address longer than 16 characters")),
         F.when(F.length("uri") > 255, F.lit("uri longer than 255")),
         F.when(F.length("session_id") > 255, F.lit("session_id longer than 255")),
         F.when((F.length("os") > 30) | (F.length("browser") > 30) | (F.length("traffic_source") > 30),
                F.lit("os, browser or traffic_source longer than 30")),
         F.when(~F.coalesce(F.col("event_type").isin(*rules.EVENT_TYPES), F.lit(False)),
-               F.lit("event_type not canonical")),
+               F.lit("event_type not one of the eleven canonical names")),
         F.when(F.greatest(*[F.col(c).isNull().cast("int") for c in _EVENTS_COLUMNS]) == 1,
-               F.lit("null in a required column")),
+               F.lit("a null in any column except user_id")),
     ]
     v = F.array_compact(F.array(*checks))
     return raw.select("event_id", "received_at", v.alias("violations"), (F.size(v) == 0).alias("ok"))
