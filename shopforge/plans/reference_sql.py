@@ -425,7 +425,27 @@ SELECT line_id, order_id, product_id, cancelled, any_returned AND NOT cancelled
 FROM m
 """
 
+CONFORM_WEB_EVENTS_SQL = f"""
+WITH checked AS (
+  SELECT event_id, received_at, list_filter([
+      CASE WHEN length(ip_address) > 16 THEN 'ip_address longer than 16 characters' END,
+      CASE WHEN length(uri) > 255 THEN 'uri longer than 255' END,
+      CASE WHEN length(session_id) > 255 THEN 'session_id longer than 255' END,
+      CASE WHEN length(os) > 30 OR length(browser) > 30 OR length(traffic_source) > 30
+           THEN 'os, browser or traffic_source longer than 30' END,
+      CASE WHEN NOT coalesce(event_type IN ({", ".join(f"'{t}'" for t in _TYPES)}), false)
+           THEN 'event_type not one of the eleven canonical names' END,
+      CASE WHEN event_id IS NULL OR session_id IS NULL OR visitor_id IS NULL OR created_at IS NULL
+             OR received_at IS NULL OR event_type IS NULL OR uri IS NULL OR ip_address IS NULL OR os IS NULL
+             OR browser IS NULL OR traffic_source IS NULL THEN 'a null in any column except user_id' END
+    ], lambda x: x IS NOT NULL) AS violations
+  FROM web_events
+)
+SELECT event_id, received_at, violations, len(violations) = 0 AS ok FROM checked
+"""
+
 QUERIES = {
+    "conform_web_events": CONFORM_WEB_EVENTS_SQL,
     "dedupe_web_events": DEDUPE_WEB_EVENTS_SQL,
     "dense_event_ids": DENSE_EVENT_IDS_SQL,
     "session_summary": SESSION_SUMMARY_SQL,
