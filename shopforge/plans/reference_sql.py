@@ -444,7 +444,52 @@ WITH checked AS (
 SELECT event_id, received_at, violations, len(violations) = 0 AS ok FROM checked
 """
 
+CART_CONTENTS_CTE = _with(CLEAN_EVENTS_CTE) + f""",
+steps AS (
+  SELECT session_id, event_id, created_at, event_type, user_id,
+         lag(event_type) OVER w AS prev_type, lag({_PRODUCT_ID}) OVER w AS prev_pid
+  FROM clean WINDOW w AS (PARTITION BY session_id ORDER BY created_at, event_id)
+),
+flagged AS (
+  SELECT *, CASE WHEN event_type = 'Cart' AND prev_type = 'Product' THEN prev_pid END AS added,
+         (event_type = 'Purchase' OR (event_type = 'Cancel' AND coalesce(prev_type, '') = 'Cart'))::INT AS checkout
+  FROM steps
+),
+segmented AS (
+  SELECT *, sum(checkout) OVER (PARTITION BY session_id ORDER BY created_at, event_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - checkout AS segment
+  FROM flagged
+),
+units AS (
+  SELECT session_id, segment, list(added ORDER BY created_at, event_id) AS product_ids
+  FROM segmented WHERE added IS NOT NULL GROUP BY ALL
+),
+carts AS (
+  SELECT c.session_id, c.event_id, c.event_type AS checkout_type, c.created_at, c.user_id,
+         coalesce(u.product_ids, []::BIGINT[]) AS product_ids
+  FROM segmented c LEFT JOIN units u USING (session_id, segment)
+  WHERE c.checkout = 1
+)"""
+
+CART_CONTENTS_SQL = CART_CONTENTS_CTE + """
+SELECT session_id, event_id, checkout_type, created_at, user_id, product_ids, len(product_ids)::INT AS units
+FROM carts
+"""
+
+CHECKOUT_LINES_FROM_EVENTS_SQL = CART_CONTENTS_CTE + ",\n" + VALID_PRODUCTS_CTE.strip() + """,
+lines AS (
+  SELECT event_id, session_id, checkout_type, user_id, created_at,
+         unnest(product_ids) AS product_id, unnest(generate_series(1, len(product_ids))) AS line_no
+  FROM carts WHERE len(product_ids) > 0
+)
+SELECT l.event_id AS order_event_id, l.line_no::INT AS line_no, l.session_id, l.checkout_type, l.user_id,
+       l.product_id, p.retail_price AS sale_price, l.created_at
+FROM lines l LEFT JOIN valid_products p ON p.id = l.product_id
+"""
+
 QUERIES = {
+    "cart_contents": CART_CONTENTS_SQL,
+    "checkout_lines_from_events": CHECKOUT_LINES_FROM_EVENTS_SQL,
     "conform_web_events": CONFORM_WEB_EVENTS_SQL,
     "dedupe_web_events": DEDUPE_WEB_EVENTS_SQL,
     "dense_event_ids": DENSE_EVENT_IDS_SQL,
