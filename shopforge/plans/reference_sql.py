@@ -487,7 +487,21 @@ SELECT l.event_id AS order_event_id, l.line_no::INT AS line_no, l.session_id, l.
 FROM lines l LEFT JOIN valid_products p ON p.id = l.product_id
 """
 
+RESTAMP_EVENT_TIMES_SQL = _with(CLEAN_EVENTS_CTE) + f""",
+gaps AS (
+  SELECT event_id, session_id, created_at,
+         CAST(15 + floor({_uniform(7, 'event_gap', 'event_id')} * 60) AS INT) AS gap,
+         min(created_at) OVER (PARTITION BY session_id) AS start
+  FROM clean
+)
+SELECT event_id, session_id,
+       start + to_seconds(sum(gap) OVER (PARTITION BY session_id ORDER BY created_at, event_id
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS new_created_at
+FROM gaps
+"""
+
 QUERIES = {
+    "restamp_event_times": RESTAMP_EVENT_TIMES_SQL,
     "cart_contents": CART_CONTENTS_SQL,
     "checkout_lines_from_events": CHECKOUT_LINES_FROM_EVENTS_SQL,
     "conform_web_events": CONFORM_WEB_EVENTS_SQL,
