@@ -500,7 +500,65 @@ SELECT event_id, session_id,
 FROM gaps
 """
 
+SHIPPING_CTE = _with(CLEAN_EVENTS_CTE, VALID_PRODUCTS_CTE) + """,
+lines AS (SELECT DISTINCT * FROM order_lines),
+buyers AS (SELECT user_id, arg_min(visitor_id, (created_at, visitor_id)) AS buyer
+           FROM clean WHERE user_id IS NOT NULL GROUP BY user_id),
+vis AS (SELECT DISTINCT visitor_id, latitude, longitude FROM visitors),
+located AS (
+  SELECT l.line_id, l.created_at, p.distribution_center_id AS center_id, b.buyer AS buyer_visitor_id,
+         radians(c.latitude) AS p1, radians(v.latitude) AS p2,
+         radians(v.latitude) - radians(c.latitude) AS dp, radians(v.longitude) - radians(c.longitude) AS dl
+  FROM lines l
+  LEFT JOIN valid_products p ON p.id = l.product_id
+  LEFT JOIN centers c ON c.id = p.distribution_center_id
+  LEFT JOIN buyers b ON b.user_id = l.user_id
+  LEFT JOIN vis v ON v.visitor_id = b.buyer
+),
+distance AS (
+  SELECT line_id, created_at, center_id, buyer_visitor_id,
+         2 * 3958.761 * atan2(sqrt(pow(sin(dp / 2), 2) + cos(p1) * cos(p2) * pow(sin(dl / 2), 2)),
+                              sqrt(1 - (pow(sin(dp / 2), 2) + cos(p1) * cos(p2) * pow(sin(dl / 2), 2)))) AS miles
+  FROM located
+)"""
+
+SHIPPING_DISTANCE_SQL = SHIPPING_CTE + """
+SELECT line_id, center_id, buyer_visitor_id, miles, (3 + floor(miles / 1000))::INT AS transit_days FROM distance
+"""
+
+FULFILMENT_DATES_SQL = SHIPPING_CTE + f""",
+drawn AS (
+  SELECT line_id, CAST(created_at AS DATE) AS order_date, center_id, (3 + floor(miles / 1000))::INT AS transit,
+         {_uniform(17, 'quick', 'line_id')} < 0.1 AS quick,
+         floor({_uniform(17, 'extra_processing', 'line_id')} * 100) AS t,
+         {_uniform(17, 'transit_delay', 'line_id')} < 0.6 AS delayed
+  FROM distance
+),
+days AS (
+  SELECT line_id, order_date, transit,
+    (CASE WHEN quick THEN 2
+          ELSE (CASE WHEN center_id % 2 = 0 THEN 2 WHEN center_id IS NOT NULL THEN 3 END)
+               + CASE WHEN t < 63 THEN 0 WHEN t < 85 THEN 1 WHEN t < 95 THEN 2 WHEN t < 98 THEN 3 ELSE 8 END
+     END)::INT AS processing_days,
+    (CASE WHEN quick AND delayed THEN 4 ELSE 0 END)::INT AS delay_days
+  FROM drawn
+),
+shipped AS (
+  SELECT *, order_date + processing_days AS raw_ship FROM days
+),
+rolled AS (
+  SELECT *, CASE isodow(raw_ship) WHEN 6 THEN raw_ship + 2 WHEN 7 THEN raw_ship + 1 ELSE raw_ship END AS ship_date
+  FROM shipped
+)
+SELECT line_id, order_date, processing_days, delay_days, ship_date,
+       CASE isodow(ship_date + transit + delay_days) WHEN 6 THEN ship_date + transit + delay_days + 2
+            WHEN 7 THEN ship_date + transit + delay_days + 1 ELSE ship_date + transit + delay_days END AS delivery_date
+FROM rolled
+"""
+
 QUERIES = {
+    "shipping_distance": SHIPPING_DISTANCE_SQL,
+    "fulfilment_dates": FULFILMENT_DATES_SQL,
     "restamp_event_times": RESTAMP_EVENT_TIMES_SQL,
     "cart_contents": CART_CONTENTS_SQL,
     "checkout_lines_from_events": CHECKOUT_LINES_FROM_EVENTS_SQL,
