@@ -526,7 +526,7 @@ SHIPPING_DISTANCE_SQL = SHIPPING_CTE + """
 SELECT line_id, center_id, buyer_visitor_id, miles, (3 + floor(miles / 1000))::INT AS transit_days FROM distance
 """
 
-FULFILMENT_DATES_SQL = SHIPPING_CTE + f""",
+FULFILMENT_CTE = SHIPPING_CTE + f""",
 drawn AS (
   SELECT line_id, CAST(created_at AS DATE) AS order_date, center_id, (3 + floor(miles / 1000))::INT AS transit,
          {_uniform(17, 'quick', 'line_id')} < 0.1 AS quick,
@@ -549,14 +549,48 @@ shipped AS (
 rolled AS (
   SELECT *, CASE isodow(raw_ship) WHEN 6 THEN raw_ship + 2 WHEN 7 THEN raw_ship + 1 ELSE raw_ship END AS ship_date
   FROM shipped
+),
+dated AS (
+  SELECT line_id, order_date, processing_days, delay_days, ship_date,
+         CASE isodow(ship_date + transit + delay_days) WHEN 6 THEN ship_date + transit + delay_days + 2
+              WHEN 7 THEN ship_date + transit + delay_days + 1 ELSE ship_date + transit + delay_days END AS delivery_date
+  FROM rolled
+)"""
+
+FULFILMENT_DATES_SQL = FULFILMENT_CTE + """
+SELECT line_id, order_date, processing_days, delay_days, ship_date, delivery_date FROM dated
+"""
+
+ORDER_STATUS_SQL = FULFILMENT_CTE + f""",
+flags AS (
+  SELECT line_id, order_id, user_id, sale_price, created_at,
+         {_uniform(13, 'order_cancel', 'order_id')} < 0.02 AS cancelled,
+         {_uniform(13, 'line_return', 'line_id')} < 0.01 AS drawn
+  FROM lines
+),
+marked AS (SELECT *, bool_or(drawn) OVER (PARTITION BY order_id, product_id) AS any_returned
+           FROM flags JOIN (SELECT line_id, product_id FROM lines) USING (line_id)),
+statused AS (
+  SELECT m.line_id, m.order_id, m.user_id, m.sale_price, m.created_at, d.ship_date, d.delivery_date,
+         m.any_returned AND NOT m.cancelled AS returned,
+         CASE WHEN m.cancelled THEN 'Cancelled'
+              WHEN m.any_returned AND NOT m.cancelled THEN 'Returned'
+              WHEN d.ship_date > DATE '2025-12-31' THEN 'Processing'
+              WHEN d.delivery_date IS NULL OR d.delivery_date > DATE '2025-12-31' THEN 'Shipped'
+              ELSE 'Complete' END AS status
+  FROM marked m JOIN dated d USING (line_id)
 )
-SELECT line_id, order_date, processing_days, delay_days, ship_date,
-       CASE isodow(ship_date + transit + delay_days) WHEN 6 THEN ship_date + transit + delay_days + 2
-            WHEN 7 THEN ship_date + transit + delay_days + 1 ELSE ship_date + transit + delay_days END AS delivery_date
-FROM rolled
+SELECT line_id, order_id, user_id, sale_price, status, created_at,
+       CASE WHEN status = 'Returned' THEN created_at END AS returned_at,
+       CASE WHEN status IN ('Cancelled', 'Processing') THEN NULL
+            WHEN ship_date <= DATE '2025-12-31' THEN ship_date END AS shipped_at,
+       CASE WHEN status IN ('Returned', 'Complete') AND delivery_date <= DATE '2025-12-31' THEN delivery_date END
+         AS delivered_at
+FROM statused
 """
 
 QUERIES = {
+    "order_status": ORDER_STATUS_SQL,
     "shipping_distance": SHIPPING_DISTANCE_SQL,
     "fulfilment_dates": FULFILMENT_DATES_SQL,
     "restamp_event_times": RESTAMP_EVENT_TIMES_SQL,
