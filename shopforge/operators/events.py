@@ -226,23 +226,27 @@ def cart_contents(clean: DataFrame) -> DataFrame:
                       product_id.alias("_pid"))
     ev = running(ev, ["session_id"], SESSION_ORDER, hour_chunk("created_at"),
                  lags={"_prev_type": F.col("event_type"), "_prev_pid": F.col("_pid")})
-    adds = (F.col("event_type") == "Cart") & (F.col("_prev_type") == "Product") & F.col("_prev_pid").isNotNull()
-    checkout = (F.col("event_type") == "Purchase") | (
-        (F.col("event_type") == "Cancel") & (F.coalesce(F.col("_prev_type"), F.lit("")) == "Cart"))
-    ev = ev.withColumn("_add", F.when(adds, F.col("_prev_pid"))).withColumn("_is_checkout", checkout.cast("int"))
+    ev = ev.selectExpr(
+        "*", "CASE WHEN event_type = 'Cart' AND _prev_type = 'Product' AND _prev_pid IS NOT NULL THEN _prev_pid END AS _add",
+        "CAST(event_type = 'Purchase' OR (event_type = 'Cancel' AND coalesce(_prev_type, '') = 'Cart') AS INT) "
+        "AS _is_checkout")
     # Segment = number of checkouts strictly before the row; a checkout closes its own segment.
     ev = running(ev, ["session_id"], SESSION_ORDER, hour_chunk("created_at"),
                  sums={"_through": F.col("_is_checkout")})
-    ev = ev.withColumn("_segment", F.col("_through") - F.col("_is_checkout"))
-    units = (ev.filter(F.col("_add").isNotNull())
-             .groupBy("session_id", "_segment")
-             .agg(F.sort_array(F.collect_list(F.struct(*SESSION_ORDER, F.col("_add").alias("pid")))).alias("_u")))
-    checkouts = ev.filter(F.col("_is_checkout") == 1).select(
-        "session_id", "_segment", "event_id", F.col("event_type").alias("checkout_type"), "created_at", "user_id")
+    ev = ev.selectExpr("*", "_through - _is_checkout AS _segment")
+    checkouts = ev.where("_is_checkout = 1").selectExpr(
+        "session_id", "_segment", "event_id", "event_type AS checkout_type", "created_at", "user_id")
+    # Only segments that end in a checkout are collected, so a cart that is never checked out (say, a
+    # crawler's) is dropped before grouping instead of being gathered into one task.
+    adds = ev.where("_add IS NOT NULL").join(checkouts.select("session_id", "_segment"),
+                                            ["session_id", "_segment"], "left_semi")
+    units = adds.groupBy("session_id", "_segment").agg(F.expr(
+        "sort_array(collect_list(named_struct('created_at', created_at, 'event_id', event_id, 'pid', _add)))"
+    ).alias("_u"))
     out = checkouts.join(units, ["session_id", "_segment"], "left")
-    pids = F.coalesce(F.transform("_u", lambda s: s["pid"]), F.array().cast("array<bigint>"))
-    return out.select("session_id", "event_id", "checkout_type", "created_at", "user_id",
-                      pids.alias("product_ids"), F.size(pids).cast("int").alias("units"))
+    pids = "coalesce(transform(_u, s -> s.pid), CAST(array() AS ARRAY<BIGINT>))"
+    return out.selectExpr("session_id", "event_id", "checkout_type", "created_at", "user_id",
+                          f"{pids} AS product_ids", f"CAST(size({pids}) AS INT) AS units")
 
 
 def checkout_lines(carts: DataFrame, products: DataFrame) -> DataFrame:
