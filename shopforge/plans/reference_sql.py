@@ -589,7 +589,17 @@ SELECT line_id, order_id, user_id, sale_price, status, created_at,
 FROM statused
 """
 
+STREAM_DAILY_EVENT_COUNTS_SQL = _with(CLEAN_EVENTS_CTE) + """
+SELECT CAST(created_at AS DATE) AS day, event_type, count(*) AS events FROM clean GROUP BY ALL
+"""
+
+STREAM_SESSION_SUMMARY_SQL = _with(SESSIONS_CTE) + """
+SELECT session_id, visitor_id, event_count, started_at, ended_at, last_page, has_purchase, purchases FROM summary
+"""
+
 QUERIES = {
+    "stream_daily_event_counts": STREAM_DAILY_EVENT_COUNTS_SQL,
+    "stream_session_summary": STREAM_SESSION_SUMMARY_SQL,
     "order_status": ORDER_STATUS_SQL,
     "shipping_distance": SHIPPING_DISTANCE_SQL,
     "fulfilment_dates": FULFILMENT_DATES_SQL,
