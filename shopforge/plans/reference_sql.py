@@ -597,7 +597,60 @@ STREAM_SESSION_SUMMARY_SQL = _with(SESSIONS_CTE) + """
 SELECT session_id, visitor_id, event_count, started_at, ended_at, last_page, has_purchase, purchases FROM summary
 """
 
+def _pick(u: str, items: list[tuple[str, int]]) -> str:
+    """CASE over cumulative integer bounds of a weight list; zero weights are never picked."""
+    items = [(v, w) for v, w in items if w > 0]
+    total = sum(w for _, w in items)
+    acc, whens = 0, []
+    for v, w in items[:-1]:
+        acc += w
+        whens.append(f"WHEN floor({u} * {total}) < {acc} THEN {v}")
+    return f"CASE {' '.join(whens)} ELSE {items[-1][0]} END"
+
+
+_BROWSERS = ["'Chrome'", "'Safari'", "'IE'", "'Firefox'", "'Other'"]
+# Browser weights given OS, age bands with weekday and weekend weights, and traffic sources.
+_BROWSER_BY_OS = {"Macintosh": [35, 56, 0, 9, 2], "Windows": [60, 4, 23, 17, 2], "Linux": [68, 0, 0, 28, 4]}
+_BANDS = [(12, 13), (14, 15), (16, 17), (18, 35), (36, 40), (41, 45), (46, 50), (51, 55), (56, 60), (61, 65),
+          (66, 75), (76, 90), (91, 102)]
+_BAND_WEEKDAY = [60, 70, 80, 100, 95, 88, 78, 65, 52, 42, 35, 20, 10]
+_BAND_WEEKEND = [60, 70, 80, 93, 100, 78, 65, 55, 49, 45, 30, 20, 10]
+_SOURCES = [("'Organic'", 42), ("'Email'", 8), ("'Search'", 20), ("'Facebook'", 12), ("'Display'", 9)]
+
+
+def _profiles_sql() -> str:
+    def u(salt: str) -> str:
+        return _uniform(29, salt, "visitor_id")
+
+    def band_idx(weights: list[int]) -> str:
+        return _pick(u("age_band"), list(zip([str(i + 1) for i in range(13)], weights)))
+
+    browser = "CASE os " + " ".join(
+        f"WHEN '{o}' THEN {_pick(u('browser'), list(zip(_BROWSERS, w)))}" for o, w in _BROWSER_BY_OS.items()) + " END"
+    los = "[" + ", ".join(str(lo) for lo, _ in _BANDS) + "]"
+    his = "[" + ", ".join(str(hi) for _, hi in _BANDS) + "]"
+    return f"""
+WITH v AS (SELECT DISTINCT visitor_id, first_seen FROM visitors),
+o AS (
+  SELECT visitor_id, first_seen,
+         {_pick(u('os'), [("'Macintosh'", 48), ("'Windows'", 41), ("'Linux'", 11)])} AS os,
+         CASE WHEN isodow(CAST(first_seen AS DATE)) >= 6 THEN {band_idx(_BAND_WEEKEND)}
+              ELSE {band_idx(_BAND_WEEKDAY)} END AS band
+  FROM v
+)
+SELECT visitor_id, os, {browser} AS browser,
+       CASE WHEN {u('gender')} < CASE os WHEN 'Macintosh' THEN 0.58 WHEN 'Windows' THEN 0.55 ELSE 0.47 END
+            THEN 'F' ELSE 'M' END AS gender,
+       CAST({los}[band] + floor({u('age')} * ({his}[band] - {los}[band] + 1)) AS INT) AS age,
+       {_pick(u('source'), _SOURCES)} AS traffic_source
+FROM o
+"""
+
+
+DRAW_VISITOR_PROFILES_SQL = _profiles_sql()
+
 QUERIES = {
+    "draw_visitor_profiles": DRAW_VISITOR_PROFILES_SQL,
     "stream_daily_event_counts": STREAM_DAILY_EVENT_COUNTS_SQL,
     "stream_session_summary": STREAM_SESSION_SUMMARY_SQL,
     "order_status": ORDER_STATUS_SQL,
