@@ -649,7 +649,38 @@ FROM o
 
 DRAW_VISITOR_PROFILES_SQL = _profiles_sql()
 
+# Landing page weights by traffic source, and first action weights by landing page.
+_LANDING = {"Facebook": [("'Brand'", 35), ("'Product'", 65)],
+            "Display": [("'Category'", 53), ("'Brand'", 47)],
+            "Email": [("'Category'", 20), ("'Brand'", 12), ("'Product'", 68)],
+            "Search": [("'Home'", 61), ("'Category'", 7), ("'Brand'", 8), ("'Product'", 24)],
+            "Organic": [("'Home'", 75), ("'Category'", 11), ("'Product'", 13)]}
+_FIRST_ACTION = {"Home": [("'Category'", 29), ("'Product'", 19), ("'End'", 52)],
+                 "Category": [("'Home'", 40), ("'Brand'", 20), ("'End'", 40)],
+                 "Brand": [("'Home'", 35), ("'Brand'", 18), ("'End'", 47)],
+                 "Product": [("'Home'", 5), ("'Category'", 7), ("'Brand'", 18), ("'Product'", 7), ("'Cart'", 42),
+                             ("'End'", 21)]}
+
+
+def _entry_steps_sql() -> str:
+    landing_u, first_u = _uniform(43, "landing", "session_id"), _uniform(43, "first_action", "session_id")
+    landing = "CASE traffic_source " + " ".join(
+        f"WHEN '{k}' THEN {_pick(landing_u, v)}" for k, v in _LANDING.items()) + " END"
+    first = "CASE landing " + " ".join(
+        f"WHEN '{k}' THEN {_pick(first_u, v)}" for k, v in _FIRST_ACTION.items()) + " END"
+    return _with(CLEAN_EVENTS_CTE) + f""",
+sessions AS (
+  SELECT session_id, arg_min(traffic_source, (created_at, event_id)) AS traffic_source FROM clean GROUP BY session_id
+),
+landed AS (SELECT session_id, traffic_source, {landing} AS landing FROM sessions)
+SELECT session_id, traffic_source, landing, {first} AS first_action FROM landed
+"""
+
+
+ENTRY_STEPS_SQL = _entry_steps_sql()
+
 QUERIES = {
+    "entry_steps": ENTRY_STEPS_SQL,
     "draw_visitor_profiles": DRAW_VISITOR_PROFILES_SQL,
     "stream_daily_event_counts": STREAM_DAILY_EVENT_COUNTS_SQL,
     "stream_session_summary": STREAM_SESSION_SUMMARY_SQL,
