@@ -679,7 +679,29 @@ SELECT session_id, traffic_source, landing, {first} AS first_action FROM landed
 
 ENTRY_STEPS_SQL = _entry_steps_sql()
 
+# Profit offset (percent) of each category by department.
+_OFFSETS = {"Men": {"Accessories": 10, "Active": 8, "Fashion Hoodies & Sweatshirts": -5, "Jeans": -3,
+                    "Outerwear & Coats": 6, "Pants": 4, "Shorts": 0, "Sleep & Lounge": 10, "Socks": -10,
+                    "Suits & Sport Coats": 10, "Sweaters": 0, "Swim": -10, "Tops & Tees": -6, "Underwear": 3},
+            "Women": {"Accessories": 10, "Active": 8, "Blazers & Jackets": 12, "Clothing Sets": -12, "Dresses": 5,
+                      "Fashion Hoodies & Sweatshirts": 3, "Intimates": -3, "Jeans": -4, "Jumpsuits & Rompers": -3,
+                      "Leggings": -10, "Maternity": 6, "Outerwear & Coats": 5, "Pants & Capris": -3, "Plus": 0,
+                      "Shorts": 0, "Skirts": 10, "Sleep & Lounge": -10, "Socks & Hosiery": 10, "Suits": -10,
+                      "Sweaters": 5, "Swim": 8, "Tops & Tees": -6}}
+
+FILL_MISSING_COSTS_SQL = _with(VALID_PRODUCTS_CTE) + f""",
+k AS (
+  SELECT *, CAST(-49 + floor({_uniform(41, 'cost_margin', 'id')} * 100) AS INT) AS k,
+         CASE {" ".join(f"WHEN department = '{d}' AND category = '{c}' THEN {o}"
+                        for d, cats in _OFFSETS.items() for c, o in cats.items())} END AS offset_pct
+  FROM valid_products
+)
+SELECT id, coalesce(cost, retail_price * (0.5 + k / 1000.0 - offset_pct / 100.0)) AS cost, cost IS NULL AS filled
+FROM k
+"""
+
 QUERIES = {
+    "fill_missing_costs": FILL_MISSING_COSTS_SQL,
     "entry_steps": ENTRY_STEPS_SQL,
     "draw_visitor_profiles": DRAW_VISITOR_PROFILES_SQL,
     "stream_daily_event_counts": STREAM_DAILY_EVENT_COUNTS_SQL,
