@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopforge.llm import contamination, language, neighbours, secrets, sharding, simhash, urls
+from shopforge.llm import contamination, language, mixing, neighbours, secrets, sharding, simhash, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +68,9 @@ def even_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.assign(_table(spark, folder, "documents"), shards=40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance to be drawn for a corpus of half the tokens with flatter shares, and the draw."""
+    mixed = mixing.mix(_table(spark, folder, "documents").select("doc_id", "text", "source", "lang"), keep=0.5, flatten=0.7)
+    return mixed.select("doc_id", "mix.*")
