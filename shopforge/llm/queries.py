@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopforge.llm import contamination, language, mixing, neighbours, secrets, sharding, simhash, urls
+from shopforge.llm import contamination, language, mixing, neighbours, secrets, sharding, simhash, substrings, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +74,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance to be drawn for a corpus of half the tokens with flatter shares, and the draw."""
     mixed = mixing.mix(_table(spark, folder, "documents").select("doc_id", "text", "source", "lang"), keep=0.5, flatten=0.7)
     return mixed.select("doc_id", "mix.*")
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that no earlier passage of 20 words covers."""
+    return substrings.remove_repeats(_table(spark, folder, "documents"), k=20)[0]
