@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopforge.llm import contamination, language, mixing, neighbours, secrets, sharding, simhash, substrings, urls
+from shopforge.llm import contamination, language, mixing, neighbours, ngrams, secrets, sharding, simhash, substrings, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +79,10 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that no earlier passage of 20 words covers."""
     return substrings.remove_repeats(_table(spark, folder, "documents"), k=20)[0]
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of each document; fold 1 of 5 is held out from training."""
+    found = ngrams.score(_table(spark, folder, "documents"), "crc32(cast(doc_id as string)) % 5 <> 1")
+    return found.select("doc_id", F.coalesce(_fold(5) == 1, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+                        "train_tokens", "base_score", "score")
