@@ -99,7 +99,9 @@ class Trie:
         pairs, n = np.unique(base[before != NOTHING] | before[before != NOTHING], return_counts=True)
         self.leaders = EliasFano(pairs, 32)
         logs = np.log10(n - DISCOUNT)
-        self.codebook = np.unique(np.quantile(logs, np.linspace(0, 1, 256), method="nearest")) if len(logs) else np.zeros(1)
+        # One byte each: exact for up to 256 distinct counts, else in equal steps.
+        levels = np.unique(logs)
+        self.codebook = levels if 0 < len(levels) <= 256 else np.linspace(*(levels[[0, -1]] if len(levels) else (0, 0)), 256)
         nearest = np.searchsorted((self.codebook[1:] + self.codebook[:-1]) / 2, logs)
         self.codes = _mapped(nearest.astype(np.uint8))
 
