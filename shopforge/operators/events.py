@@ -78,7 +78,7 @@ _EVENTS_COLUMNS = ["event_id", "session_id", "visitor_id", "created_at", "receiv
 
 
 def conform_events(raw: DataFrame) -> DataFrame:
-    """Every raw row with the ordered list of checks it fails against the events contract and ``ok``."""
+    """Every raw row, all columns, with the ordered list of checks it fails against the events contract and ``ok``."""
     checks = [
         F.when(F.length("ip_address") > 16, F.lit("ip_address longer than 16 characters")),
         F.when(F.length("uri") > 255, F.lit("uri longer than 255")),
@@ -91,7 +91,7 @@ def conform_events(raw: DataFrame) -> DataFrame:
                F.lit("a null in any column except user_id")),
     ]
     v = F.array_compact(F.array(*checks))
-    return raw.select("event_id", "received_at", v.alias("violations"), (F.size(v) == 0).alias("ok"))
+    return raw.select(*raw.columns, v.alias("violations"), (F.size(v) == 0).alias("ok"))
 
 
 # ------------------------------------------------------------------------------------------- dense ids

@@ -41,7 +41,7 @@ STATE_T = "struct<" + ",".join(f"{n}:{t}" for n, t in STATE_FIELDS) + f",session
 
 
 def _checkouts(path: Column) -> Column:
-    """Checkouts of a path in order as ``(kind, units)``: Purchase, or a Cancel right after Cart, each
+    """Checkouts of a path in order as ``(kind, units)``: Purchase, or a Cancel on the Cart page, each
     taking the Cart steps since the previous checkout."""
     init = F.struct(F.lit(0).alias("cart"), F.lit("").alias("prev"),
                     F.array().cast("array<struct<kind:string,units:int>>").alias("out"))
@@ -51,7 +51,8 @@ def _checkouts(path: Column) -> Column:
         out = F.when(is_checkout, F.array_append(acc["out"], F.struct(x.alias("kind"), acc["cart"].alias("units")))
                      ).otherwise(acc["out"])
         cart = F.when(x == "Cart", acc["cart"] + 1).when(is_checkout, F.lit(0)).otherwise(acc["cart"])
-        return F.struct(cart.alias("cart"), x.alias("prev"), out.alias("out"))
+        page = F.when(x.isin("Register", "Login"), acc["prev"]).otherwise(x)
+        return F.struct(cart.alias("cart"), page.alias("prev"), out.alias("out"))
 
     return F.aggregate(path, init, step)["out"]
 

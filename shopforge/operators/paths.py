@@ -17,8 +17,12 @@ from shopforge.functions import draws
 from shopforge.functions.draws import bind
 from shopforge.functions.running import hour_chunk, running
 from shopforge.functions.sampling import weight_intervals
+from shopforge.functions.skew import join_spread
 from shopforge.operators.events import SESSION_ORDER
+from shopforge.session import materialize
 
+#: Steps after which the page before them is shown again.
+RESUMING = ["Register", "Login"]
 LOGIN_STATES = ["logged_in", "logged_out", "anonymous"]
 CATALOG_PAGES = ["Category", "Brand", "Product"]
 
@@ -28,27 +32,27 @@ def _factor_rows(table: dict, context: str) -> list[tuple]:
     return [(str(k), page, int(table[k].get(page, 100))) for k in table for page in rules.WALK_PAGES]
 
 
-def transition_table(spark: SparkSession, base: dict | None = None) -> DataFrame:
+def default_factors() -> dict[str, dict]:
+    """Per steering column and value, the factors of next pages in percent; a page that isn't named keeps 100."""
+    login = {s: {p: (0 if f == 0 else 100) for p, f in rules.LOGIN_STATE_FACTORS[s].items()} for s in LOGIN_STATES}
+    cart = {"full": {}, "empty": {p: (0 if f == 0 else 100) for p, f in rules.EMPTY_CART_FACTORS.items()}}
+    return {"login_state": login, "cart": cart, "traffic_source": rules.SOURCE_FACTORS,
+            "visit_bucket": rules.VISIT_BUCKET_FACTORS, "order_bucket": rules.ORDER_BUCKET_FACTORS}
+
+
+def transition_table(spark: SparkSession, base: dict | None = None, factors: dict[str, dict] | None = None) -> DataFrame:
     """Next-page weights per context: base edge x login mask x cart mask x source, visit and order factors.
 
     One equi join per factor table on ``next_page``; all factors are integers in hundredths, so the
     products and the cumulative intervals are exact. Returns one row per (context, next_page) with a
-    positive weight, with ``lo``, ``hi`` and ``total`` per context.
+    positive weight, with ``lo``, ``hi`` and ``total`` per context. ``base`` maps each page to its next pages'
+    whole weights, such as observed ones; ``factors`` replaces some of ``default_factors``.
     """
     base = base or rules.BASE_TRANSITIONS
     edges = rules.rule_frame(spark, [(f, t, int(w)) for f, row in base.items() for t, w in row.items()],
                              "page string, next_page string, weight long")
-    login = {s: {p: (0 if f == 0 else 100) for p, f in rules.LOGIN_STATE_FACTORS[s].items()} for s in LOGIN_STATES}
-    cart = {"full": {}, "empty": {p: (0 if f == 0 else 100) for p, f in rules.EMPTY_CART_FACTORS.items()}}
-    factors = [
-        ("login_state", login),
-        ("cart", cart),
-        ("traffic_source", rules.SOURCE_FACTORS),
-        ("visit_bucket", {str(k): v for k, v in rules.VISIT_BUCKET_FACTORS.items()}),
-        ("order_bucket", {str(k): v for k, v in rules.ORDER_BUCKET_FACTORS.items()}),
-    ]
     out = edges
-    for name, table in factors:
+    for name, table in (default_factors() | (factors or {})).items():
         f = rules.rule_frame(spark, _factor_rows(table, name), f"{name} string, next_page string, _f long")
         out = out.join(F.broadcast(f), "next_page").withColumn("weight", F.col("weight") * F.col("_f")).drop("_f")
     order_idx = F.array_position(F.array(*[F.lit(p) for p in rules.WALK_PAGES]), F.col("next_page"))
@@ -162,11 +166,11 @@ def entry_steps(sessions: DataFrame, seed: int = 43) -> DataFrame:
 
 # ------------------------------------------------------------------------------------------- walks
 def walk(start: Column, login: Column, cart: Column, transitions: Column, key: Column, seed: int,
-         max_steps: int, salt: str = "walk", prefix: Column | None = None) -> Column:
+         max_steps: int, salt: str = "walk", prefix: Column | None = None, first_step: int = 1) -> Column:
     """Random walk from page ``start`` until End or ``max_steps`` steps.
 
-    Returns a struct of the visited pages (``path``, excluding ``start``), ``capped``, and the final
-    ``login`` and ``cart`` states. Each step draws one keyed uniform, takes its context's entry by
+    Returns a struct of the visited pages (``path``, excluding ``start``), ``capped`` (still open), and the
+    final ``login``, ``cart`` and ``page``. An open walk goes on from these with the next ``first_step``. Each step draws one keyed uniform, takes its context's entry by
     position and the first edge whose upper bound exceeds the ticket. Login and Register resume from
     the current page; Cart fills the cart; a Purchase or a Cancel empties it. Finished walks skip the
     remaining steps without drawing. ``prefix`` is the bucket block offset for ``source_maps`` arrays.
@@ -197,15 +201,36 @@ def walk(start: Column, login: Column, cart: Column, transitions: Column, key: C
                                  F.lit(END))))
         return F.when(acc["done"], acc).otherwise(bind(drawn, lambda nxt: moved(acc, nxt)))
 
-    res = F.aggregate(F.sequence(F.lit(1), F.lit(max_steps)), init, step)
+    res = F.aggregate(F.sequence(F.lit(first_step), F.lit(first_step + max_steps - 1)), init, step)
     return F.struct(F.transform(res["path"], lambda c: name_of("page", c)).alias("path"),
                     (~res["done"]).alias("capped"), name_of("login", res["login"]).alias("login"),
-                    name_of("cart", res["cart"]).alias("cart"))
+                    name_of("cart", res["cart"]).alias("cart"), name_of("page", res["page"]).alias("page"))
 
 
-def walk_sessions(seeds: DataFrame, maps: DataFrame, seed: int = 47, max_steps: int = 64) -> DataFrame:
+STEERING = ["traffic_source", "visit_bucket", "order_bucket"]
+
+
+def finish_walks(walked: DataFrame, maps: DataFrame, seed: int, salt: str, steps: int) -> DataFrame:
+    """Carries open walks in ``_w`` on, ``steps`` steps in each pass, until all have ended."""
+    walked, first_step = materialize(walked, "walks"), steps + 1
+    while not walked.where("_w.capped").isEmpty():
+        done = F.col("_w")
+        more = walk(done["page"], done["login"], done["cart"], F.col("transitions"), F.col("key"), seed, steps, salt,
+                    first_step=first_step)
+        going = walked.join(F.broadcast(maps), STEERING, "left").withColumn("_more", F.when(done["capped"], more))
+        joined = F.struct(F.concat(done["path"], F.col("_more.path")).alias("path"),
+                          *(F.col(f"_more.{c}").alias(c) for c in ("capped", "login", "cart", "page")))
+        walked = materialize(going.withColumn("_w", F.when(done["capped"], joined).otherwise(done)).drop("_more", "transitions"),
+                             "walks")
+        first_step += steps
+    return walked
+
+
+def walk_sessions(seeds: DataFrame, maps: DataFrame, seed: int = 47, max_steps: int | None = 64,
+                  steps_per_pass: int = 64) -> DataFrame:
     """Walk every seed row: ``key``, ``traffic_source``, ``visit_bucket``, ``order_bucket``, ``login_state``,
-    ``landing`` and ``first_action``. Adds ``path`` (landing first), ``steps`` and ``capped``.
+    ``landing`` and ``first_action``. Adds ``path`` (landing first), ``steps`` and ``capped``. Without
+    ``max_steps`` every walk goes on to its end.
 
     The maps table has one row per steering context (60 by default): it is built from the rule
     tables, so its size is fixed and it is broadcast.
@@ -213,18 +238,20 @@ def walk_sessions(seeds: DataFrame, maps: DataFrame, seed: int = 47, max_steps:
     s = seeds.join(F.broadcast(maps), ["traffic_source", "visit_bucket", "order_bucket"], "left")
     first = F.col("first_action")
     cart0 = F.when(first == "Cart", F.lit("full")).otherwise(F.lit("empty"))
-    w = walk(first, F.col("login_state"), cart0, F.col("transitions"), F.col("key"), seed, max_steps)
-    s = s.withColumn("_w", F.when(first != "End", w))
+    w = walk(first, F.col("login_state"), cart0, F.col("transitions"), F.col("key"), seed, max_steps or steps_per_pass)
+    s = s.withColumn("_w", F.when(first != "End", w)).drop("transitions")
+    if max_steps is None:
+        s = finish_walks(s, maps, seed, "walk", steps_per_pass)
     path = F.when(first == "End", F.array(F.col("landing"))).otherwise(
         F.concat(F.array(F.col("landing"), first), F.col("_w.path")))
     return (s.withColumn("path", path)
             .withColumn("steps", F.size("path").cast("int"))
             .withColumn("capped", F.coalesce(F.col("_w.capped"), F.lit(False)))
             .withColumn("end_login_state", F.coalesce(F.col("_w.login"), F.col("login_state")))
-            .drop("_w", "transitions"))
+            .drop("_w"))
 
 
-def service_paths(visits: DataFrame, maps: DataFrame, seed: int = 53, max_steps: int = 64) -> DataFrame:
+def service_paths(visits: DataFrame, maps: DataFrame, seed: int = 53, steps_per_pass: int = 64) -> DataFrame:
     """Fixed paths of cancel and return visits, with a browsing tail for some.
 
     ``visits`` has ``key``, ``kind`` (Cancel or Return), ``login_state`` and the steering columns. A
@@ -237,16 +264,16 @@ def service_paths(visits: DataFrame, maps: DataFrame, seed: int = 53, max_steps:
     v = visits.join(F.broadcast(maps), ["traffic_source", "visit_bucket", "order_bucket"], "left")
     v = v.withColumn("_tail", service_tail(kind, seed, "key")).withColumn("_head", head)
     w = walk(F.lit("Home"), F.lit("logged_in"), F.lit("empty"), F.col("transitions"), F.col("key"), seed,
-             max_steps, salt="service_walk")
-    v = v.withColumn("_w", F.when(F.col("_tail"), w))
+             steps_per_pass, salt="service_walk")
+    v = finish_walks(v.withColumn("_w", F.when(F.col("_tail"), w)).drop("transitions"), maps, seed, "service_walk",
+                     steps_per_pass)
     path = F.concat(F.col("_head"), F.array(kind),
                     F.when(F.col("_tail"), F.concat(F.array(F.lit("Home")), F.col("_w.path")))
                     .otherwise(F.array().cast("array<string>")))
     return (v.withColumn("landing", F.element_at("_head", 1)).withColumn("path", path)
             .withColumn("steps", F.size("path").cast("int"))
-            .withColumn("capped", F.coalesce(F.col("_w.capped"), F.lit(False)))
             .withColumn("end_login_state", F.lit("logged_in"))
-            .drop("_w", "_tail", "_head", "transitions"))
+            .drop("_w", "_tail", "_head"))
 
 
 # ------------------------------------------------------------------------------------------- expansion
@@ -254,16 +281,20 @@ def expand_steps(path: Column, return_items: Column, cancel_orders: Column) -> C
     """Compound steps to events, as an array of ``(event_type, step_no, replay)``.
 
     Register and Login are followed by a replay of the previous page, which keeps that page's step
-    number so that draws keyed by step show the same item again; a Cancel right after Cart (a
-    checkout cancel) becomes Cancel, History, Cancel; a Return, and a Cancel after History (a visit to
+    number so that draws keyed by step show the same item again; a Cancel on the Cart page (a
+    checkout cancel, also after a Register or Login there) becomes Cancel, History, Cancel; a Return, and a Cancel after History (a visit to
     cancel earlier orders), give one event per returned item or pending order.
     """
     ev = F.struct
     def one(p, i):
-        prev = F.when(i > 0, F.element_at(path, i))  # element_at is 1-based: this is the previous step
-        n = i + 1
+        # The page that is open: the latest step before this one that isn't a Register or Login.
+        pages = F.filter(F.sequence(F.lit(0), i), lambda j: (j > 0) & ~F.get(path, j - 1).isin(*RESUMING))
+        return bind(F.coalesce(F.array_max(pages), F.lit(0)), lambda open_: events_of(p, i + 1, open_))
+
+    def events_of(p, n, open_):
+        prev = F.get(path, open_ - 1)
         replay = F.array(ev(p.alias("event_type"), n.alias("step_no"), F.lit(False).alias("replay")),
-                         ev(prev.alias("event_type"), i.alias("step_no"), F.lit(True).alias("replay")))
+                         ev(prev.alias("event_type"), open_.alias("step_no"), F.lit(True).alias("replay")))
         single = F.array(ev(p.alias("event_type"), n.alias("step_no"), F.lit(False).alias("replay")))
         triple = F.array(ev(F.lit("Cancel").alias("event_type"), n.alias("step_no"), F.lit(False).alias("replay")),
                          ev(F.lit("History").alias("event_type"), n.alias("step_no"), F.lit(False).alias("replay")),
@@ -290,7 +321,7 @@ def expanded_size(path: Column, return_items: Column, cancel_orders: Column) ->
                .when(p == "Return", F.greatest(return_items, F.lit(1)))
                .when((p == "Cancel") & (prev == "History"), F.greatest(cancel_orders, F.lit(1)))
                .otherwise(F.lit(1)))
-        return F.struct((acc["n"] + add).alias("n"), p.alias("prev"))
+        return F.struct((acc["n"] + add).alias("n"), F.when(p.isin(*RESUMING), prev).otherwise(p).alias("prev"))
 
     return F.aggregate(path, init, step)["n"]
 
@@ -332,22 +363,26 @@ def draw_category(department: Column, seed: int, salt: str, key) -> Column:
     return draws.pick_given(draws.uniform(seed, salt, key), department, tables)
 
 
-def draw_event_categories(clean: DataFrame, visitors: DataFrame, seed: int = 59) -> DataFrame:
+def draw_event_categories(clean: DataFrame, visitors: DataFrame, seed: int = 59, heavy: list | None = None) -> DataFrame:
     """Department and category of each catalog page event, carried and redrawn through its session.
 
-    The first catalog event of a session draws a department by gender, then a category. A later
-    Category event keeps the pair (34.1%), redraws the category (20.2%) or both (45.7%); Brand and
+    The first Category event of a session draws a department by gender, then a category; so does an
+    earlier Brand or Product event that opens the session's catalog pages. A later Category event keeps the pair (34.1%), redraws the category (20.2%) or both (45.7%); Brand and
     Product events take the current pair. The department is carried first (a last-non-null scan), then
     the category is drawn in the carried department and carried the same way, so there is no
-    recursion; both scans are chunked so that a long session is spread over tasks.
+    recursion; both scans are chunked so that a long session is spread over tasks. Visitors in ``heavy``
+    hold so many events that their rows are spread over tasks for the join.
     """
     ev = clean.filter(F.col("event_type").isin(*CATALOG_PAGES)).select(
         "event_id", "session_id", "visitor_id", "created_at", "event_type")
     g = visitors.dropDuplicates(["visitor_id"]).select("visitor_id", "gender")
-    ev = ev.join(g, "visitor_id", "left")
-    first = ev.groupBy("session_id").agg(F.min(F.struct(*SESSION_ORDER))["event_id"].alias("_first_id"))
+    ev = join_spread(ev, g, "visitor_id", "event_id", heavy or [])
+    order = F.struct(*SESSION_ORDER)
+    first = ev.groupBy("session_id").agg(
+        F.min(order)["event_id"].alias("_first_id"),
+        F.min(F.when(F.col("event_type") == "Category", order))["event_id"].alias("_category_id"))
     ev = ev.join(first, "session_id")
-    is_first = F.col("event_id") == F.col("_first_id")
+    is_first = (F.col("event_id") == F.col("_first_id")) | F.col("event_id").eqNullSafe(F.col("_category_id"))
     action = draws.pick(draws.uniform(seed, "category_action", "event_id"),
                         [("keep", rules.CATEGORY_KEEP), ("category", rules.CATEGORY_REDRAW_CATEGORY),
                          ("both", rules.CATEGORY_REDRAW_BOTH)])

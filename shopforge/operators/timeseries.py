@@ -24,7 +24,9 @@ def demand_curve(series: DataFrame, as_of: str, seed: int = 3) -> DataFrame:
     the whole months since the first day; n = trunc(mean + Normal(0, sd)). The day spine is generated
     per series row, so the work grows with the number of series and days, never with one task.
     """
-    s = series.filter(F.col("kind") == "arrivals").select("series", "country", "first_day", "base")
+    # A series that starts after the last day has no days; a sequence would count backwards.
+    s = series.filter((F.col("kind") == "arrivals") & (F.col("first_day") <= F.lit(as_of).cast("date"))).select(
+        "series", "country", "first_day", "base")
     days = s.select("series", "country", "first_day", "base",
                     F.explode(F.sequence(F.col("first_day"), F.lit(as_of).cast("date"))).alias("day"))
     months = F.floor(F.months_between(F.col("day"), F.col("first_day")))

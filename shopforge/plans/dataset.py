@@ -122,7 +122,7 @@ def _step_checkouts(path: Column) -> Column:
         return F.struct(
             (acc["n"] + checkout.cast("int")).alias("n"), (acc["p"] + (x == "Purchase").cast("int")).alias("p"),
             F.when(checkout, F.lit(0)).when(x == "Cart", acc["c"] + 1).otherwise(acc["c"]).alias("c"),
-            x.alias("prev"), F.when(x == "Product", k).otherwise(acc["lp"]).alias("lp"),
+            F.when(x.isin("Register", "Login"), acc["prev"]).otherwise(x).alias("prev"), F.when(x == "Product", k).otherwise(acc["lp"]).alias("lp"),
             F.array_append(acc["out"], entry).alias("out"))
 
     return F.aggregate(path, init, step)["out"]

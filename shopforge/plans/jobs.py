@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopforge.functions import calendar, draws
-from shopforge.functions.running import day_chunk
+from shopforge.functions.skew import heavy_keys, join_spread
 from shopforge.operators import catalog, events, lifecycle, orders, paths, sessions, timeseries, visitors
 from shopforge.plans import reports
 from shopforge.session import output_dir
-from shopforge.sources import tables, writers
+from shopforge.sources import contracts, folders, tables, writers
 from shopforge.streaming import tables as streams
 
 AS_OF = "2025-12-31"
@@ -54,6 +54,11 @@ def summary(spark: SparkSession, root: str) -> DataFrame:
     return sessions.session_summary(clean(spark, root))
 
 
+def heavy_visitors(spark: SparkSession, root: str) -> list[int]:
+    """Visitors with more than a hundredth of all events, such as crawlers."""
+    return heavy_keys(raw_events(spark, root, ["visitor_id"]), "visitor_id")
+
+
 def outcomes(spark: SparkSession, root: str) -> DataFrame:
     s = summary(spark, root)
     return sessions.session_outcomes(s, sessions.visitor_history(s))
@@ -66,9 +71,8 @@ def dedupe_web_events(spark, root):
 
 def conform_web_events(spark, root):
     checked = events.conform_events(raw_events(spark, root))
-    bad = checked.filter(~F.col("ok")).join(raw_events(spark, root), ["event_id", "received_at"])
-    writers.write_table(bad, output_dir(spark, "web_events_quarantine"))
-    return checked
+    writers.write_table(checked.filter(~F.col("ok")), output_dir(spark, "web_events_quarantine"))
+    return checked.select("event_id", "received_at", "violations", "ok")
 
 
 def dense_event_ids(spark, root):
@@ -229,8 +233,9 @@ def fill_missing_costs(spark, root, seed: int = 41):
 
 
 def complete_catalog(spark, root, seed: int = 41):
-    """Valid products with missing costs filled and, where a center is missing, one drawn by weight."""
-    return catalog.complete_catalog(products(spark, root), seed)
+    """Products with missing costs filled and, where the home center is missing or unknown, one drawn by weight."""
+    feed = spark.read.schema(tables.PRODUCT_FEED_SCHEMA).parquet(tables.table_path(root, "product_feed"))
+    return catalog.complete_catalog(tables.products_for_completion(feed, tables.read_table(spark, root, "centers")), seed)
 
 
 # ------------------------------------------------------------------------------------------- visitors
@@ -259,7 +264,7 @@ def draw_user_identities(spark, root, seed: int = 37):
 # ------------------------------------------------------------------------------------------- paths
 def draw_event_categories(spark, root, seed: int = 59):
     c = clean(spark, root, ["event_id", "session_id", "visitor_id", "created_at", "event_type"])
-    return paths.draw_event_categories(c, visitor_rows(spark, root), seed)
+    return paths.draw_event_categories(c, visitor_rows(spark, root), seed, heavy_visitors(spark, root))
 
 
 def entry_steps(spark, root, seed: int = 43):
@@ -299,19 +304,22 @@ def service_visit_seeds(spark, root, as_of: str = AS_OF) -> DataFrame:
         F.least(F.col("session_no"), F.lit(2)).cast("string").alias("visit_bucket"),
         F.least(F.col("earlier_orders") + F.col("purchases"), F.lit(3)).cast("string").alias("order_bucket"),
         F.when(F.col("logged_out"), F.lit("logged_out")).otherwise(F.lit("logged_in")).alias("login_state"),
-        F.col("purchases").alias("cancel_orders"), F.col("purchases").alias("return_items"))
+        F.col("purchases").alias("cancel_orders"))
 
 
-def service_paths(spark, root, as_of: str = AS_OF, seed: int = 53, max_steps: int = 64):
+def service_paths(spark, root, as_of: str = AS_OF, seed: int = 53):
     maps = paths.transition_maps(paths.transition_table(spark))
-    v = paths.service_paths(service_visit_seeds(spark, root, as_of), maps, seed, max_steps)
-    return v.select("session_id", "visitor_id", "kind", "login_state", "landing", "path", "steps", "capped")
+    v = paths.service_paths(service_visit_seeds(spark, root, as_of), maps, seed)
+    return v.select("session_id", "visitor_id", "kind", "login_state", "landing", "path", "steps")
 
 
 def expand_events(spark, root, as_of: str = AS_OF):
     maps = paths.transition_maps(paths.transition_table(spark))
-    walked = paths.walk_sessions(walk_seeds(spark, root), maps).select("key", "path")
-    svc = paths.service_paths(service_visit_seeds(spark, root, as_of), maps).select(
+    walked = paths.walk_sessions(walk_seeds(spark, root), maps, max_steps=None).select("key", "path")
+    carts = events.cart_contents(clean(spark, root, ["event_id", "session_id", "created_at", "event_type", "uri", "user_id"]))
+    bought = carts.where("checkout_type = 'Purchase'").groupBy("session_id").agg(F.sum("units").cast("int").alias("return_items"))
+    # A return visit brings back the units that the session before it bought.
+    svc = paths.service_paths(service_visit_seeds(spark, root, as_of), maps).join(bought, "session_id", "left").select(
         "key", "path", "return_items", "cancel_orders")
     return paths.expand_events(walked.unionByName(svc, allowMissingColumns=True)).withColumnRenamed("key", "path_key")
 
@@ -374,6 +382,9 @@ def key_integrity_report(spark, root):
     raw = raw_events(spark, root)
     ev_users = raw.select(F.col("user_id").alias("_uid")).filter(F.col("_uid").isNotNull()).distinct()
     vis = tables.read_table(spark, root, "visitors", ["visitor_id"]).select(F.col("visitor_id").alias("_vid")).distinct()
+    # Unknown visitors are found among distinct ids, so a visitor with very many events is one row.
+    strangers = raw.select("visitor_id").distinct().join(vis, F.col("visitor_id") == F.col("_vid"), "left_anti").select(
+        F.col("visitor_id").alias("_vid"))
     other = [c for c in raw.columns if c != "received_at"]
 
     def count(name, df):
@@ -387,7 +398,7 @@ def key_integrity_report(spark, root):
         count("receipts_unknown_center", rec.join(centers, rec["center_id"] == centers["_cid"], "left_anti")),
         count("feed_unknown_center", feed.join(centers, F.col("distribution_center_id") == centers["_cid"],
                                                "left_anti").distinct()),
-        count("events_unknown_visitor", raw.join(vis, raw["visitor_id"] == vis["_vid"], "left_anti").distinct()),
+        count("events_unknown_visitor", raw.join(strangers, raw["visitor_id"].eqNullSafe(strangers["_vid"]), "left_semi").distinct()),
         count("sessions_many_visitors", raw.groupBy("session_id").agg(
             F.min("visitor_id").alias("lo"), F.max("visitor_id").alias("hi")).filter(F.col("lo") != F.col("hi"))),
         count("event_ids_conflicting", raw.select("event_id", F.xxhash64(*other).alias("a"), F.hash(*other).alias("b"))
@@ -402,18 +413,24 @@ def key_integrity_report(spark, root):
 
 
 # ------------------------------------------------------------------------------------------- published tables
-def publish_products(spark, root):
+def _publish(spark, df: DataFrame, table: str, folder: str | None, write=writers.write_table) -> DataFrame:
+    """Writes a table to a new folder, or as the latest version of it in ``folder``, and reads it back."""
+    if folder is None:
+        return spark.read.parquet(write(df, output_dir(spark, table)))
+    write(df, folders.new_version(spark, folder, table))
+    return folders.read_latest(spark, folder, table)
+
+
+def publish_products(spark, root, folder: str | None = None):
     feed = spark.read.schema(tables.PRODUCT_FEED_SCHEMA).parquet(tables.table_path(root, "product_feed"))
     centers = tables.read_table(spark, root, "centers")
     writers.write_table(tables.quarantined_products(feed, centers), output_dir(spark, "products_quarantine"))
-    path = writers.write_table(tables.valid_products(feed, centers), output_dir(spark, "products"))
-    return spark.read.parquet(path)
+    return _publish(spark, tables.valid_products(feed, centers), "products", folder)
 
 
-def publish_centers(spark, root):
-    path = writers.write_replicated(tables.read_table(spark, root, "centers").select("id", "name", "latitude", "longitude"),
-                                    output_dir(spark, "distribution_centers"))
-    return spark.read.parquet(path)
+def publish_centers(spark, root, folder: str | None = None):
+    centers = tables.read_table(spark, root, "centers").select("id", "name", "latitude", "longitude")
+    return _publish(spark, centers, "distribution_centers", folder, writers.write_replicated)
 
 
 EVENTS_TABLE = ["id", "event_id", "sequence_number", "session_id", "created_at", "ip_address", "city", "state",
@@ -429,7 +446,7 @@ def events_table(spark, root) -> DataFrame:
     loc = visitor_rows(spark, root).select("visitor_id", "city", "state", "country", "zip", "latitude", "longitude")
     ids = events.dense_ids(c.select("event_id", "created_at"), events.SESSION_ORDER,
                            F.date_trunc("minute", "created_at")).select("event_id", "id")
-    out = seq.join(loc, "visitor_id", "left").join(ids, "event_id")
+    out = join_spread(seq, loc, "visitor_id", "event_id", heavy_visitors(spark, root)).join(ids, "event_id")
     return out.withColumn("created_at", F.col("created_at").cast("timestamp_ntz")).select(*EVENTS_TABLE)
 
 
@@ -440,7 +457,6 @@ def publish_events(spark, root):
 
 def published_events_conformance(spark, root):
     """Rows of the published events table per violation of its contract (types, lengths, nulls)."""
-    from shopforge.sources import contracts
     return contracts.conformance_report(contracts.conform_table(events_table(spark, root), "events"), "events")
 
 
@@ -452,7 +468,7 @@ def publish_users(spark, root, seed: int = 37):
 
 def _sold_ids(sold: DataFrame) -> DataFrame:
     """Inventory ids of sold units: they come first, ordered by sale time then line id."""
-    return events.dense_ids(sold.select("line_id", "sold_at"), ["sold_at", "line_id"], day_chunk("sold_at"),
+    return events.dense_ids(sold.select("line_id", "sold_at"), ["sold_at", "line_id"], F.date_trunc("minute", "sold_at"),
                             "inventory_item_id").select("line_id", "inventory_item_id")
 
 
@@ -461,6 +477,7 @@ def publish_order_items(spark, root, as_of: str = AS_OF):
     status = order_status(spark, root, as_of)
     sold = orders.sold_inventory(ln, products(spark, root))
     items = orders.order_items(ln, status, _sold_ids(sold))
+    items = contracts.conform_table(items, "order_items").drop("violations")
     path = writers.write_table(items, output_dir(spark, "order_items"))
     return spark.read.parquet(path)
 
@@ -474,7 +491,7 @@ def inventory_table(spark, root, seed: int = 19) -> DataFrame:
     """Sold units (one per line with a valid product) and unsold received units under one id sequence.
 
     Sold units come first, by sale time then line id, so ``_sold_ids`` gives the same ids to order items;
-    received units follow by receipt date, receipt and unit number. Ids are numbered in chunks of a day.
+    received units follow by receipt date, receipt and unit number. Ids are numbered in chunks of a minute of sales, or of some receipts of a day.
     """
     p = products(spark, root)
     sold = orders.sold_inventory(lines(spark, root), p, seed).select(
@@ -492,7 +509,8 @@ def inventory_table(spark, root, seed: int = 19) -> DataFrame:
         F.col("received_on").alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("sold_at"),
         *INVENTORY_TABLE[6:])
     both = sold.unionByName(unsold)
-    chunk = F.col("_kind") * F.lit(1_000_000) + F.floor(F.unix_seconds("_t") / F.lit(86400))
+    chunk = F.struct("_kind", F.date_trunc("minute", "_t").alias("t"),
+                     F.when(F.col("_kind") == 1, F.floor(F.col("_k1") / 1000)).otherwise(0).alias("receipts"))
     out = events.dense_ids(both, ["_kind", "_t", "_k1", "_k2"], chunk, "id")
     return out.select(*INVENTORY_TABLE)
 

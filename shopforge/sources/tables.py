@@ -129,6 +129,18 @@ def valid_products(feed: DataFrame, centers: DataFrame, with_rank: bool = False)
     return good.groupBy("id").agg(*[F.first(c).alias(c) for c in cols if c != "id"]).select(*cols)
 
 
+def products_for_completion(feed: DataFrame, centers: DataFrame) -> DataFrame:
+    """Products that are valid but for their center, one row per id; a null or unknown center is null."""
+    typed = typed_catalog(feed, centers)
+    center_fault = F.coalesce(F.col("reason").endswith("distribution_center_id"), F.lit(False))
+    bad_ids = typed.where(F.col("reason").isNotNull() & ~center_fault & F.col("id").isNotNull()).select("id").distinct()
+    good = (typed.where(F.col("reason").isNull() | center_fault).join(bad_ids, "id", "left_anti")
+            .withColumn("distribution_center_id", F.when(~center_fault, F.col("distribution_center_id"))))
+    # A copy with a known center goes before one without.
+    return good.groupBy("id").agg(*[F.first(c, ignorenulls=c == "distribution_center_id").alias(c)
+                                    for c in PRODUCT_COLUMNS if c != "id"]).select(*PRODUCT_COLUMNS)
+
+
 def quarantined_products(feed: DataFrame, centers: DataFrame) -> DataFrame:
     """Distinct feed rows that are not published, with the reason."""
     return typed_catalog(feed, centers).filter(F.col("reason").isNotNull())

@@ -23,6 +23,8 @@ CSV_OPTIONS = {
     "quoteAll": "false",
     "escapeQuotes": "true",
     "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -50,6 +52,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     """Read an ``export_csv`` folder back with a declared schema."""
     # On read, an unquoted empty field is null and a quoted empty field ("") the empty string.
     return (spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", "\u0000")
+            .option("emptyValue", "").option("multiLine", True)
             .option("mode", "FAILFAST").csv(path))
 
 

@@ -103,16 +103,16 @@ def test_streams_match_batch_after_restart(spark, sf001):
         for f in files[:2]:
             shutil.copy(os.path.join(split, f), staged)
         args = (os.path.join(work, "sink"), os.path.join(work, "ckpt"))
-        streams.stream_session_summary(spark, staged, *args)
+        streams.stream_session_summary(spark, staged, *args, max_files=1)
         for f in files[2:]:
             shutil.copy(os.path.join(split, f), staged)
-        got = streams.stream_session_summary(spark, staged, *args)
+        got = streams.stream_session_summary(spark, staged, *args, max_files=1)
         want = jobs.session_summary(spark, sf001).select(*got.columns)
         assert got.count() == want.count()
         assert got.exceptAll(want).count() == 0
 
         counts = streams.stream_daily_event_counts(spark, staged, os.path.join(work, "c_sink"),
-                                                   os.path.join(work, "c_ckpt"))
+                                                   os.path.join(work, "c_ckpt"), max_files=1)
         clean = jobs.clean(spark, sf001).groupBy(F.to_date("created_at").alias("day"), "event_type").agg(
             F.count(F.lit(1)).alias("events"))
         assert counts.exceptAll(clean).count() == 0 and clean.exceptAll(counts).count() == 0
@@ -129,7 +129,7 @@ def test_stream_event_tables_ids_unique_and_rows_match(spark, sf001):
         v = jobs.visitor_rows(spark, sf001)
         names = jobs._names(spark, sf001)
         got = streams.stream_event_tables(spark, split, v, names, os.path.join(work, "sink"),
-                                          os.path.join(work, "ckpt"))
+                                          os.path.join(work, "ckpt"), max_files=1)
         want = jobs.events_table(spark, sf001)
         assert got.count() == want.count()
         assert got.select("id").distinct().count() == got.count()
@@ -185,10 +185,10 @@ def test_stream_event_tables_resume_keeps_ids(spark, sf001):
         files = sorted(os.listdir(split))
         for f in files[:2]:
             shutil.copy(os.path.join(split, f), staged)
-        first = streams.stream_event_tables(spark, staged, v, names, *args).select("event_id", "id").collect()
+        first = streams.stream_event_tables(spark, staged, v, names, *args, max_files=1).select("event_id", "id").collect()
         for f in files[2:]:
             shutil.copy(os.path.join(split, f), staged)
-        got = streams.stream_event_tables(spark, staged, v, names, *args)
+        got = streams.stream_event_tables(spark, staged, v, names, *args, max_files=1)
         # Ids written before the stop are kept; new ids never reuse them.
         kept = {r["event_id"]: r["id"] for r in got.select("event_id", "id").collect()}
         assert all(kept[r["event_id"]] == r["id"] for r in first)
