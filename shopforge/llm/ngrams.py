@@ -214,7 +214,7 @@ def score(docs: DataFrame, train: str) -> DataFrame:
 
     # Rows that repeat id and text were added up together; each has one begin.
     def each(column: str) -> Column:
-        return F.col(column) / F.col("copies")
+        return F.try_divide(F.col(column), F.col("copies"))
 
     return rows.select("doc_id", "train", "key").join(sums, "key").select(
         "doc_id", "train", each("n_tokens").cast("long").alias("n_tokens"), each("n_known").cast("long").alias("n_known"),
