@@ -59,8 +59,11 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     aligned = hits.join(F.broadcast(item_words) if small else item_words, "item_id")
     same = F.expr("transform(sequence(greatest(0, -doc_start), least(size(item), size(words) - doc_start) - 1), "
                   "i -> words[doc_start + i] = item[i])")
-    compared = (docs.join(aligned, "doc_id").withColumn("words", _words())
-                .where("doc_start < size(words)").select("doc_id", "item_id", "doc_start", F.size("item").alias("size"), same.alias("same"))
+    # Exploding an array of one value computes it once; a plain column would be put into the lambdas below.
+    compared = (docs.join(aligned, "doc_id")
+                .select("doc_id", "item_id", "doc_start", "item", F.explode(F.array(_words())).alias("words"))
+                .where("doc_start < size(words)")
+                .select("doc_id", "item_id", "doc_start", F.size("item").alias("size"), F.explode(F.array(same)).alias("same"))
                 .withColumn("window", F.least(F.lit(OVERLAP_WORDS), "size"))
                 .where(f"size(same) >= window and exists(sequence(1, size(same) - window + 1), i -> "
                        f"size(filter(slice(same, i, window), x -> not x)) <= {MAX_CHANGED})"))
