@@ -21,6 +21,8 @@ from shopforge.session import materialize
 
 #: Text bytes whose tokens one task holds at once.
 BUCKET_BYTES = 16 << 20
+#: Text bytes packed together on the way there; the more, the fewer times a frequent word's hash travels.
+PACK_BYTES = 4 << 20
 #: What absolute discounting takes off the count of every pair of words.
 DISCOUNT = 0.75
 #: Stand for the begin and the end of a text among word hashes.
@@ -161,7 +163,7 @@ def _tokens(docs: DataFrame, buckets: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch):
+            for piece in pieces(batch, size=PACK_BYTES):
                 yield pack(piece)
 
     return docs.mapInArrow(run, "bucket int, words binary, n binary, before binary, after binary, text binary, "
