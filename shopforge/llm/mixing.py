@@ -17,7 +17,7 @@ DIMENSIONS = ("source", "lang", "topic")
 TOPICS = {
     "legal": r"(?i)\b(?:licen[sc]ed?|copyright|warranty)\b",
     "tables": r" \| ",
-    "contacts": r"[A-Za-z0-9._-]+@[A-Za-z0-9-]+\.[A-Za-z]|\+?\d[\d ()-]{8,}\d",
+    "contacts": r"[A-Za-z0-9._-]@[A-Za-z0-9-]+\.[A-Za-z]|\d[\d ()-]{8,}\d",
 }
 #: Most cells (under 100 bytes each) that are sent to every executor; more are joined by a shuffle.
 MAX_BROADCAST_CELLS = 100_000
