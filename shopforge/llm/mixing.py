@@ -7,8 +7,11 @@ that their cell's weight gives.
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from shopforge.session import materialize
 
@@ -21,26 +24,35 @@ TOPICS = {
 }
 #: Most cells (under 100 bytes each) that are sent to every executor; more are joined by a shuffle.
 MAX_BROADCAST_CELLS = 100_000
+#: Cells that one task fits; so few need no shuffle between the steps.
+CELLS_PER_TASK = 1_000_000
+#: Rounds of fitting between two looks at how far it has come.
+ROUNDS_PER_JOB = 4
 
 
-def topic(text: str = "text") -> Column:
-    found = F.lit("prose")
-    for name, pattern in reversed(TOPICS.items()):
-        found = F.when(F.col(text).rlike(pattern), name).otherwise(found)
-    return found
+@F.arrow_udf(StringType())
+def topic(text: pa.Array) -> pa.Array:
+    """The topic of each text; a null text is prose."""
+    has = [pc.fill_null(pc.match_substring_regex(text, pattern), False) for pattern in TOPICS.values()]
+    return pc.case_when(pa.StructArray.from_arrays(has, list(TOPICS)), *TOPICS, "prose")
 
 
-def _labelled(docs: DataFrame) -> DataFrame:
-    """A struct ``cell`` beside all columns: source and language ('' for null) and topic."""
+@F.arrow_udf(LongType())
+def tokens(text: pa.Array) -> pa.Array:
+    """Words of each text, separated by white space; a null text has none."""
+    return pc.fill_null(pc.count_substring_regex(text, r"[^\x20\x09-\x0D]+"), 0).cast(pa.int64())
+
+
+def _cell() -> Column:
+    """A document's source and language ('' for null) and topic."""
     def label(column: str) -> Column:
         return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
-    return docs.select(F.struct(label("source"), label("lang"), topic().alias("topic")).alias("cell"), *docs.columns)
+    return F.struct(label("source"), label("lang"), topic("text").alias("topic")).alias("cell")
 
 
-def _tokens() -> Column:
-    """Words of ``text``, separated by white space."""
-    plain = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s+", " "))
-    return F.when(plain == "", 0).otherwise(F.length(plain) - F.length(F.replace(plain, F.lit(" "))) + 1).cast("long")
+def _draw() -> Column:
+    """A number from 0 to 1 that depends on the id and text only, so repeated rows share it."""
+    return (F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)).alias("draw")
 
 
 def rake(cells: DataFrame, flatten: float = 0.7, tolerance: float = 1e-3) -> DataFrame:
@@ -48,25 +60,36 @@ def rake(cells: DataFrame, flatten: float = 0.7, tolerance: float = 1e-3) -> Dat
 
     A value's target is its share of all tokens to the power ``flatten``, scaled to sum to one: 1 keeps the
     corpus as it is, 0 makes all values equal. Fitting ends when no share is off by more than ``tolerance``
-    of itself. Cells without tokens get weight 0.
+    of itself. Targets can contradict each other, as when a source is the only one in its language; fitting
+    then ends when a round over all dimensions moves under a tenth of ``tolerance`` of all tokens. Cells
+    without tokens get weight 0.
     """
+    count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
     cells = cells.withColumn("weight", F.col("tokens").cast("double"))
-    total = cells.agg(F.sum("weight")).first()[0]
     if not total:
         return cells
-    for name in DIMENSIONS:
-        values = materialize(cells.groupBy(name).agg(F.pow(F.sum("weight") / total, F.lit(flatten)).alias(f"to_{name}")), "targets")
-        whole = values.agg(F.sum(f"to_{name}")).first()[0]
-        cells = cells.join(values.withColumn(f"to_{name}", F.col(f"to_{name}") / whole * total), name)
+    parts = 1 + count // CELLS_PER_TASK
+
+    def held(name: str) -> Column:
+        return F.nullif(F.sum("weight").over(Window.partitionBy(name)), F.lit(0.0))
+
+    cells = materialize(cells.coalesce(parts).withColumns({f"held_{d}": held(d) for d in DIMENSIONS}), "shares")
+    goals = {d: F.pow(F.col(f"held_{d}") / total, F.lit(flatten)) for d in DIMENSIONS}
+    # A value's cells hold all of its weight, so each value counts once here.
+    whole = cells.agg(*(F.sum(goals[d] * F.col("weight") / F.col(f"held_{d}")) for d in DIMENSIONS)).first()
+    cells = cells.select(*DIMENSIONS, "tokens", "weight",
+                         *((goals[d] / w * total).alias(f"to_{d}") for d, w in zip(DIMENSIONS, whole)))
     while True:
-        off = F.lit(0.0)
-        for name in DIMENSIONS:
-            share = F.col(f"to_{name}") / F.nullif(F.sum("weight").over(Window.partitionBy(name)), F.lit(0.0))
-            cells = cells.withColumn("scale", F.coalesce(share, F.lit(0.0))).withColumns(
-                {"weight": F.col("weight") * F.col("scale"), f"off_{name}": F.abs(F.col("scale") - 1)})
-            off = F.greatest(off, F.when(F.col("weight") > 0, F.col(f"off_{name}")).otherwise(0.0))
-        cells = materialize(cells.withColumn("off", off).drop("scale", *(f"off_{d}" for d in DIMENSIONS)), "raked")
-        if cells.agg(F.max("off")).first()[0] <= tolerance:
+        cells = cells.coalesce(parts)
+        for _ in range(ROUNDS_PER_JOB):
+            cells = cells.withColumns({"before": F.col("weight"), "off": F.lit(0.0)})
+            for name in DIMENSIONS:
+                cells = cells.withColumn("scale", F.coalesce(F.col(f"to_{name}") / held(name), F.lit(0.0))).withColumns({
+                    "weight": F.col("weight") * F.col("scale"),
+                    "off": F.greatest("off", F.when(F.col("weight") > 0, F.abs(F.col("scale") - 1)))})
+        cells = materialize(cells.drop("scale"), "raked")
+        off, moved = cells.agg(F.max("off"), F.sum(F.abs(F.col("weight") - F.col("before")))).first()
+        if off <= tolerance or moved <= tolerance / 10 * total:
             return cells.select(*DIMENSIONS, "tokens", "weight")
 
 
@@ -82,25 +105,27 @@ def probabilities(cells: DataFrame, keep: float) -> DataFrame:
     return cells.select(*DIMENSIONS, F.least(F.lit(1.0), ratio * high).alias("probability"))
 
 
+def _chances(rows: DataFrame, keep: float, flatten: float) -> DataFrame:
+    """(cell, probability) for the cells of ``rows`` (cell, tokens), marked for broadcast if they are few."""
+    cells = materialize(rows.groupBy("cell").agg(F.sum("tokens").alias("tokens")).select("cell.*", "tokens"), "cells")
+    found = materialize(probabilities(rake(cells, flatten), keep), "chances").select(
+        F.struct(*DIMENSIONS).alias("cell"), "probability")
+    return F.broadcast(found) if found.count() <= MAX_BROADCAST_CELLS else found
+
+
 def mix(docs: DataFrame, keep: float = 0.5, flatten: float = 0.7) -> DataFrame:
-    """All rows and columns of ``docs`` after a struct ``mix`` (source, lang, topic, probability, sampled).
+    """(doc_id, source, lang, topic, tokens, probability, sampled) for every row of ``docs``.
 
-    Null sources and languages count as a value of their own; documents without words are in no share and are
-    never sampled unless their cell is. The draw depends on the id and text only, so repeated rows share it.
+    Null sources and languages count as a value of their own, named ''; documents without words are in no share
+    and are never sampled unless their cell is. Repeated rows are drawn together. Texts are read once.
     """
-    labelled = _labelled(docs)
-    cells = materialize(labelled.groupBy("cell").agg(F.sum(_tokens()).alias("tokens")).select("cell.*", "tokens"), "cells")
-    chances = materialize(probabilities(rake(cells, flatten), keep), "chances").select(
-        F.struct(*DIMENSIONS).alias("cell"), "probability")
-    small = chances.count() <= MAX_BROADCAST_CELLS
-    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
-    rated = labelled.select("cell", F.struct(*docs.columns).alias("row"), draw.alias("draw")).join(
-        F.broadcast(chances) if small else chances, "cell")
-    return rated.select(F.struct("cell.*", "probability", (F.col("draw") < F.col("probability")).alias("sampled")).alias("mix"),
-                        "row.*")
+    rows = materialize(docs.select("doc_id", _cell(), tokens("text").alias("tokens"), _draw()), "mix-rows")
+    return rows.join(_chances(rows, keep, flatten), "cell").select(
+        "doc_id", "cell.*", "tokens", "probability", (F.col("draw") < F.col("probability")).alias("sampled"))
 
 
 def sample(docs: DataFrame, keep: float = 0.5, flatten: float = 0.7) -> DataFrame:
-    """The sampled rows of ``docs`` with their columns."""
-    mixed = mix(docs, keep, flatten)
-    return mixed.where(mixed[mixed.columns[0]]["sampled"]).select(*docs.columns)
+    """The rows of ``docs``, with their columns, that ``mix`` samples."""
+    chances = _chances(docs.select(_cell(), tokens("text").alias("tokens")), keep, flatten)
+    rated = docs.select(_cell(), _draw(), F.struct(*docs.columns).alias("row")).join(chances, "cell")
+    return rated.where("draw < probability").select("row.*")

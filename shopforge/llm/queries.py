@@ -72,8 +72,7 @@ def even_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance to be drawn for a corpus of half the tokens with flatter shares, and the draw."""
-    mixed = mixing.mix(_table(spark, folder, "documents").select("doc_id", "text", "source", "lang"), keep=0.5, flatten=0.7)
-    return mixed.select("doc_id", "mix.*")
+    return mixing.mix(_table(spark, folder, "documents"), keep=0.5, flatten=0.7)
 
 
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
