@@ -20,15 +20,16 @@ def learn(docs: DataFrame, docs_per_language: int = 256, piece_chars: int = 1000
     """(language, sample text) for each non-null ``lang``, most frequent language first.
 
     The sample is bounded: one piece of up to ``piece_chars`` characters from each of up to
-    ``docs_per_language`` documents, both chosen by hashes of the text. Null and empty texts are left out.
+    ``docs_per_language`` different texts, both chosen by hashes of the text, so copies count once. Null and
+    empty texts are left out.
     """
     room = F.greatest(F.length("text") - piece_chars, F.lit(0)) + 1
-    labelled = docs.where("lang is not null and text <> ''").select(
-        "lang", F.xxhash64("text").alias("h"),
-        F.col("text").substr((F.pmod(F.xxhash64("text"), room) + 1).cast("int"), F.lit(piece_chars)).alias("piece"))
-    ranked = labelled.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h", "piece")))
-    sample = ranked.where(F.col("n") <= docs_per_language).groupBy("lang").agg(
-        F.sort_array(F.collect_list(F.struct("h", "piece"))).alias("pieces"))
+    labelled = docs.where("lang is not null and text <> ''").select("lang", F.xxhash64("text").alias("h"), "text")
+    ranked = labelled.groupBy("lang", "h").count().withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h")))
+    chosen = F.broadcast(ranked.where(F.col("n") <= docs_per_language).select("lang", "h"))
+    pieces = labelled.join(chosen, ["lang", "h"]).groupBy("lang", "h").agg(
+        F.min(F.col("text").substr((F.pmod("h", room) + 1).cast("int"), F.lit(piece_chars))).alias("piece"))
+    sample = pieces.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("h", "piece"))).alias("pieces"))
     found = sample.join(labelled.groupBy("lang").count(), "lang").orderBy(F.desc("count"), "lang").collect()
     return [(r["lang"], "\n".join(_plain(p["piece"]) for p in r["pieces"]).encode()) for r in found]
 
