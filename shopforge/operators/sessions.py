@@ -107,3 +107,11 @@ def next_visits(outcomes: DataFrame, as_of: str, seed: int = 11) -> DataFrame:
     out = out.withColumn("next_date", F.date_add("_end", F.col("gap_days")))
     return (out.filter(F.col("next_date") <= F.lit(as_of).cast("date"))
             .select("session_id", "visitor_id", "outcome", "gap_days", "next_date", "next_kind", "logged_out"))
+
+
+def next_visit_sources(visits: DataFrame, history: DataFrame, seed: int = 11) -> DataFrame:
+    """Traffic source per scheduled visit: drawn for cancel visits, else that of the visitor's first session."""
+    drawn = draws.pick(draws.uniform(seed, "cancel_source", "session_id"), rules.CANCEL_VISIT_SOURCES)
+    source = F.when(F.col("next_kind") == "Cancel", drawn).otherwise(F.col("first_traffic_source"))
+    return visits.join(history.select("session_id", "first_traffic_source"), "session_id").select(
+        "session_id", "visitor_id", "next_kind", source.alias("traffic_source"))

@@ -329,6 +329,12 @@ def next_visits(spark, root, as_of: str = AS_OF, seed: int = 11):
     return sessions.next_visits(outcomes(spark, root), as_of, seed)
 
 
+def next_visit_sources(spark, root, as_of: str = AS_OF, seed: int = 11):
+    s = summary(spark, root)
+    history = sessions.visitor_history(s)
+    return sessions.next_visit_sources(sessions.next_visits(sessions.session_outcomes(s, history), as_of, seed), history, seed)
+
+
 def visit_chains(spark, root, as_of: str = AS_OF, seed: int = 61, max_steps: int = 64):
     v = visitor_rows(spark, root).filter(F.to_date("first_seen") <= F.lit(as_of).cast("date"))
     chains = lifecycle.visit_chains(spark, lifecycle.first_visits(v), as_of, seed, max_steps)

@@ -187,6 +187,8 @@ GAP_LAWS = {
 LOGOUT_SHARE = {"cancelled_in_session": 0.6, "cancels_later": 0.3, "returns_items": 0.8, "kept_order": 0.2,
                 "no_order": 0.6}
 NEXT_KIND = {"cancels_later": "Cancel", "returns_items": "Return"}
+# Traffic sources of cancel visits, which mostly follow a link in an order's email.
+CANCEL_VISIT_SOURCES = [("Organic", 10), ("Email", 60), ("Search", 30)]
 CHURN_CANCELLED = 0.4
 CHURN_KEPT_ORGANIC = 0.35
 CHURN_KEPT_OTHER = 0.25

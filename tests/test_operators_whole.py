@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from shopforge.functions.skew import heavy_keys, join_spread
-from shopforge.operators import catalog, events, paths, timeseries
+from shopforge.operators import catalog, events, paths, sessions, timeseries
 from shopforge.plans import jobs, reports
 from shopforge.sources import folders, tables, writers
 from shopforge.streaming import tables as streams
@@ -134,3 +134,19 @@ def test_gap_law_recovers_its_parameters_and_allows_equal_gaps(spark):
 def test_order_items_have_their_declared_columns(spark, sf001):
     from shopforge.sources.contracts import CONTRACTS
     assert jobs.publish_order_items(spark, sf001).columns == [c[0] for c in CONTRACTS["order_items"]]
+
+
+def test_sources_of_next_visits(spark, sf001):
+    """Cancel visits follow their own weights; all others keep the source of the visitor's first session."""
+    got = jobs.next_visit_sources(spark, sf001).cache()
+    visits = jobs.next_visits(spark, sf001).select("session_id", "visitor_id", "next_kind")
+    assert got.drop("traffic_source").exceptAll(visits).isEmpty() and got.count() == visits.count()
+    first = jobs.visitor_history(spark, sf001).select("session_id", F.col("first_traffic_source").alias("first"))
+    assert got.where("next_kind <> 'Cancel'").join(first, "session_id").where("not traffic_source <=> first").isEmpty()
+    made = spark.range(20_000).selectExpr("cast(id as string) as session_id", "id as visitor_id", "'Cancel' as next_kind",
+                                          "'Display' as first_traffic_source")
+    drawn = sessions.next_visit_sources(made.drop("first_traffic_source"), made, seed=3)
+    counts = {r["traffic_source"]: r["count"] for r in drawn.groupBy("traffic_source").count().collect()}
+    assert set(counts) == {"Organic", "Email", "Search"}
+    for source, share in (("Organic", 0.1), ("Email", 0.6), ("Search", 0.3)):
+        assert abs(counts[source] - 20_000 * share) < 4 * (20_000 * share * (1 - share)) ** 0.5
