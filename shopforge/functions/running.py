@@ -23,21 +23,24 @@ def running(df: DataFrame, by: list[str], order: list[str], chunk: Column, *,
             row_number: str | None = None,
             sums: dict[str, Column] | None = None,
             lasts: dict[str, Column] | None = None,
-            lags: dict[str, Column] | None = None) -> DataFrame:
+            lags: dict[str, Column] | None = None,
+            mins: dict[str, Column] | None = None) -> DataFrame:
     """Add running columns per group ``by`` in ascending ``order``.
 
     row_number: 1-based position in the group.
     sums:       inclusive running sum of each expression (nulls count as 0).
     lasts:      last non-null value of each expression up to and including the row.
     lags:       value of each expression on the previous row of the group (null on the first).
+    mins:       smallest non-null value of each expression up to and including the row.
     """
-    sums, lasts, lags = sums or {}, lasts or {}, lags or {}
+    sums, lasts, lags, mins = sums or {}, lasts or {}, lags or {}, mins or {}
     # The inputs are projected once; the rest is written as SQL text, so building the plan takes a few
     # calls into the JVM instead of one per expression node.
     inputs = ([chunk.alias("__r_ck")]
               + [F.coalesce(e, F.lit(0)).alias(f"__r_sv_{n}") for n, e in sums.items()]
               + [e.alias(f"__r_lv_{n}") for n, e in lasts.items()]
-              + [e.alias(f"__r_gv_{n}") for n, e in lags.items()])
+              + [e.alias(f"__r_gv_{n}") for n, e in lags.items()]
+              + [e.alias(f"__r_mv_{n}") for n, e in mins.items()])
     q = _quote
     # One struct key (group columns and chunk) drives the chunk window, the chunk summary and the join
     # back, so all three share one hash partitioning. Struct equality treats null fields as equal.
@@ -48,12 +51,14 @@ def running(df: DataFrame, by: list[str], order: list[str], chunk: Column, *,
         "*", f"row_number() OVER ({w}) AS __r_rn",
         *[f"sum(__r_sv_{n}) OVER ({upto}) AS __r_sl_{n}" for n in sums],
         *[f"last(__r_lv_{n}, true) OVER ({upto}) AS __r_ll_{n}" for n in lasts],
-        *[f"lag(__r_gv_{n}) OVER ({w}) AS __r_gl_{n}" for n in lags])
+        *[f"lag(__r_gv_{n}) OVER ({w}) AS __r_gl_{n}" for n in lags],
+        *[f"min(__r_mv_{n}) OVER ({upto}) AS __r_ml_{n}" for n in mins])
 
     key = "named_struct(" + ", ".join(f"'{c}', {q(c)}" for c in order) + ")"
     aggs = (["count(1) AS __r_c"] + [f"sum(__r_sv_{n}) AS __r_st_{n}" for n in sums]
             + [f"max_by(__r_lv_{n}, CASE WHEN __r_lv_{n} IS NOT NULL THEN {key} END) AS __r_lc_{n}" for n in lasts]
-            + [f"max_by(__r_gv_{n}, {key}) AS __r_gc_{n}" for n in lags])
+            + [f"max_by(__r_gv_{n}, {key}) AS __r_gc_{n}" for n in lags]
+            + [f"min(__r_mv_{n}) AS __r_mc_{n}" for n in mins])
     summary = local.groupBy("__r_gk").agg(*[F.expr(a) for a in aggs])
     part = f"PARTITION BY {', '.join(f'__r_gk.{q(c)}' for c in by)} " if by else ""
     wp = f"{part}ORDER BY __r_gk.__r_ck"
@@ -62,7 +67,8 @@ def running(df: DataFrame, by: list[str], order: list[str], chunk: Column, *,
         "__r_gk", f"sum(__r_c) OVER ({before}) AS __r_cb",
         *[f"sum(__r_st_{n}) OVER ({before}) AS __r_sb_{n}" for n in sums],
         *[f"last(__r_lc_{n}, true) OVER ({before}) AS __r_lb_{n}" for n in lasts],
-        *[f"lag(__r_gc_{n}) OVER ({wp}) AS __r_gb_{n}" for n in lags])
+        *[f"lag(__r_gc_{n}) OVER ({wp}) AS __r_gb_{n}" for n in lags],
+        *[f"min(__r_mc_{n}) OVER ({before}) AS __r_mb_{n}" for n in mins])
 
     out = local.join(summary, "__r_gk", "inner")
     new = []
@@ -71,7 +77,8 @@ def running(df: DataFrame, by: list[str], order: list[str], chunk: Column, *,
     new += [f"__r_sl_{n} + coalesce(__r_sb_{n}, 0) AS {q(n)}" for n in sums]
     new += [f"coalesce(__r_ll_{n}, __r_lb_{n}) AS {q(n)}" for n in lasts]
     new += [f"CASE WHEN __r_rn = 1 THEN __r_gb_{n} ELSE __r_gl_{n} END AS {q(n)}" for n in lags]
-    names = set(([row_number] if row_number else []) + list(sums) + list(lasts) + list(lags))
+    new += [f"least(__r_ml_{n}, __r_mb_{n}) AS {q(n)}" for n in mins]
+    names = {*([row_number] if row_number else []), *sums, *lasts, *lags, *mins}
     return out.selectExpr(*[q(c) for c in df.columns if c not in names], *new)
 
 

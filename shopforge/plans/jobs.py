@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopforge.functions import calendar, draws
 from shopforge.functions.skew import heavy_keys, join_spread
-from shopforge.operators import catalog, events, lifecycle, orders, paths, sessions, timeseries, visitors
+from shopforge.operators import catalog, events, lifecycle, orders, paths, sessions, stock, timeseries, visitors
 from shopforge.plans import reports
 from shopforge.session import output_dir
 from shopforge.sources import contracts, folders, tables, writers
@@ -373,6 +373,15 @@ def inventory_on_hand(spark, root, as_of: str = AS_OF):
                                     tables.read_table(spark, root, "order_lines"), products(spark, root), as_of)
 
 
+def match_sales_to_receipts(spark, root):
+    return stock.match_sales_to_receipts(lines(spark, root), tables.read_table(spark, root, "stock_receipts"), products(spark, root))
+
+
+def attribute_revenue(spark, root):
+    visits = clean(spark, root)
+    return reports.attribute_revenue(lines(spark, root), sessions.session_summary(visits), orders.buyers(visits))
+
+
 def key_integrity_report(spark, root):
     """Rows breaking the implicit key relations, counted once per distinct offending row.
 
