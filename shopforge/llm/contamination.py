@@ -1,8 +1,9 @@
 """Benchmark passages in training documents, found by spaced seeds so that a few changed words don't hide them.
 
-A mask picks some of the next words and ignores the others. Hashes of the picked words are joined between
-documents and benchmark items; each hit gives an alignment, which is then compared word by word. The two masks
-below find every alignment of 13 words of which up to two, anywhere, were replaced.
+A fixed mask picks some of the next words and ignores the others. Hashes of the picked words are joined between
+documents and benchmark items; each hit gives an alignment, which is then compared word by word. The mask below
+finds every alignment of 13 words of which up to two, anywhere, were replaced: no two places spoil all of its six
+placements there. It has the most words that a single mask with this property can have.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from shopforge.session import materialize
 
-#: Positions that a mask looks at, from a window's first word on.
-MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
+#: Positions that the mask looks at, from a window's first word on.
+MASK = (0, 1, 3, 6, 7)
 #: Words that are compared at once, and how many of them may differ.
 OVERLAP_WORDS, MAX_CHANGED = 13, 2
 #: Most benchmark seeds (about 50 bytes each) that are sent to every executor; more are joined by a shuffle.
@@ -26,18 +27,12 @@ def _words(text: str = "text") -> Column:
 
 
 def _seeds(rows: DataFrame, key: str, position: str) -> DataFrame:
-    """(key, position, seed) for every placement of every mask in ``text``."""
+    """(key, position, seed) for every placement of the mask in ``text``."""
     hashed = rows.select(key, F.transform(_words(), lambda w: F.xxhash64(w)).alias("h"))
-
-    def placed(number: int, mask: tuple[int, ...]) -> str:
-        picked = ", ".join(f"h[i + {p}]" for p in mask)
-        return (f"if(size(h) > {mask[-1]}, transform(sequence(0, size(h) - {mask[-1] + 1}), "
-                f"i -> xxhash64({number}, {picked})), cast(array() as array<bigint>))")
-
-    first = F.expr(f"greatest(size(h) - {MASKS[0][-1]}, 0)").alias("n")
-    seeds = F.expr("concat(" + ", ".join(placed(i, m) for i, m in enumerate(MASKS)) + ")")
-    return hashed.select(key, first, F.posexplode(seeds).alias("at", "seed")).select(
-        key, "seed", F.expr("if(at < n, at, at - n)").alias(position))
+    picked = ", ".join(f"h[i + {p}]" for p in MASK)
+    seeds = F.expr(f"if(size(h) > {MASK[-1]}, transform(sequence(0, size(h) - {MASK[-1] + 1}), i -> xxhash64({picked})), "
+                   "cast(array() as array<bigint>))")
+    return hashed.select(key, F.posexplode(seeds).alias(position, "seed"))
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -45,7 +40,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``doc_start`` is the place, counted in words, where the item would start in the document (negative if its
     first words are missing there); of ``n_words`` aligned words, ``n_changed`` differ. A pair is reported if
-    13 aligned words in a row, or a shorter item as a whole, have at most two changes. Items under nine words
+    13 aligned words in a row, or a shorter item as a whole, have at most two changes. Items under eight words
     and rows without an id or text have no overlap. Copies of a document each report theirs.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
