@@ -4,15 +4,20 @@ Every token travels once, with its neighbours, to the task that holds its word's
 probability is a product of P(word | word before) = (count of the pair - D) / count of the word before if
 training has the pair, else D * distinct followers / count of the word before * P(word). In logarithms each
 factor belongs to one of the two words alone, so each task adds up its own and no task needs the whole model.
+
+A frequent word would overfill its task. Such words are counted first, and every task knows their totals: their
+tokens are spread by the neighbouring word, and pairs that are frequent themselves are scored where they are read.
 """
 
 from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +28,8 @@ from shopforge.session import materialize
 BUCKET_BYTES = 16 << 20
 #: Text bytes packed together on the way there; the more, the fewer times a frequent word's hash travels.
 PACK_BYTES = 4 << 20
+#: Tokens that one word, or one pair of words, may bring to a task; with more it counts as frequent.
+FREQUENT_TOKENS = 1 << 20
 #: What absolute discounting takes off the count of every pair of words.
 DISCOUNT = 0.75
 #: Stand for the begin and the end of a text among word hashes.
@@ -85,19 +92,50 @@ def _low_bits(n: int, bits: int) -> int:
     return max(1, bits - max(n, 1).bit_length())
 
 
+def _places(values: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Where the sorted ``values`` hold each number asked for, or -1."""
+    if not len(values):
+        return np.full(len(asked), -1)
+    at = np.minimum(np.searchsorted(values, asked), len(values) - 1)
+    return np.where(values[at] == asked, at, -1)
+
+
+@dataclass
+class Frequent:
+    """Frequent words with their counts and distinct followers in training, and frequent pairs with their counts.
+
+    A pair is the place of its first word in ``words``, followed by 32 bits of the second word's hash.
+    """
+
+    words: np.ndarray
+    count: np.ndarray
+    followers: np.ndarray
+    pairs: np.ndarray
+    pair_count: np.ndarray
+
+
 class Trie:
     """Words, and for each word its neighbours in training on one side with quantised logarithms of their counts."""
 
-    def __init__(self, word: np.ndarray, before: np.ndarray, after: np.ndarray):
-        """Of training tokens: the word's hash and 32 bits of the hashes of the words before and after it."""
-        found, rank, count = np.unique(word, return_inverse=True, return_counts=True)
+    def __init__(self, word: np.ndarray, before: np.ndarray, after: np.ndarray, frequent: Frequent):
+        """Of training tokens: the word's hash and 32 bits of the hashes of the words before and after it.
+
+        Frequent words have only some of their tokens here; their totals are taken from ``frequent``.
+        """
+        trained = frequent.count > 0
+        found = np.union1d(word, frequent.words[trained])
+        rank, known = np.searchsorted(found, word), np.searchsorted(found, frequent.words[trained])
+        count = np.bincount(rank, minlength=len(found))
+        count[known] = frequent.count[trained]
         self.words = EliasFano(found, _low_bits(len(found), 64))
         self.count = _mapped(count)
         # Neighbours are numbered from their word's place on, so that they rise over the whole level.
         base = rank.astype(np.uint64) << np.uint64(32)
         followers = np.unique(base[after != NOTHING] | after[after != NOTHING])
         self.followers = EliasFano(followers, 32)
-        self.n_followers = _mapped(np.bincount((followers >> np.uint64(32)).astype(np.int64), minlength=len(found)))
+        n_followers = np.bincount((followers >> np.uint64(32)).astype(np.int64), minlength=len(found))
+        n_followers[known] = frequent.followers[trained]
+        self.n_followers = _mapped(n_followers)
         pairs, n = np.unique(base[before != NOTHING] | before[before != NOTHING], return_counts=True)
         self.leaders = EliasFano(pairs, 32)
         logs = np.log10(n - DISCOUNT)
@@ -130,16 +168,21 @@ def _short(hashes: np.ndarray) -> np.ndarray:
     return np.maximum((hashes >> np.uint64(32)).astype(np.uint32), 1)
 
 
-def _tokens(docs: DataFrame, buckets: int) -> DataFrame:
-    """(bucket, words, n, before, after, text, keys, train): tokens by word, packed; ``text`` is a place in ``keys``."""
-    names = ["bucket", "words", "n", "before", "after", "text", "keys", "train"]
+@dataclass
+class Sequence:
+    """The tokens of some texts in order, each text between a begin and an end, with 32 bits of their neighbours' hashes."""
 
-    def pack(piece: pa.RecordBatch) -> pa.RecordBatch:
-        found = words(piece.column("text"), lower=True)
+    token: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+    text: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Sequence:
+        found = words(texts, lower=True)
         n = found.counts() + 2
         first = np.cumsum(n) - n
         token = np.empty(n.sum(), dtype=np.uint64)
-        text = np.repeat(np.arange(len(n), dtype=np.uint32), n)
         token[first], token[first + n - 1] = BEGIN, END
         inner = np.ones(len(token), dtype=bool)
         inner[first] = inner[first + n - 1] = False
@@ -147,17 +190,110 @@ def _tokens(docs: DataFrame, buckets: int) -> DataFrame:
         short = _short(mix(token))
         before, after = np.roll(short, 1), np.roll(short, -1)
         before[first], after[first + n - 1] = NOTHING, NOTHING
+        return cls(token, before, after, np.repeat(np.arange(len(n), dtype=np.uint32), n))
+
+
+def _count_frequent(docs: DataFrame, size: int, limit: int) -> Frequent:
+    """All words and pairs with ``limit`` or more tokens in ``docs``, whose texts have ``size`` bytes.
+
+    Words with half as many may be among them: a piece of the texts reports a word only if it has its share of
+    half the limit there, so that a word of the limit lacks less than half of its tokens.
+    """
+    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, size=PACK_BYTES):
+                share = (pc.sum(pc.binary_length(piece.column("text"))).as_py() or 0) / max(size, 1)
+                token = np.concatenate((words(piece.column("text"), lower=True).hashes(), np.repeat([BEGIN, END], piece.num_rows)))
+                slot = (token >> np.uint64(46)).astype(np.int64)
+                # Words that share a slot are told apart only if together they are many.
+                many = np.bincount(slot, minlength=1 << 18) >= share * limit / 2
+                word, n = np.unique(token[many[slot]], return_counts=True)
+                keep = n >= share * limit / 2
+                yield pa.RecordBatch.from_arrays([pa.array(word[keep].view(np.int64)), pa.array(n[keep])], ["word", "n"])
+
+    found = docs.select("text").mapInArrow(often, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    listed = np.sort(np.array([r["word"] for r in found.where(F.col("n") >= limit / 2).collect()], dtype=np.int64).view(np.uint64))
+    count, followers = np.zeros(len(listed), np.int64), np.zeros(len(listed), np.int64)
+    if not len(listed):
+        return Frequent(listed, count, followers, np.zeros(0, np.uint64), count)
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, size=PACK_BYTES):
+                read = Sequence.of(piece.column("text"))
+                at = _places(listed, read.token)
+                here = at >= 0
+                pair, place, n = np.unique(at[here] << 32 | read.after[here], return_inverse=True, return_counts=True)
+                train = piece.column("train").to_numpy(zero_copy_only=False)[read.text[here]]
+                trained = np.bincount(place, weights=train, minlength=len(pair)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n), pa.array(trained)], ["pair", "n", "trained"])
+
+    pairs = (docs.select("text", "train").mapInArrow(follow, "pair long, n long, trained long")
+             .groupBy("pair").agg(F.sum("n").alias("n"), F.sum("trained").alias("trained")))
+    follows = "(pair & 4294967295) <> 0"
+    rows = pairs.groupBy(F.shiftright("pair", 32).alias("place")).agg(
+        F.sum("trained").alias("count"), F.expr(f"count_if(trained > 0 and {follows})").alias("followers"),
+        F.expr(f"collect_list(if(n >= {limit} and {follows}, struct(pair, trained), null))").alias("pairs")).collect()
+    for r in rows:
+        count[r["place"]], followers[r["place"]] = r["count"], r["followers"]
+    often_paired = np.array(sorted(tuple(p) for r in rows for p in r["pairs"]), dtype=np.int64).reshape(-1, 2)
+    return Frequent(listed, count, followers, often_paired[:, 0].astype(np.uint64), often_paired[:, 1])
+
+
+def _tokens(docs: DataFrame, buckets: int, frequent: Frequent) -> DataFrame:
+    """(bucket, words, n, before, after, text, keys, train, sums): tokens by word, packed; ``text`` is a place in ``keys``.
+
+    A frequent word's token is sent once for each neighbour, to a bucket chosen by both, unless their pair is
+    frequent too. What needs no bucket is added up in ``sums``, in rows without tokens.
+    """
+    names = ["bucket", "words", "n", "before", "after", "text", "keys", "train", "sums"]
+
+    def add_up(read: Sequence, at: np.ndarray, pair: np.ndarray, texts: int) -> np.ndarray:
+        """The sums of ``_score_bucket`` for frequent words and for frequent pairs, which start at ``pair`` >= 0."""
+        often, first = np.flatnonzero(at >= 0), np.flatnonzero(pair >= 0)
+        count, token = frequent.count[at[often]], read.token[often] != BEGIN
+        sums = np.zeros((6, texts))
+        for i, value in ((0, token * np.log10(count + 0.5)), (2, token), (3, token & (count > 0)), (5, ~token)):
+            sums[i] = np.bincount(read.text[often], weights=value, minlength=texts)
+        n, a, b = frequent.pair_count[pair[first]], at[first], at[first + 1]
+        leads = np.where(n > 0, 1.0, DISCOUNT * frequent.followers[a]) / np.maximum(frequent.count[a], 1)
+        value = np.where(n > 0, np.log10(np.maximum(n, 1) - DISCOUNT), np.log10(frequent.count[b] + 0.5))
+        value += np.log10(np.where(frequent.count[a] > 0, leads, 1.0))
+        sums[1] = np.bincount(read.text[first], weights=value, minlength=texts)
+        sums[4] = np.bincount(read.text[first], weights=n == 0, minlength=texts)
+        return sums
+
+    def pack(piece: pa.RecordBatch) -> pa.RecordBatch:
+        read = Sequence.of(piece.column("text"))
+        token, before, after, text = read.token, read.before, read.after, read.text
+        keys, train = piece.column("key").to_numpy(), piece.column("train").to_numpy(zero_copy_only=False)
         bucket = (mix(token) % np.uint64(buckets)).astype(np.int32)
+        rows = []
+        if len(frequent.words):
+            at = _places(frequent.words, token)
+            often = at >= 0
+            pair = np.where(often & np.roll(often, -1) & (after != NOTHING),
+                            _places(frequent.pairs, np.maximum(at, 0).astype(np.uint64) << np.uint64(32) | after), -1)
+            sums = add_up(read, at, pair, len(keys))
+            rows.append((int(mix(keys[:1].view(np.uint64))[0] % np.uint64(buckets)), *[b""] * 5, keys.tobytes(), train.tobytes(), sums.tobytes()))
+            left = np.flatnonzero(often & (before != NOTHING) & (np.roll(pair, 1) < 0))
+            right = np.flatnonzero(often & (after != NOTHING) & (pair < 0))
+            whole, none = np.flatnonzero(~often), np.zeros(len(token), dtype=np.uint32)
+            beside = [(mix(token[i] ^ mix(near[i].astype(np.uint64))) % np.uint64(buckets)).astype(np.int32)
+                      for i, near in ((left, before), (right, after))]
+            bucket = np.concatenate((bucket[whole], *beside))
+            before = np.concatenate((before[whole], before[left], none[right]))
+            after = np.concatenate((after[whole], none[left], after[right]))
+            sent = np.concatenate((whole, left, right))
+            token, text = token[sent], text[sent]
         order = np.lexsort((token, bucket))
         token, bucket = token[order], bucket[order]
         cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
-        keys, train = piece.column("key").to_numpy(), piece.column("train").to_numpy(zero_copy_only=False)
-        rows = []
         for a, b in zip(cuts, cuts[1:]):
             distinct, count = np.unique(token[a:b], return_counts=True)
             used, place = np.unique(text[order[a:b]], return_inverse=True)
             rows.append((int(bucket[a]), distinct.tobytes(), count.astype(np.uint32).tobytes(), before[order[a:b]].tobytes(),
-                         after[order[a:b]].tobytes(), place.astype(np.uint32).tobytes(), keys[used].tobytes(), train[used].tobytes()))
+                         after[order[a:b]].tobytes(), place.astype(np.uint32).tobytes(), keys[used].tobytes(), train[used].tobytes(), b""))
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if i == 0 else pa.binary())
                                            for i, c in enumerate(zip(*rows))], names)
 
@@ -167,10 +303,10 @@ def _tokens(docs: DataFrame, buckets: int) -> DataFrame:
                 yield pack(piece)
 
     return docs.mapInArrow(run, "bucket int, words binary, n binary, before binary, after binary, text binary, "
-                                "keys binary, train binary")
+                                "keys binary, train binary, sums binary")
 
 
-def _score_bucket(table: pa.Table) -> pa.Table:
+def _score_bucket(table: pa.Table, frequent: Frequent) -> pa.Table:
     """Builds a bucket's trie from its training tokens and adds up the parts of all its tokens by text."""
     def column(name: str, kind: type) -> list[np.ndarray]:
         return [np.frombuffer(b.as_buffer(), dtype=kind) for b in table[name]]
@@ -181,16 +317,19 @@ def _score_bucket(table: pa.Table) -> pa.Table:
     shift = np.cumsum([0, *map(len, keys)])
     text = np.concatenate([t + np.int64(s) for t, s in zip(column("text", np.uint32), shift)])
     train = np.concatenate(column("train", bool))[text]
-    trie = Trie(word[train], before[train], after[train])
-    sums = np.zeros((6, int(shift[-1])))
+    trie = Trie(word[train], before[train], after[train], frequent)
+    sums = np.concatenate([s.reshape(6, -1) if len(s) else np.zeros((6, len(k)))
+                           for s, k in zip(column("sums", np.float64), keys)], axis=1)
     for a in range(0, len(word), 1 << 18):
         part = slice(a, a + (1 << 18))
         count, score, single = trie.parts(word[part], before[part], after[part])
-        token = word[part] != BEGIN
-        for i, value in enumerate((token * np.log10(count + 0.5), score, token, token & (count > 0), single, ~token)):
+        whole = _places(frequent.words, word[part]) < 0  # the others are counted where they are read
+        token = whole & (word[part] != BEGIN)
+        for i, value in enumerate((token * np.log10(count + 0.5), score, token, token & (count > 0), single, whole & ~token)):
             sums[i] += np.bincount(text[part], weights=value, minlength=sums.shape[1])
-    trained = trie.words.find(np.array([BEGIN]))[0] >= 0
-    totals = [int((train & (word != BEGIN)).sum()), trie.words.n - int(trained)]
+    own = ~np.isin([BEGIN], frequent.words)[0] and trie.words.find(np.array([BEGIN]))[0] >= 0
+    totals = [int((train & (word != BEGIN) & (_places(frequent.words, word) < 0)).sum()),
+              trie.words.n - int((frequent.count > 0).sum()) - int(own)]
     return pa.table({"key": pa.array([*np.concatenate(keys).tolist(), None], pa.int64()),
                      **{c: pa.array([*s.tolist(), float(t)]) for c, s, t in zip(("base", "score"), sums[:2], totals)},
                      **{c: pa.array([*s.astype(np.int64).tolist(), 0]) for c, s in zip(
@@ -207,11 +346,14 @@ def score(docs: DataFrame, train: str) -> DataFrame:
     """
     rows = docs.select("doc_id", "text", F.expr(f"coalesce({train}, false)").alias("train"), F.xxhash64("doc_id", "text").alias("key"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = _tokens(rows.select("text", "train", "key"), size // BUCKET_BYTES + 1).groupBy("bucket").applyInArrow(
-        _score_bucket, "key long, base double, score double, n_tokens long, n_known long, n_single long, copies long")
+    frequent = _count_frequent(rows, size, FREQUENT_TOKENS)
+    parts = _tokens(rows.select("text", "train", "key"), size // BUCKET_BYTES + 1, frequent).groupBy("bucket").applyInArrow(
+        lambda table: _score_bucket(table, frequent), "key long, base double, score double, n_tokens long, n_known long, n_single long, copies long")
     sums = materialize(parts.groupBy("key").agg(*(F.sum(c).alias(c) for c in parts.columns[1:])), "text-scores")
     totals = sums.where("key is null").first()
     n, distinct = (int(totals["base"]), int(totals["score"])) if totals else (0, 0)
+    often = frequent.count[(frequent.words != BEGIN) & (frequent.count > 0)]
+    n, distinct = n + int(often.sum()), distinct + len(often)
     divisor = F.lit(float(np.log10(n + 0.5 * (distinct + 1))))
 
     # Rows that repeat id and text were added up together; each has one begin.
