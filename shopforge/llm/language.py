@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 #: A smallest size that is less than this share below the second smallest is too close to call.
 MIN_MARGIN = 0.01
+#: Bytes compressed at once. In a longer run a text's own history replaces the sample, and the languages' sizes converge.
+PIECE_BYTES = 16 << 10
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -40,7 +42,7 @@ def _plain(text: str) -> str:
 
 
 class Judge:
-    """Compresses texts with each language's sample as a raw-content dictionary."""
+    """Compresses texts, piece by piece, with each language's sample as a raw-content dictionary."""
 
     def __init__(self, model: list[tuple[str, bytes]], level: int = 6):
         self.languages = []
@@ -60,7 +62,8 @@ class Judge:
         if not self.languages or not any(map(str.isalpha, plain)):
             return UNDETERMINED, 0.0, 0.0
         data = plain.encode()
-        sizes = [len(c.compress(data)) for _, c in self.languages]
+        parts = [data[a:a + PIECE_BYTES] for a in range(0, len(data), PIECE_BYTES)]
+        sizes = [sum(len(c.compress(p)) for p in parts) for _, c in self.languages]
         best, *others = sorted(sizes)
         score = 1 / sum(2.0 ** -min(8 * (s - best), 1000) for s in sizes)
         return self.languages[sizes.index(best)][0], score, 1 - best / others[0] if others else 1.0
