@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopforge.llm import contamination, language, mixing, neighbours, ngrams, secrets, sharding, simhash, substrings, urls
+from shopforge.llm import (contamination, language, mixing, neighbours, ngrams, quality, secrets, sharding, simhash,
+                           substrings, urls)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +86,9 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     found = ngrams.score(_table(spark, folder, "documents"), "crc32(cast(doc_id as string)) % 5 <> 1")
     return found.select("doc_id", F.coalesce(_fold(5) == 1, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
                         "train_tokens", "base_score", "score")
+
+
+def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of each document's words and lines, and whether it is kept once bad lines are removed."""
+    found = quality.clean(_table(spark, folder, "documents"))
+    return found.select("doc_id", *quality.MEASURES, "base_failed", "kept")
