@@ -25,9 +25,11 @@ from shopforge.llm.words import mix, pieces, words
 from shopforge.session import materialize
 
 #: Text bytes whose tokens one task holds at once.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 4 << 20
 #: Text bytes packed together on the way there; the more, the fewer times a frequent word's hash travels.
-PACK_BYTES = 4 << 20
+PACK_BYTES = 2 << 20
+#: Text bytes looked at together to find frequent words.
+COUNT_BYTES = 1 << 20
 #: Tokens that one word, or one pair of words, may bring to a task; with more it counts as frequent.
 FREQUENT_TOKENS = 1 << 20
 #: What absolute discounting takes off the count of every pair of words.
@@ -201,7 +203,7 @@ def _count_frequent(docs: DataFrame, size: int, limit: int) -> Frequent:
     """
     def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, size=PACK_BYTES):
+            for piece in pieces(batch, size=COUNT_BYTES):
                 share = (pc.sum(pc.binary_length(piece.column("text"))).as_py() or 0) / max(size, 1)
                 token = np.concatenate((words(piece.column("text"), lower=True).hashes(), np.repeat([BEGIN, END], piece.num_rows)))
                 slot = (token >> np.uint64(46)).astype(np.int64)
@@ -219,7 +221,7 @@ def _count_frequent(docs: DataFrame, size: int, limit: int) -> Frequent:
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, size=PACK_BYTES):
+            for piece in pieces(batch, size=COUNT_BYTES):
                 read = Sequence.of(piece.column("text"))
                 at = _places(listed, read.token)
                 here = at >= 0
