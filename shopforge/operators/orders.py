@@ -74,14 +74,18 @@ def shipping_distance(lines: DataFrame, products: DataFrame, centers: DataFrame,
 
 
 def fulfilment_dates(lines: DataFrame, distance: DataFrame, seed: int = 17) -> DataFrame:
-    """Processing and transit delays per line, and ship and delivery dates moved off weekends."""
+    """Processing and transit delays per line, and ship and delivery dates moved off weekends.
+
+    A line without a center has neither delays nor dates.
+    """
     d = lines.select("line_id", "created_at").join(distance.select("line_id", "center_id", "transit_days"), "line_id")
     quick = draws.bernoulli(rules.QUICK_SHARE, seed, "quick", "line_id")
     extra = draws.pick(draws.uniform(seed, "extra_processing", "line_id"), rules.EXTRA_PROCESSING)
     own = F.when(F.col("center_id") % 2 == 0, F.lit(2)).when(F.col("center_id").isNotNull(), F.lit(3))
-    processing = F.when(quick, F.lit(rules.QUICK_PROCESSING_DAYS)).otherwise(own + extra).cast("int")
+    sent = F.col("center_id").isNotNull()
+    processing = F.when(sent & quick, F.lit(rules.QUICK_PROCESSING_DAYS)).otherwise(own + extra).cast("int")
     delayed = draws.bernoulli(rules.QUICK_DELAY_SHARE, seed, "transit_delay", "line_id")
-    delay = F.when(quick & delayed, F.lit(rules.QUICK_DELAY_DAYS)).otherwise(F.lit(0)).cast("int")
+    delay = F.when(sent, F.when(quick & delayed, F.lit(rules.QUICK_DELAY_DAYS)).otherwise(F.lit(0))).cast("int")
     d = d.select("line_id", F.to_date("created_at").alias("order_date"), processing.alias("processing_days"),
                  delay.alias("delay_days"), "transit_days")
     ship = calendar.roll_to_weekday(F.date_add("order_date", F.col("processing_days")))

@@ -567,7 +567,17 @@ def stream_daily_event_counts(spark, root):
 
 def stream_session_summary(spark, root):
     sink, ckpt = _stream_dirs(spark, "session_summary_stream")
-    return streams.stream_session_summary(spark, tables.table_path(root, "web_events"), sink, ckpt)
+    found = streams.stream_session_summary(spark, tables.table_path(root, "web_events"), sink, ckpt)
+    return found.select("session_id", "visitor_id", "event_count", "started_at", "ended_at", "last_page", "has_purchase", "purchases")
+
+
+def stream_session_summary_replay(spark, root, parts: int = 4, failing: int = 1):
+    """Session summaries of a stream in which one batch fails halfway and is replayed."""
+    landed = output_dir(spark, "landed_events")
+    # Delivered events come in files by time of receipt, each a batch of its own.
+    raw_events(spark, root).repartitionByRange(parts, "received_at").write.parquet(landed)
+    sink, ckpt = _stream_dirs(spark, "session_summary_replay")
+    return streams.rehearse_recovery(spark, landed, sink, ckpt, failing)
 
 
 def stream_event_tables(spark, root, seed: int = 37):
@@ -576,6 +586,12 @@ def stream_event_tables(spark, root, seed: int = 37):
                                        _names(spark, root), sink, ckpt, seed)
 
 
+def stream_order_tables(spark, root, seed: int = 37):
+    sink, ckpt = _stream_dirs(spark, "order_tables_stream")
+    return streams.stream_order_tables(spark, tables.table_path(root, "web_events"), visitor_rows(spark, root),
+                                       _names(spark, root), products(spark, root), sink, ckpt, seed)
+
+
 def upsert_users_incremental(spark, root, seed: int = 37):
     sink, _ = _stream_dirs(spark, "users_incremental")
     raw = raw_events(spark, root, ["event_id", "visitor_id", "created_at", "received_at", "event_type", "user_id"])

@@ -11,6 +11,7 @@ from shopforge.functions.skew import heavy_keys, join_spread
 from shopforge.operators import catalog, events, paths, sessions, timeseries
 from shopforge.plans import jobs, reports
 from shopforge.sources import folders, tables, writers
+from shopforge.streaming import sinks
 from shopforge.streaming import tables as streams
 
 
@@ -55,9 +56,9 @@ def test_streams_keep_all_batches_behind_a_uri(spark, sf001):
     work = "file://" + tempfile.mkdtemp(prefix="uri-")
     raw.repartition(3).write.parquet(f"{work}/events")
     got = streams.stream_daily_event_counts(spark, f"{work}/events", f"{work}/sink", f"{work}/checkpoint", max_files=1)
-    assert len([n for n in folders.names_in(spark, f"{work}/sink") if n.startswith("batch=")]) >= 3
+    assert len(sinks.commits(spark, f"{work}/sink")) >= 3
     assert got.agg(F.sum("events")).first()[0] == jobs.clean(spark, sf001, ["event_id", "event_type"]).count()
-    assert streams.read_sink(spark, f"{work}/none") is None
+    assert streams.daily_event_counts_table(spark, f"{work}/none").isEmpty()
 
 
 def test_quarantine_keeps_repeated_and_keyless_rows(spark, sf001):
