@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopforge import rules
 from shopforge.functions.running import day_chunk, hour_chunk, running
 from shopforge.functions.uris import uri_parts
+from shopforge.session import materialize
 
 SESSION_ORDER = ["created_at", "event_id"]
 
@@ -214,12 +215,12 @@ def canonical_uris(clean: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------------------------------- carts
-def cart_contents(clean: DataFrame) -> DataFrame:
-    """One row per checkout with the products added since the session's previous checkout.
+def _cart_steps(clean: DataFrame) -> DataFrame:
+    """Events with ``_add`` (the product that a Cart event adds), ``_is_checkout`` and ``_segment``, which counts the
+    session's checkouts strictly before the row; a checkout closes its own segment.
 
     A Cart event directly after a Product event with a product id adds that product. A checkout is a
-    Purchase, or a Cancel directly after a Cart; it takes the cart and empties it. Carts left at the
-    end of a session are dropped.
+    Purchase, or a Cancel directly after a Cart; it takes the cart and empties it.
     """
     product_id = uri_parts("uri")["product_id"]
     ev = clean.select("event_id", "session_id", "created_at", "event_type", "user_id",
@@ -230,25 +231,66 @@ def cart_contents(clean: DataFrame) -> DataFrame:
         "*", "CASE WHEN event_type = 'Cart' AND _prev_type = 'Product' AND _prev_pid IS NOT NULL THEN _prev_pid END AS _add",
         "CAST(event_type = 'Purchase' OR (event_type = 'Cancel' AND coalesce(_prev_type, '') = 'Cart') AS INT) "
         "AS _is_checkout")
-    # Segment = number of checkouts strictly before the row; a checkout closes its own segment.
     ev = running(ev, ["session_id"], SESSION_ORDER, hour_chunk("created_at"),
                  sums={"_through": F.col("_is_checkout")})
-    ev = ev.selectExpr("*", "_through - _is_checkout AS _segment")
+    return ev.selectExpr("*", "_through - _is_checkout AS _segment")
+
+
+def _units(adds: DataFrame) -> DataFrame:
+    """The products added in each segment of a session, in order."""
+    return adds.groupBy("session_id", "_segment").agg(F.expr(
+        "transform(sort_array(collect_list(named_struct('created_at', created_at, 'event_id', event_id, 'pid', _add))), s -> s.pid)"
+    ).alias("_u"))
+
+
+def cart_contents(clean: DataFrame) -> DataFrame:
+    """One row per checkout with the products added since the session's previous checkout.
+
+    Carts left at the end of a session are dropped; see ``abandoned_carts``.
+    """
+    ev = _cart_steps(clean)
     checkouts = ev.where("_is_checkout = 1").selectExpr(
         "session_id", "_segment", "event_id", "event_type AS checkout_type", "created_at", "user_id")
     # Only segments that end in a checkout are collected, so a cart that is never checked out (say, a
     # crawler's) is dropped before grouping instead of being gathered into one task.
     adds = ev.where("_add IS NOT NULL").join(checkouts.select("session_id", "_segment"),
                                             ["session_id", "_segment"], "left_semi")
-    units = adds.groupBy("session_id", "_segment").agg(F.expr(
-        "sort_array(collect_list(named_struct('created_at', created_at, 'event_id', event_id, 'pid', _add)))"
-    ).alias("_u"))
-    out = checkouts.join(units, ["session_id", "_segment"], "left")
-    pids = "coalesce(transform(_u, s -> s.pid), CAST(array() AS ARRAY<BIGINT>))"
+    out = checkouts.join(_units(adds), ["session_id", "_segment"], "left")
+    pids = "coalesce(_u, CAST(array() AS ARRAY<BIGINT>))"
     return out.selectExpr("session_id", "event_id", "checkout_type", "created_at", "user_id",
                           f"{pids} AS product_ids", f"CAST(size({pids}) AS INT) AS units")
 
 
+def abandoned_carts(clean: DataFrame, summary: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per session that ends with products in its cart: their value, and the purchase that recovered one of them.
+
+    That is the visitor's first later Purchase, in any session, with at least one of the products. Carts and purchases are
+    lined up by visitor and product and scanned backwards in time, so a visitor's carts are never paired with all of its
+    orders. Products that aren't in ``products`` add no value.
+    """
+    steps = materialize(_cart_steps(clean).where("_add IS NOT NULL OR _is_checkout = 1").select(
+        "session_id", "event_id", "created_at", "event_type", "_add", "_is_checkout", "_segment"), "cart-steps")
+    closed = steps.where("_is_checkout = 1").select("session_id", "_segment", F.col("created_at").alias("at"), "event_id", "event_type")
+    left = steps.where("_add IS NOT NULL").join(closed, ["session_id", "_segment"], "left_anti")
+    visits = summary.select("session_id", "visitor_id", "user_id", F.col("ended_at").alias("abandoned_at"))
+    bought = (steps.where("_add IS NOT NULL").select("session_id", "_segment", F.col("_add").alias("product"))
+              .join(closed.where("event_type = 'Purchase'"), ["session_id", "_segment"]).distinct()
+              .join(visits, "session_id").select("visitor_id", "product", "at", "event_id", F.lit(1).alias("kind")))
+    waits = left.select("session_id", F.col("_add").alias("product")).distinct().join(visits, "session_id").select(
+        "visitor_id", "product", F.col("abandoned_at").alias("at"), "session_id", F.lit(0).alias("kind"))
+    line = waits.unionByName(bought, allowMissingColumns=True).withColumns(
+        {"back": -F.unix_micros("at"), "last_id": -F.coalesce("event_id", F.lit(0))})
+    # Backwards in time: what was seen last is the next purchase, and a cart comes before purchases of its own second.
+    found = running(line, ["visitor_id", "product"], ["back", "kind", "last_id", "session_id"], -day_chunk("at"),
+                    lasts={"next": F.when(F.col("kind") == 1, F.struct("at", "event_id"))})
+    recovered = found.where("kind = 0").groupBy("session_id").agg(F.min("next")["event_id"].alias("recovered_event_id"))
+    prices = products.select(F.col("id").alias("_add"), "retail_price")
+    value = left.join(prices, "_add", "left").groupBy("session_id").agg(F.coalesce(F.sum("retail_price"), F.lit(0.0)).alias("value"))
+    out = _units(left).join(value, "session_id").join(recovered, "session_id").join(visits, "session_id")
+    return out.select("session_id", "visitor_id", "user_id", F.col("_u").alias("product_ids"), F.size("_u").alias("units"), "value",
+                      "abandoned_at", "recovered_event_id")
+
+
 def checkout_lines(carts: DataFrame, products: DataFrame) -> DataFrame:
     """One line per cart unit of each checkout, priced at the valid product's retail price."""
     lines = carts.select("event_id", "session_id", "checkout_type", "user_id", "created_at",

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopforge import rules
 from shopforge.functions import draws
 from shopforge.functions.running import day_chunk, running
+from shopforge.session import materialize
 
 SUMMARY_COLUMNS = ["session_id", "visitor_id", "event_count", "started_at", "ended_at", "last_page",
                    "registered_at", "user_id", "has_product", "has_cart", "has_purchase", "has_cancel",
@@ -115,3 +116,42 @@ def next_visit_sources(visits: DataFrame, history: DataFrame, seed: int = 11) ->
     source = F.when(F.col("next_kind") == "Cancel", drawn).otherwise(F.col("first_traffic_source"))
     return visits.join(history.select("session_id", "first_traffic_source"), "session_id").select(
         "session_id", "visitor_id", "next_kind", source.alias("traffic_source"))
+
+
+#: Days ahead for which orders are predicted, and how many earlier spans of this length are learned from.
+ORDER_DAYS, LEARNED_SPANS = 90, 4
+#: How many visitors' worth of trust a group of visitors puts in the rate of the larger group around it.
+PRIOR_VISITORS = 20
+
+
+def predict_orders(clean: DataFrame, cutoff: str) -> DataFrame:
+    """Each visitor known before ``cutoff`` with the probability of a purchase in the next 90 days, and whether there was one.
+
+    Visitors are grouped by how long ago they were last seen, in steps that grow with time, and by their purchases. A
+    group's score is its share of buyers in earlier spans of 90 days that end by the cutoff, drawn towards the share of all
+    with the same last visit if it is small. Only counts are learned, so the same input gives the same scores, and later
+    events change none.
+    """
+    at = F.lit(cutoff).cast("timestamp")
+    dates = [at - F.expr(f"interval {ORDER_DAYS * i} days") for i in range(LEARNED_SPANS + 1)]
+    bought = F.col("event_type") == "Purchase"
+    seen = clean.groupBy("visitor_id").agg(*(a for i, d in enumerate(dates) for a in (
+        F.max(F.when(F.col("created_at") < d, F.col("created_at"))).alias(f"last{i}"),
+        F.count_if(bought & (F.col("created_at") < d)).alias(f"orders{i}"),
+        F.max(bought & (F.col("created_at") >= d) & (F.col("created_at") < d + F.expr(f"interval {ORDER_DAYS} days"))).alias(f"ordered{i}"))))
+    spans = seen.select("visitor_id", F.explode(F.array(*(F.struct(
+        F.lit(i).alias("ago"), ((F.unix_seconds(d) - F.unix_seconds(f"last{i}")) / 86400).alias("days"), F.col(f"orders{i}").alias("orders"),
+        F.col(f"ordered{i}").alias("ordered")) for i, d in enumerate(dates)))).alias("s")).select("visitor_id", "s.*").where("days is not null")
+    spans = materialize(spans.select("visitor_id", "ago", "ordered", F.floor(3 * F.log2(1 + F.col("days"))).cast("int").alias("recency"),
+                                     F.least("orders", F.lit(2)).alias("orders")), "visitor-spans")
+    # At most a few dozen steps of time and three of orders.
+    groups = spans.where("ago > 0").groupBy("recency", "orders").agg(F.count("*").alias("n"), F.count_if("ordered").alias("k"))
+    k, n = groups.agg(F.sum("k"), F.sum("n")).first()
+
+    def drawn(k: str, n: str, rate: Column) -> Column:
+        return (F.coalesce(k, F.lit(0)) + PRIOR_VISITORS * rate) / (F.coalesce(n, F.lit(0)) + PRIOR_VISITORS)
+
+    steps = groups.groupBy("recency").agg(F.sum("n").alias("step_n"), F.sum("k").alias("step_k"))
+    now = spans.where("ago = 0").join(F.broadcast(steps), "recency", "left").join(F.broadcast(groups), ["recency", "orders"], "left")
+    by_step = drawn("step_k", "step_n", F.lit(((k or 0) + 1) / ((n or 0) + 2)))
+    return now.select("visitor_id", drawn("k", "n", by_step).alias("score"), F.coalesce("ordered", F.lit(False)).alias("ordered"))

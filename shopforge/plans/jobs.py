@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopforge.functions import calendar, draws
 from shopforge.functions.skew import heavy_keys, join_spread
 from shopforge.operators import catalog, events, lifecycle, orders, paths, sessions, stock, timeseries, visitors
-from shopforge.plans import reports
+from shopforge.plans import reports, warehouse
 from shopforge.session import output_dir
 from shopforge.sources import contracts, folders, tables, writers
 from shopforge.streaming import tables as streams
@@ -104,6 +104,11 @@ def cart_contents(spark, root):
     return events.cart_contents(clean(spark, root))
 
 
+def abandoned_carts(spark, root):
+    c = clean(spark, root)
+    return events.abandoned_carts(c, sessions.session_summary(c), products(spark, root))
+
+
 def checkout_lines_from_events(spark, root):
     return events.checkout_lines(events.cart_contents(clean(spark, root)), products(spark, root))
 
@@ -145,6 +150,11 @@ def top_viewed_products(spark, root, k: int = 20):
     return reports.top_viewed_products(clean(spark, root), products(spark, root), k)
 
 
+def related_products(spark, root, k: int = 10):
+    viewed = clean(spark, root, ["event_id", "session_id", "event_type", "uri"])
+    return catalog.related_products(viewed, products(spark, root), k)
+
+
 def approx_distinct_visitors_daily(spark, root):
     return reports.approx_distinct_visitors_daily(clean(spark, root, ["event_id", "visitor_id", "created_at",
                                                                       "event_type"]))
@@ -176,6 +186,11 @@ def daily_arrivals_vs_curve(spark, root, as_of: str = AS_OF, start: str = SPINE_
 
 
 # ------------------------------------------------------------------------------------------- time series
+def calibrate_demand_rules(spark, root, as_of: str = AS_OF):
+    """The demand curve's factors, estimated from observed first visits instead of fixed."""
+    return timeseries.calibrate_demand(tables.read_table(spark, root, "visitors"), SPINE_START, as_of)
+
+
 def demand_curve(spark, root, as_of: str = AS_OF, seed: int = 3):
     return timeseries.demand_curve(tables.read_table(spark, root, "demand_series"), as_of, seed).select(
         "series", "day", "mean", "n")
@@ -329,6 +344,10 @@ def next_visits(spark, root, as_of: str = AS_OF, seed: int = 11):
     return sessions.next_visits(outcomes(spark, root), as_of, seed)
 
 
+def predict_orders(spark, root, cutoff: str = "2025-10-01"):
+    return sessions.predict_orders(clean(spark, root, ["event_id", "visitor_id", "created_at", "event_type"]), cutoff)
+
+
 def next_visit_sources(spark, root, as_of: str = AS_OF, seed: int = 11):
     s = summary(spark, root)
     history = sessions.visitor_history(s)
@@ -535,10 +554,22 @@ def publish_inventory_items(spark, root, seed: int = 19):
     return spark.read.parquet(path)
 
 
+def publish_warehouse(spark, root, folder: str | None = None, as_of: str = AS_OF):
+    """All six published tables as one snapshot in ``folder``, which replaces the one before."""
+    v, p, ln = visitor_rows(spark, root), products(spark, root), lines(spark, root)
+    items = orders.order_items(ln, order_status(spark, root, as_of), ln.select("line_id", F.lit(None).cast("long").alias("inventory_item_id")))
+    return warehouse.publish(spark, folder or output_dir(spark, "warehouse"), {
+        "events": events_table(spark, root), "users": visitors.users_table(clean(spark, root), v, _names(spark, root)),
+        "order_items": items, "inventory_items": inventory_table(spark, root), "products": p,
+        "distribution_centers": tables.read_table(spark, root, "centers")})
+
+
 # ------------------------------------------------------------------------------------------- sinks
-def export_tables_csv(spark, root):
+def export_tables_csv(spark, root, folder: str | None = None):
+    """Order lines as CSV; with ``folder``, as the latest version there, which replaces the earlier ones."""
     ol = tables.read_table(spark, root, "order_lines")
-    path = writers.export_csv(ol, output_dir(spark, "order_lines_csv"), orders.LINE_COLUMNS)
+    path = folders.new_version(spark, folder, "order_lines") if folder else output_dir(spark, "order_lines_csv")
+    writers.export_csv(ol, path, orders.LINE_COLUMNS)
     from pyspark.sql import types as T
     schema = T.StructType([f if f.name != "created_at" else T.StructField("created_at", T.StringType())
                            for f in tables.ORDER_LINES_SCHEMA.fields])

@@ -6,7 +6,7 @@ databases declare one, and whether the column may be null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # (column, type, max length or None, nullable) per table, in published column order.
@@ -81,6 +81,20 @@ def conform_table(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols, F.array_compact(F.array(*checks)).alias("violations"))
 
 
+def overlong(table: str) -> Column:
+    """The reasons, one per column, why a row's strings don't fit the published lengths; empty if they do."""
+    return F.array_compact(F.array(*(F.when(F.length(c) > n, F.lit(f"{c}: longer than {n}")) for c, _, n, _ in CONTRACTS[table] if n)))
+
+
+def published(df: DataFrame, table: str) -> DataFrame:
+    """The columns of a published table, in order and typed."""
+    return df.select(*(F.col(c).cast(t).alias(c) for c, t, _, _ in CONTRACTS[table]))
+
+
+def schema_of(table: str) -> str:
+    return ", ".join(f"{c} {t}" for c, t, _, _ in CONTRACTS[table])
+
+
 def conformance_report(conformed: DataFrame, table: str) -> DataFrame:
     """Rows per violation of a conformed table (one row per distinct violation)."""
     v = conformed.select(F.explode("violations").alias("violation"))

@@ -6,11 +6,16 @@ the columns a job needs, so the scan reads no more than that (see ``ReadSchema``
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopforge import rules
+from shopforge.functions.running import running
+from shopforge.session import materialize
+from shopforge.sources.folders import names_in
 
 # Declared schemas of the raw tables, used by streaming readers and CSV readers.
 WEB_EVENTS_SCHEMA = T.StructType([
@@ -45,15 +50,15 @@ CITIES_SCHEMA = T.StructType([
 ])
 
 
-def read_product_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_product_csv(spark: SparkSession, path: str, trim: bool = True) -> DataFrame:
     """A headerless product feed in CSV (ten positional columns), typed by the declared schema.
 
-    Fields are trimmed; quoted fields may hold commas and doubled quotes; a malformed number is null;
+    Fields are trimmed unless ``trim`` is false; quoted fields may hold commas and doubled quotes; a malformed number is null;
     an empty unquoted field is null and ``""`` is an empty string.
     """
     return (spark.read.schema(PRODUCT_FEED_SCHEMA)
-            .options(header="false", quote='"', escape='"', ignoreLeadingWhiteSpace="true",
-                     ignoreTrailingWhiteSpace="true", mode="PERMISSIVE", multiLine="true",
+            .options(header="false", quote='"', escape='"', ignoreLeadingWhiteSpace=trim,
+                     ignoreTrailingWhiteSpace=trim, mode="PERMISSIVE", multiLine="true",
                      # An unquoted empty field is null, a quoted one ("") the empty string.
                      nullValue="\u0000")
             .csv(path))
@@ -64,6 +69,43 @@ def read_cities_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CITIES_SCHEMA).option("multiLine", "true").json(path)
 
 
+def read_name_files(spark: SparkSession, path: str) -> DataFrame:
+    """(list, line_no, line): the lines of text files named ``<list>.txt`` in a folder, numbered from 1 in each file.
+
+    Large files are read in blocks by several tasks; lines are numbered within blocks, then over them.
+    """
+    read = spark.read.option("lineSep", "\n").text(f"{path}/*.txt").select(
+        F.regexp_extract("_metadata.file_name", r"^(.*)\.txt$", 1).alias("list"), F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"))
+    # The places are those of this one read, so they are written down before they are used twice.
+    return running(materialize(read, "name-files"), ["list"], ["block", "place"], F.col("block"), row_number="line_no").select(
+        "list", F.col("line_no").cast("int").alias("line_no"), "line")
+
+
+def import_files(spark: SparkSession, folder: str, centers: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """The raw records and the loaded rows of each source in ``folder``: ``products`` (CSV files), ``cities/<country>``
+    (JSON arrays) and ``names`` (text files)."""
+    feed, names = read_product_csv(spark, f"{folder}/products", trim=False), read_name_files(spark, f"{folder}/names")
+    found = {"products": (feed, valid_products(feed, centers, with_rank=True).withColumnRenamed("rank", "weight"))}
+    for country in names_in(spark, f"{folder}/cities"):
+        cities = read_cities_json(spark, f"{folder}/cities/{country}")
+        found[f"cities_{country}"] = cities, load_locations(cities)
+    lists = load_frequency_lists(names)
+    for file in names_in(spark, f"{folder}/names"):
+        this = F.col("list") == file.removesuffix(".txt")
+        found[f"names_{file.removesuffix('.txt')}"] = names.where(this), lists.where(this)
+    return found
+
+
+def import_report(imported: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Per source: records in its files, rows loaded from them and the sum of their weights."""
+    sums = [F.sum(c).cast("long").alias(c) for c in ("records", "loaded", "total_weight")]
+    rows = [raw.select(F.lit(1).alias("records"), F.lit(0).alias("loaded"), F.lit(0).alias("total_weight")).unionByName(
+        loaded.select(F.lit(0).alias("records"), F.lit(1).alias("loaded"), F.col("weight").alias("total_weight"))).agg(*sums)
+        .select(F.lit(name).alias("source"), "*") for name, (raw, loaded) in imported.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
