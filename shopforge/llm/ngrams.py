@@ -25,7 +25,7 @@ from shopforge.llm.words import mix, pieces, words
 from shopforge.session import materialize
 
 #: Text bytes whose tokens one task holds at once.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 12 << 20
 #: Text bytes packed together on the way there; the more, the fewer times a frequent word's hash travels.
 PACK_BYTES = 2 << 20
 #: Text bytes looked at together to find frequent words.
