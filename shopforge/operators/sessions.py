@@ -58,10 +58,9 @@ def session_outcomes(summary: DataFrame, history: DataFrame) -> DataFrame:
     cancels_later (next session has a Cancel), returns_items (next session has a Return), kept_order.
     """
     s = summary.join(history.select("session_id", "session_no", "registered_before"), "session_id")
-    nxt = s.select(F.col("visitor_id").alias("_nv"), (F.col("session_no") - 1).alias("_prev_no"),
-                   F.col("has_cancel").alias("next_has_cancel"), F.col("has_return").alias("next_has_return"),
-                   F.col("started_at").alias("next_started_at"))
-    s = s.join(nxt, (s["visitor_id"] == nxt["_nv"]) & (s["session_no"] == nxt["_prev_no"]), "left")
+    # Counted backwards, a visitor's next session is the one before.
+    s = running(s.withColumn("_back", -F.col("session_no")), ["visitor_id"], ["_back"], -day_chunk("started_at"), lags={
+        "next_has_cancel": F.col("has_cancel"), "next_has_return": F.col("has_return"), "next_started_at": F.col("started_at")}).drop("_back")
     outcome = (F.when(~F.col("has_purchase"), F.lit("no_order"))
                .when(F.col("cancel_after_purchase"), F.lit("cancelled_in_session"))
                .when(F.coalesce(F.col("next_has_cancel"), F.lit(False)), F.lit("cancels_later"))

@@ -15,7 +15,7 @@ from shopforge.functions import calendar, draws
 from shopforge.functions.skew import heavy_keys, join_spread
 from shopforge.operators import catalog, events, lifecycle, orders, paths, sessions, stock, timeseries, visitors
 from shopforge.plans import reports, warehouse
-from shopforge.session import output_dir
+from shopforge.session import materialize, output_dir
 from shopforge.sources import contracts, folders, tables, writers
 from shopforge.streaming import tables as streams
 
@@ -59,8 +59,13 @@ def heavy_visitors(spark: SparkSession, root: str) -> list[int]:
     return heavy_keys(raw_events(spark, root, ["visitor_id"]), "visitor_id")
 
 
-def outcomes(spark: SparkSession, root: str) -> DataFrame:
-    s = summary(spark, root)
+def summary_once(spark: SparkSession, root: str) -> DataFrame:
+    """Session summaries written down, for jobs that use them several times."""
+    return materialize(summary(spark, root), "sessions")
+
+
+def outcomes(spark: SparkSession, root: str, s: DataFrame | None = None) -> DataFrame:
+    s = summary_once(spark, root) if s is None else s
     return sessions.session_outcomes(s, sessions.visitor_history(s))
 
 
@@ -286,9 +291,9 @@ def entry_steps(spark, root, seed: int = 43):
     return paths.entry_steps(paths.session_sources(clean(spark, root)), seed)
 
 
-def walk_seeds(spark, root, seed: int = 43) -> DataFrame:
+def walk_seeds(spark, root, seed: int = 43, s: DataFrame | None = None) -> DataFrame:
     """Seed rows of observed sessions: entry steps, visit and order buckets from history, start login state."""
-    s = summary(spark, root)
+    s = summary_once(spark, root) if s is None else s
     h = sessions.visitor_history(s)
     e = paths.entry_steps(s.select("session_id", F.col("first_source").alias("traffic_source")), seed)
     out = e.join(h.select("session_id", "earlier_sessions", "earlier_orders", "registered_before"), "session_id")
@@ -306,10 +311,10 @@ def walk_paths(spark, root, seed: int = 47, max_steps: int = 64):
                     "order_bucket", "path", "steps", "capped")
 
 
-def service_visit_seeds(spark, root, as_of: str = AS_OF) -> DataFrame:
+def service_visit_seeds(spark, root, as_of: str = AS_OF, s: DataFrame | None = None) -> DataFrame:
     """Cancel and return visits scheduled by next_visits, with the visitor's steering columns."""
-    n = next_visits(spark, root, as_of).filter(F.col("next_kind").isin("Cancel", "Return"))
-    s = summary(spark, root)
+    s = summary_once(spark, root) if s is None else s
+    n = sessions.next_visits(outcomes(spark, root, s), as_of).filter(F.col("next_kind").isin("Cancel", "Return"))
     h = sessions.visitor_history(s)
     j = n.join(h.select("session_id", "session_no", "earlier_orders", "first_traffic_source"), "session_id") \
         .join(s.select("session_id", "purchases"), "session_id")
@@ -329,12 +334,12 @@ def service_paths(spark, root, as_of: str = AS_OF, seed: int = 53):
 
 
 def expand_events(spark, root, as_of: str = AS_OF):
-    maps = paths.transition_maps(paths.transition_table(spark))
-    walked = paths.walk_sessions(walk_seeds(spark, root), maps, max_steps=None).select("key", "path")
+    maps, s = paths.transition_maps(paths.transition_table(spark)), summary_once(spark, root)
+    walked = paths.walk_sessions(walk_seeds(spark, root, s=s), maps, max_steps=None).select("key", "path")
     carts = events.cart_contents(clean(spark, root, ["event_id", "session_id", "created_at", "event_type", "uri", "user_id"]))
     bought = carts.where("checkout_type = 'Purchase'").groupBy("session_id").agg(F.sum("units").cast("int").alias("return_items"))
     # A return visit brings back the units that the session before it bought.
-    svc = paths.service_paths(service_visit_seeds(spark, root, as_of), maps).join(bought, "session_id", "left").select(
+    svc = paths.service_paths(service_visit_seeds(spark, root, as_of, s), maps).join(bought, "session_id", "left").select(
         "key", "path", "return_items", "cancel_orders")
     return paths.expand_events(walked.unionByName(svc, allowMissingColumns=True)).withColumnRenamed("key", "path_key")
 
@@ -349,7 +354,7 @@ def predict_orders(spark, root, cutoff: str = "2025-10-01"):
 
 
 def next_visit_sources(spark, root, as_of: str = AS_OF, seed: int = 11):
-    s = summary(spark, root)
+    s = summary_once(spark, root)
     history = sessions.visitor_history(s)
     return sessions.next_visit_sources(sessions.next_visits(sessions.session_outcomes(s, history), as_of, seed), history, seed)
 
