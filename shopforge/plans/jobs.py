@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopforge.functions import calendar, draws
 from shopforge.functions.skew import heavy_keys, join_spread
-from shopforge.operators import catalog, events, lifecycle, orders, paths, sessions, stock, timeseries, visitors
+from shopforge.operators import catalog, customers, events, lifecycle, orders, paths, sessions, stock, timeseries, visitors
 from shopforge.plans import reports, warehouse
 from shopforge.session import materialize, output_dir
 from shopforge.sources import contracts, folders, tables, writers
@@ -367,6 +367,25 @@ def visit_chains(spark, root, as_of: str = AS_OF, seed: int = 61, max_steps: int
                          "returned_units", "outcome", "churn", "capped")
 
 
+# ------------------------------------------------------------------------------------------- customers
+def customer_value(spark, root, as_of: str = AS_OF):
+    return customers.customer_value(lines(spark, root), as_of)
+
+
+def flag_crawlers(spark, root):
+    """Visitors with their pace; the clean events of people, without automated visitors, are written as a table."""
+    c = clean(spark, root)
+    found = materialize(customers.flag_crawlers(c), "visitor-pace")
+    machines = found.where("automated").select("visitor_id")
+    writers.write_table(c.join(machines, "visitor_id", "left_anti"), output_dir(spark, "people_events"))
+    return found
+
+
+def reconcile_orders(spark, root):
+    c = clean(spark, root)
+    return customers.reconcile_orders(lines(spark, root), events.cart_contents(c), clean(spark, root, ["event_id", "session_id", "event_type"]))
+
+
 # ------------------------------------------------------------------------------------------- orders
 def flag_reversals(spark, root, seed: int = 13):
     return orders.flag_reversals(lines(spark, root), seed)
