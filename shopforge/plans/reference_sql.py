@@ -536,11 +536,11 @@ drawn AS (
 ),
 days AS (
   SELECT line_id, order_date, transit,
-    (CASE WHEN quick THEN 2
+    (CASE WHEN quick AND center_id IS NOT NULL THEN 2
           ELSE (CASE WHEN center_id % 2 = 0 THEN 2 WHEN center_id IS NOT NULL THEN 3 END)
                + CASE WHEN t < 63 THEN 0 WHEN t < 85 THEN 1 WHEN t < 95 THEN 2 WHEN t < 98 THEN 3 ELSE 8 END
      END)::INT AS processing_days,
-    (CASE WHEN quick AND delayed THEN 4 ELSE 0 END)::INT AS delay_days
+    (CASE WHEN center_id IS NULL THEN NULL WHEN quick AND delayed THEN 4 ELSE 0 END)::INT AS delay_days
   FROM drawn
 ),
 shipped AS (
