@@ -7,7 +7,7 @@ expressions; draws over data-sized weight tables (cities, name lists) use the bu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopforge import rules
@@ -92,6 +92,41 @@ def draw_profiles(visitors: DataFrame, seed: int = 29) -> DataFrame:
                     source.alias("traffic_source"))
 
 
+def profile_rules() -> list[tuple[str, str, str, float]]:
+    """(rule, given, value, weight) of every choice that ``draw_profiles`` makes."""
+    out = [("os", "all", v, w) for v, w in rules.OS_WEIGHTS]
+    out += [("browser", os_, v, w) for os_, weights in rules.BROWSER_WEIGHTS.items() for v, w in zip(rules.BROWSERS, weights)]
+    out += [("gender", os_, v, w) for os_, share in rules.FEMALE_SHARE.items() for v, w in (("F", share), ("M", 1 - share))]
+    out += [("age", given, f"{lo}-{hi}", w) for given, weights in (("weekday", rules.AGE_WEIGHTS_WEEKDAY), ("weekend", rules.AGE_WEIGHTS_WEEKEND))
+            for (lo, hi), w in zip(rules.AGE_BANDS, weights)]
+    out += [("traffic_source", "all", v, w) for v, w in rules.TRAFFIC_SOURCES]
+    return [(rule, given, value, float(w)) for rule, given, value, w in out]
+
+
+def calibrate_profiles(visitors: DataFrame) -> DataFrame:
+    """Observed shares of every choice in ``profile_rules`` beside those of its weights.
+
+    Names match without regard to case and outer spaces; nulls and other values count nowhere. ``deviations`` says by how
+    many binomial standard deviations the number of visitors is off what the weights expect.
+    """
+    band = F.coalesce(*(F.when(F.col("age").between(lo, hi), f"{lo}-{hi}") for lo, hi in rules.AGE_BANDS))
+    day = F.when(calendar.is_weekend(F.to_date("first_seen")), "weekend").otherwise("weekday")
+    facts = {"os": (F.lit("all"), F.col("os")), "browser": (F.col("os"), F.col("browser")), "gender": (F.col("os"), F.col("gender")),
+             "age": (day, band), "traffic_source": (F.lit("all"), F.col("traffic_source"))}
+    seen = visitors.select(F.explode(F.array(*(F.struct(
+        F.lit(rule).alias("rule"), F.lower(F.trim(given)).alias("_given"), F.lower(F.trim(value)).alias("_value"))
+        for rule, (given, value) in facts.items()))).alias("f")).groupBy("f.rule", "f._given", "f._value").agg(F.count("*").alias("visitors"))
+    table = rules.rule_frame(visitors.sparkSession, profile_rules(), "rule string, given string, value string, weight double").withColumns(
+        {"_given": F.lower("given"), "_value": F.lower("value")})
+    group = Window.partitionBy("rule", "given")
+    out = table.join(seen, ["rule", "_given", "_value"], "left").withColumn("visitors", F.coalesce("visitors", F.lit(0)).cast("long"))
+    out = out.withColumns({"total": F.sum("visitors").over(group), "rule_share": F.col("weight") / F.sum("weight").over(group)})
+    expected = F.col("total") * F.col("rule_share")
+    root = F.sqrt(expected * (1 - F.col("rule_share")))
+    return out.select("rule", "given", "value", "visitors", F.try_divide("visitors", "total").alias("share"), "rule_share",
+                      F.when(root > 0, (F.col("visitors") - expected) / root).alias("deviations"))
+
+
 # ------------------------------------------------------------------------------------------- start times
 def zone_of(country, state):
     """IANA zone of a visitor: London in the UK, the state's zone in the USA (Eastern if unknown), else UTC."""

@@ -267,6 +267,11 @@ def draw_visitor_profiles(spark, root, seed: int = 29):
     return visitors.draw_profiles(visitor_rows(spark, root), seed)
 
 
+def calibrate_visitor_rules(spark, root):
+    """How well the fixed weights of visitor profiles fit the observed visitors."""
+    return visitors.calibrate_profiles(visitor_rows(spark, root))
+
+
 def draw_session_start_times(spark, root, seed: int = 31):
     return visitors.draw_start_times(visitor_rows(spark, root), seed)
 

@@ -72,3 +72,34 @@ def test_reconcile_orders(spark, root):
             want[None, p.event_id, *place, "no_order", 0, p.units, 0.0] += 1
     got = Counter((*tuple(r)[:7], round(r.revenue, 6)) for r in jobs.reconcile_orders(spark, root).collect())
     assert got == want and len({k[4] for k in want}) >= 4
+
+
+def test_profile_shares(spark, root):
+    """Counted by hand; shares of a rule add up to 1."""
+    seen, bands = Counter(), [(12, 13), (14, 15), (16, 17), (18, 35), (36, 40), (41, 45), (46, 50), (51, 55), (56, 60), (61, 65), (66, 75),
+                              (76, 90), (91, 102)]
+    for r in jobs.visitor_rows(spark, root).collect():
+        os_, browser, source = (v and v.strip().lower() for v in (r.os, r.browser, r.traffic_source))
+        band = next((f"{lo}-{hi}" for lo, hi in bands if r.age is not None and lo <= r.age <= hi), None)
+        seen.update([("os", "all", os_), ("browser", os_, browser), ("gender", os_, r.gender and r.gender.strip().lower()),
+                     ("age", "weekend" if r.first_seen and r.first_seen.weekday() > 4 else "weekday", band), ("traffic_source", "all", source)])
+    rows = jobs.calibrate_visitor_rules(spark, root).collect()
+    assert len(rows) == 3 + 15 + 6 + 26 + 5
+    assert all(r.visitors == seen[r.rule, r.given.lower(), r.value.lower()] for r in rows) and sum(r.visitors for r in rows) > 1000
+    total = Counter()
+    for r in rows:
+        total[r.rule, r.given] += r.visitors
+    for r in rows:
+        n = total[r.rule, r.given]
+        spread = (n * r.rule_share * (1 - r.rule_share)) ** 0.5
+        assert r.share == pytest.approx(r.visitors / n)
+        assert r.deviations == (pytest.approx((r.visitors - n * r.rule_share) / spread) if spread else None)
+
+
+def test_brand_pages_of_unknown_brands_keep_their_category(spark):
+    from shopforge.operators import events
+    products = spark.createDataFrame([("Men", "Jeans", "Acme")], "department string, category string, brand string")
+    clean = spark.createDataFrame([(1, "/department/men/category/jeans/brand/acme"), (2, "/department/men/category/jeans/brand/none")],
+                                  "event_id long, uri string")
+    got = {r.event_id: (r.page, r.department, r.category, r.brand) for r in events.parse_uris(clean, products).collect()}
+    assert got == {1: ("brand", "Men", "Jeans", "Acme"), 2: ("brand", "Men", "Jeans", None)}
