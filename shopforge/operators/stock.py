@@ -1,4 +1,4 @@
-"""Traces sold units back to the stock receipts they came from, oldest stock first."""
+"""Traces sold units back to the stock receipts they came from, and finds views of products that were out of stock."""
 
 from __future__ import annotations
 
@@ -48,3 +48,28 @@ def match_sales_to_receipts(lines: DataFrame, receipts: DataFrame, products: Dat
     return found.where("sale = 1").select(
         F.col("id").alias("line_id"), "product_id", "center_id", "source.receipt_id", "source.received_on",
         F.datediff("day", "source.received_on").alias("days_in_stock"))
+
+
+def missed_demand(views: DataFrame, sold: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
+    """Per viewed product: views, and those at a time when its center had no unit left.
+
+    ``views`` holds (session_id, product_id, created_at), ``sold`` the times at which units were taken (product_id,
+    created_at). A unit is there from the start of the day it came until it is taken, that second included. Receipts, views
+    and sales are lined up by product and summed, so no product is replayed in one task.
+    """
+    home = products.select(F.col("id").alias("product_id"), F.col("distribution_center_id").alias("center_id"))
+    came = distinct_receipts(receipts).where("units > 0 and received_on is not null").join(home, ["product_id", "center_id"]).select(
+        "product_id", F.col("received_on").cast("timestamp").alias("at"), F.lit(0).alias("kind"), F.col("units").cast("long").alias("change"))
+    seen = views.join(home, "product_id", "left_semi").select(
+        "product_id", F.col("created_at").alias("at"), F.lit(1).alias("kind"), F.lit(0).cast("long").alias("change"), "session_id")
+    went = sold.select("product_id", F.col("created_at").alias("at"), F.lit(2).alias("kind"), F.lit(-1).cast("long").alias("change"))
+    line = came.unionByName(seen, allowMissingColumns=True).unionByName(went, allowMissingColumns=True)
+    # Rows of one kind and time may come in any order: only views are looked at, and they change nothing.
+    stock = running(materialize(line, "stock-and-views"), ["product_id"], ["at", "kind"], F.date_trunc("hour", "at"),
+                    sums={"left": F.col("change")}).where("kind = 1")
+    by_session = stock.groupBy("product_id", "session_id").agg(
+        F.count("*").alias("views"), F.count_if(F.col("left") <= 0).alias("missed"), F.max(F.when(F.col("left") <= 0, F.col("at"))).alias("last"))
+    return by_session.groupBy("product_id").agg(
+        F.sum("views").alias("views"), F.sum("missed").alias("missed_views"), F.count_if(F.col("missed") > 0).alias("missed_sessions"),
+        F.max("last").alias("last_missed_at")).join(home, "product_id").select(
+        "product_id", "center_id", "views", "missed_views", "missed_sessions", "last_missed_at")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopforge.functions import calendar, draws
 from shopforge.functions.skew import heavy_keys, join_spread
+from shopforge.functions.uris import uri_parts
 from shopforge.operators import catalog, customers, events, lifecycle, orders, paths, sessions, stock, timeseries, visitors
 from shopforge.plans import reports, warehouse
 from shopforge.session import materialize, output_dir
@@ -425,6 +426,18 @@ def match_sales_to_receipts(spark, root):
     return stock.match_sales_to_receipts(lines(spark, root), tables.read_table(spark, root, "stock_receipts"), products(spark, root))
 
 
+def missed_demand(spark, root):
+    """Views by people, not by automated visitors, of products that were out of stock."""
+    c = materialize(clean(spark, root, ["event_id", "session_id", "visitor_id", "created_at", "event_type", "uri"]), "clean-events")
+    machines = customers.flag_crawlers(c).where("automated").select("visitor_id")
+    first = c.groupBy("session_id").agg(F.min_by("visitor_id", F.struct(*events.SESSION_ORDER)).alias("visitor_id"))
+    views = c.where("event_type = 'Product'").select("session_id", uri_parts("uri")["product_id"].alias("product_id"), "created_at")
+    sold = match_sales_to_receipts(spark, root).where("receipt_id is not null").select("line_id", "product_id")
+    return stock.missed_demand(views.join(first.join(machines, "visitor_id", "left_semi"), "session_id", "left_anti"),
+                               sold.join(lines(spark, root).select("line_id", "created_at"), "line_id"),
+                               tables.read_table(spark, root, "stock_receipts"), products(spark, root))
+
+
 def attribute_revenue(spark, root):
     visits = clean(spark, root)
     return reports.attribute_revenue(lines(spark, root), sessions.session_summary(visits), orders.buyers(visits))

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from shopforge.functions.uris import uri_parts
 from shopforge.operators import orders, stock
 from shopforge.plans import jobs
 from shopforge.sources import tables
@@ -56,3 +57,31 @@ def test_revenue_is_credited_to_visits(spark, sf001):
     got = {(r["month"], r["traffic_source"]): list(r)[2:] for r in jobs.attribute_revenue(spark, sf001).collect()}
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(want[k], abs=1e-6) for k in want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_views_without_stock(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    home = {r["id"]: r["distribution_center_id"] for r in jobs.products(spark, root).collect()}
+    came, went, want = defaultdict(list), defaultdict(list), {}
+    for r in orders.distinct_receipts(tables.read_table(spark, root, "stock_receipts")).collect():
+        if r["units"] and r["units"] > 0 and r["received_on"] and home.get(r["product_id"], -1) == r["center_id"]:
+            came[r["product_id"]].append((r["received_on"], r["units"]))
+    at = {r["line_id"]: r["created_at"] for r in jobs.lines(spark, root).collect()}
+    for r in jobs.match_sales_to_receipts(spark, root).where("receipt_id is not null").collect():
+        went[r["product_id"]].append(at[r["line_id"]])
+    machines = {r["visitor_id"] for r in jobs.flag_crawlers(spark, root).where("automated").collect()}
+    people = {r["session_id"] for r in jobs.summary(spark, root).collect() if r["visitor_id"] not in machines}
+    seen = jobs.clean(spark, root).where("event_type = 'Product'").select("session_id", "created_at", uri_parts("uri")["product_id"].alias("product"))
+    for r in seen.collect():
+        if r["product"] in home and r["session_id"] in people:
+            t = r["created_at"]
+            left = sum(n for day, n in came[r["product"]] if day <= t.date()) - sum(s < t for s in went[r["product"]])
+            found = want.setdefault(r["product"], [0, 0, set(), None])
+            found[0] += 1
+            if left <= 0:
+                found[1], found[3] = found[1] + 1, max(found[3] or t, t)
+                found[2].add(r["session_id"])
+    got = {r["product_id"]: tuple(r)[1:] for r in jobs.missed_demand(spark, root).collect()}
+    assert got == {p: (home[p], n, missed, len(who), last) for p, (n, missed, who, last) in want.items()}
+    assert 0 < sum(w[1] for w in want.values()) < sum(w[0] for w in want.values())
