@@ -7,11 +7,12 @@ and a lost task recomputes the same values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopforge import rules
 from shopforge.functions import calendar, draws
+from shopforge.functions.skew import PARTS
 
 LINE_COLUMNS = ["line_id", "order_id", "user_id", "product_id", "sale_price", "created_at", "session_id"]
 PRODUCT_COPY = ["cost", "category", "name", "brand", "retail_price", "department", "sku", "distribution_center_id"]
@@ -168,3 +169,25 @@ def order_items(lines: DataFrame, status: DataFrame, inventory_ids: DataFrame) -
                     F.col("created_at").cast("timestamp_ntz").alias("created_at"),
                     F.col("returned_at").cast("timestamp_ntz").alias("returned_at"),
                     "shipped_at", "delivered_at", "sale_price")
+
+
+def choose_home_centers(lines: DataFrame, products: DataFrame, centers: DataFrame, clean: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Per product, the miles its lines travelled to their buyers from its own center, and from the one nearest to them all.
+
+    Lines of unknown products and of buyers without coordinates don't count. Totals within 0.001 miles are equal; of these
+    centers the one with the smallest id is best.
+    """
+    home = products.select(F.col("id").alias("product_id"), F.col("distribution_center_id").alias("home_id"))
+    place = visitors.where("latitude is not null and longitude is not null").select(
+        F.col("visitor_id").alias("buyer_visitor_id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    sent = lines.select("line_id", "product_id", "user_id").join(home, "product_id").join(buyers(clean), "user_id").join(place, "buyer_visitor_id")
+    # Every line meets every center; parts keep these few rows from being one hot key.
+    near = centers.select(F.col("id").alias("center_id"), "latitude", "longitude", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    miles = great_circle_miles(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
+    totals = sent.withColumn("part", F.pmod(F.xxhash64("line_id"), F.lit(PARTS)).cast("int")).join(near, "part").groupBy(
+        "product_id", "home_id", "center_id").agg(F.count("*").alias("lines"), F.sum(miles).alias("total"))
+    least = totals.withColumn("best_miles", F.min("total").over(Window.partitionBy("product_id")))
+    return least.groupBy("product_id", F.col("home_id").alias("center_id")).agg(
+        F.max("lines").alias("lines"), F.max(F.when(F.col("center_id") == F.col("home_id"), F.col("total"))).alias("miles"),
+        F.min(F.when(F.col("total") <= F.col("best_miles") + 0.001, F.col("center_id"))).alias("best_center_id"),
+        F.max("best_miles").alias("best_miles")).select("product_id", "lines", "center_id", "miles", "best_center_id", "best_miles")

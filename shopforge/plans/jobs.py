@@ -404,6 +404,12 @@ def shipping_distance(spark, root):
                                     visitor_rows(spark, root))
 
 
+def choose_home_centers(spark, root):
+    buying = clean(spark, root, ["event_id", "visitor_id", "created_at", "user_id", "event_type"])
+    return orders.choose_home_centers(lines(spark, root), products(spark, root), tables.read_table(spark, root, "centers"), buying,
+                                      visitor_rows(spark, root))
+
+
 def fulfilment_dates(spark, root, seed: int = 17):
     return orders.fulfilment_dates(lines(spark, root), shipping_distance(spark, root), seed)
 

@@ -103,3 +103,26 @@ def test_brand_pages_of_unknown_brands_keep_their_category(spark):
                                   "event_id long, uri string")
     got = {r.event_id: (r.page, r.department, r.category, r.brand) for r in events.parse_uris(clean, products).collect()}
     assert got == {1: ("brand", "Men", "Jeans", "Acme"), 2: ("brand", "Men", "Jeans", None)}
+
+
+def test_home_centers(spark, root):
+    """Each line's miles from every center, added up by hand."""
+    from math import asin, cos, radians, sin, sqrt
+
+    from shopforge.operators import orders
+    home = {r.id: r.distribution_center_id for r in jobs.products(spark, root).collect()}
+    centers = {r.id: (r.latitude, r.longitude) for r in spark.read.parquet(os.path.join(root, "centers.parquet")).collect()}
+    place = {r.visitor_id: (r.latitude, r.longitude) for r in jobs.visitor_rows(spark, root).collect()}
+    buyer = {r.user_id: r.buyer_visitor_id for r in orders.buyers(jobs.clean(spark, root)).collect()}
+    total, n = defaultdict(Counter), Counter()
+    for r in jobs.lines(spark, root).collect():
+        at = place.get(buyer.get(r.user_id), (None, None))
+        if r.product_id in home and None not in at:
+            n[r.product_id] += 1
+            for c, (lat, lon) in centers.items():
+                a = sin(radians(lat - at[0]) / 2) ** 2 + cos(radians(lat)) * cos(radians(at[0])) * sin(radians(lon - at[1]) / 2) ** 2
+                total[r.product_id][c] += 2 * 3958.761 * asin(sqrt(a))
+    got = {r.product_id: tuple(r)[1:] for r in jobs.choose_home_centers(spark, root).collect()}
+    assert got == {p: (n[p], home[p], pytest.approx(t[home[p]]), min(c for c in t if t[c] <= min(t.values()) + 0.001), pytest.approx(min(t.values())))
+                   for p, t in total.items()}
+    assert any(g[1] != g[3] for g in got.values())
