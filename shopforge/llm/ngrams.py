@@ -1,42 +1,38 @@
-"""Scores of texts under a smoothed bigram model kept in Elias-Fano tries, one for each share of the vocabulary.
+"""Scores of texts under a smoothed bigram model kept in Elias-Fano tries, one for each share of the word pairs.
 
-Every token travels once, with its neighbours, to the task that holds its word's part of the model. A text's
-probability is a product of P(word | word before) = (count of the pair - D) / count of the word before if
-training has the pair, else D * distinct followers / count of the word before * P(word). In logarithms each
-factor belongs to one of the two words alone, so each task adds up its own and no task needs the whole model.
+The model is interpolated: P(word | before) = (count of the pair - D + D * distinct followers * P(word)) / total,
+where ``total`` is the sum of the counts of all pairs that begin with ``before``. It adds up to 1 over the vocabulary
+and one unknown word.
 
-A frequent word would overfill its task. Such words are counted first, and every task knows their totals: their
-tokens are spread by the neighbouring word, and pairs that are frequent themselves are scored where they are read.
+Texts are read in pieces, and each piece asks once for each distinct pair and word it holds, however often they occur:
+pairs are looked up in the trie of their bucket, words in a table of totals. The answers meet again in the piece. A
+frequent word's pairs are spread over all buckets, so no task and no list on the driver grows with its count.
 """
 
 from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopforge.llm.words import mix, pieces, words
 from shopforge.session import materialize
 
-#: Text bytes whose tokens one task holds at once.
-BUCKET_BYTES = 12 << 20
-#: Text bytes packed together on the way there; the more, the fewer times a frequent word's hash travels.
-PACK_BYTES = 2 << 20
-#: Text bytes looked at together to find frequent words.
-COUNT_BYTES = 1 << 20
-#: Tokens that one word, or one pair of words, may bring to a task; with more it counts as frequent.
-FREQUENT_TOKENS = 1 << 20
+#: Text bytes of a piece; the more, the fewer times a frequent pair travels. A longer single text is a piece of its own.
+PIECE_BYTES = 2 << 20
+#: Tokens whose distinct pairs one task holds at once.
+BUCKET_TOKENS = 4 << 20
 #: What absolute discounting takes off the count of every pair of words.
 DISCOUNT = 0.75
 #: Stand for the begin and the end of a text among word hashes.
 BEGIN, END = np.uint64(1), np.uint64(2)
-NOTHING = np.uint32(0)
+_LOW = np.uint64(0xFFFFFFFF)
+_HALF = np.uint64(32)
 
 
 def _mapped(values: np.ndarray) -> np.ndarray:
@@ -94,248 +90,183 @@ def _low_bits(n: int, bits: int) -> int:
     return max(1, bits - max(n, 1).bit_length())
 
 
-def _places(values: np.ndarray, asked: np.ndarray) -> np.ndarray:
-    """Where the sorted ``values`` hold each number asked for, or -1."""
-    if not len(values):
-        return np.full(len(asked), -1)
-    at = np.minimum(np.searchsorted(values, asked), len(values) - 1)
-    return np.where(values[at] == asked, at, -1)
+def quantise(counts: np.ndarray) -> np.ndarray:
+    """Counts in 16 bits: their 11 leading binary digits and how many digits follow; exact below 2048."""
+    more = np.maximum(np.frexp(counts.astype(np.float64))[1] - 11, 0).astype(np.int64)
+    return (more << 11 | counts.astype(np.int64) >> more).astype(np.uint16)
 
 
-@dataclass
-class Frequent:
-    """Frequent words with their counts and distinct followers in training, and frequent pairs with their counts.
-
-    A pair is the place of its first word in ``words``, followed by 32 bits of the second word's hash.
-    """
-
-    words: np.ndarray
-    count: np.ndarray
-    followers: np.ndarray
-    pairs: np.ndarray
-    pair_count: np.ndarray
+def restore(codes: np.ndarray) -> np.ndarray:
+    """The counts that ``quantise`` kept."""
+    return (codes.astype(np.int64) & 2047) << (codes.astype(np.int64) >> 11)
 
 
 class Trie:
-    """Words, and for each word its neighbours in training on one side with quantised logarithms of their counts."""
-
-    def __init__(self, word: np.ndarray, before: np.ndarray, after: np.ndarray, frequent: Frequent):
-        """Of training tokens: the word's hash and 32 bits of the hashes of the words before and after it.
-
-        Frequent words have only some of their tokens here; their totals are taken from ``frequent``.
-        """
-        trained = frequent.count > 0
-        found = np.union1d(word, frequent.words[trained])
-        rank, known = np.searchsorted(found, word), np.searchsorted(found, frequent.words[trained])
-        count = np.bincount(rank, minlength=len(found))
-        count[known] = frequent.count[trained]
-        self.words = EliasFano(found, _low_bits(len(found), 64))
-        self.count = _mapped(count)
-        # Neighbours are numbered from their word's place on, so that they rise over the whole level.
-        base = rank.astype(np.uint64) << np.uint64(32)
-        followers = np.unique(base[after != NOTHING] | after[after != NOTHING])
-        self.followers = EliasFano(followers, 32)
-        n_followers = np.bincount((followers >> np.uint64(32)).astype(np.int64), minlength=len(found))
-        n_followers[known] = frequent.followers[trained]
-        self.n_followers = _mapped(n_followers)
-        pairs, n = np.unique(base[before != NOTHING] | before[before != NOTHING], return_counts=True)
-        self.leaders = EliasFano(pairs, 32)
-        logs = np.log10(n - DISCOUNT)
-        # One byte each: exact for up to 256 distinct counts, else in equal steps.
-        levels = np.unique(logs)
-        self.codebook = levels if 0 < len(levels) <= 256 else np.linspace(*(levels[[0, -1]] if len(levels) else (0, 0)), 256)
-        nearest = np.searchsorted((self.codebook[1:] + self.codebook[:-1]) / 2, logs)
-        self.codes = _mapped(nearest.astype(np.uint8))
-
-    def parts(self, word: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's count in training, its share of the text's log10 probability, and whether that lacks
-        the common divisor of P(word)."""
-        at = self.words.find(word)
-        known = at >= 0
-        count = np.where(known, self.count[at], 0) if len(self.count) else np.zeros(len(word), np.int64)
-        base = np.maximum(at, 0).astype(np.uint64) << np.uint64(32)
-        pair = np.where(known, self.leaders.find(base | before), -1)
-        single = (pair < 0) & (before != NOTHING)
-        score = np.where(single, np.log10(count + 0.5), 0.0)
-        if len(self.codes):
-            score += np.where((pair >= 0) & (before != NOTHING), self.codebook[self.codes[pair]], 0.0)
-            leads = known & (after != NOTHING)
-            seen = self.followers.find(base | after) >= 0
-            weight = np.where(seen, 1.0, DISCOUNT * self.n_followers[at])
-            score += np.where(leads, np.log10(np.where(leads, weight / np.maximum(count, 1), 1.0)), 0.0)
-        return count, score, single
-
-
-def _short(hashes: np.ndarray) -> np.ndarray:
-    return np.maximum((hashes >> np.uint64(32)).astype(np.uint32), 1)
-
-
-@dataclass
-class Sequence:
-    """The tokens of some texts in order, each text between a begin and an end, with 32 bits of their neighbours' hashes."""
-
-    token: np.ndarray
-    before: np.ndarray
-    after: np.ndarray
-    text: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> Sequence:
-        found = words(texts, lower=True)
-        n = found.counts() + 2
-        first = np.cumsum(n) - n
-        token = np.empty(n.sum(), dtype=np.uint64)
-        token[first], token[first + n - 1] = BEGIN, END
-        inner = np.ones(len(token), dtype=bool)
-        inner[first] = inner[first + n - 1] = False
-        token[inner] = found.hashes()
-        short = _short(mix(token))
-        before, after = np.roll(short, 1), np.roll(short, -1)
-        before[first], after[first + n - 1] = NOTHING, NOTHING
-        return cls(token, before, after, np.repeat(np.arange(len(n), dtype=np.uint32), n))
-
-
-def _count_frequent(docs: DataFrame, size: int, limit: int) -> Frequent:
-    """All words and pairs with ``limit`` or more tokens in ``docs``, whose texts have ``size`` bytes.
-
-    Words with half as many may be among them: a piece of the texts reports a word only if it has its share of
-    half the limit there, so that a word of the limit lacks less than half of its tokens.
-    """
-    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch, size=COUNT_BYTES):
-                share = (pc.sum(pc.binary_length(piece.column("text"))).as_py() or 0) / max(size, 1)
-                token = np.concatenate((words(piece.column("text"), lower=True).hashes(), np.repeat([BEGIN, END], piece.num_rows)))
-                slot = (token >> np.uint64(46)).astype(np.int64)
-                # Words that share a slot are told apart only if together they are many.
-                many = np.bincount(slot, minlength=1 << 18) >= share * limit / 2
-                word, n = np.unique(token[many[slot]], return_counts=True)
-                keep = n >= share * limit / 2
-                yield pa.RecordBatch.from_arrays([pa.array(word[keep].view(np.int64)), pa.array(n[keep])], ["word", "n"])
-
-    found = docs.select("text").mapInArrow(often, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    listed = np.sort(np.array([r["word"] for r in found.where(F.col("n") >= limit / 2).collect()], dtype=np.int64).view(np.uint64))
-    count, followers = np.zeros(len(listed), np.int64), np.zeros(len(listed), np.int64)
-    if not len(listed):
-        return Frequent(listed, count, followers, np.zeros(0, np.uint64), count)
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch, size=COUNT_BYTES):
-                read = Sequence.of(piece.column("text"))
-                at = _places(listed, read.token)
-                here = at >= 0
-                pair, place, n = np.unique(at[here] << 32 | read.after[here], return_inverse=True, return_counts=True)
-                train = piece.column("train").to_numpy(zero_copy_only=False)[read.text[here]]
-                trained = np.bincount(place, weights=train, minlength=len(pair)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n), pa.array(trained)], ["pair", "n", "trained"])
-
-    pairs = (docs.select("text", "train").mapInArrow(follow, "pair long, n long, trained long")
-             .groupBy("pair").agg(F.sum("n").alias("n"), F.sum("trained").alias("trained")))
-    follows = "(pair & 4294967295) <> 0"
-    rows = pairs.groupBy(F.shiftright("pair", 32).alias("place")).agg(
-        F.sum("trained").alias("count"), F.expr(f"count_if(trained > 0 and {follows})").alias("followers"),
-        F.expr(f"collect_list(if(n >= {limit} and {follows}, struct(pair, trained), null))").alias("pairs")).collect()
-    for r in rows:
-        count[r["place"]], followers[r["place"]] = r["count"], r["followers"]
-    often_paired = np.array(sorted(tuple(p) for r in rows for p in r["pairs"]), dtype=np.int64).reshape(-1, 2)
-    return Frequent(listed, count, followers, often_paired[:, 0].astype(np.uint64), often_paired[:, 1])
-
-
-def _tokens(docs: DataFrame, buckets: int, frequent: Frequent) -> DataFrame:
-    """(bucket, words, n, before, after, text, keys, train, sums): tokens by word, packed; ``text`` is a place in ``keys``.
-
-    A frequent word's token is sent once for each neighbour, to a bucket chosen by both, unless their pair is
-    frequent too. What needs no bucket is added up in ``sums``, in rows without tokens.
-    """
-    names = ["bucket", "words", "n", "before", "after", "text", "keys", "train", "sums"]
-
-    def add_up(read: Sequence, at: np.ndarray, pair: np.ndarray, texts: int) -> np.ndarray:
-        """The sums of ``_score_bucket`` for frequent words and for frequent pairs, which start at ``pair`` >= 0."""
-        often, first = np.flatnonzero(at >= 0), np.flatnonzero(pair >= 0)
-        count, token = frequent.count[at[often]], read.token[often] != BEGIN
-        sums = np.zeros((6, texts))
-        for i, value in ((0, token * np.log10(count + 0.5)), (2, token), (3, token & (count > 0)), (5, ~token)):
-            sums[i] = np.bincount(read.text[often], weights=value, minlength=texts)
-        n, a, b = frequent.pair_count[pair[first]], at[first], at[first + 1]
-        leads = np.where(n > 0, 1.0, DISCOUNT * frequent.followers[a]) / np.maximum(frequent.count[a], 1)
-        value = np.where(n > 0, np.log10(np.maximum(n, 1) - DISCOUNT), np.log10(frequent.count[b] + 0.5))
-        value += np.log10(np.where(frequent.count[a] > 0, leads, 1.0))
-        sums[1] = np.bincount(read.text[first], weights=value, minlength=texts)
-        sums[4] = np.bincount(read.text[first], weights=n == 0, minlength=texts)
-        return sums
-
-    def pack(piece: pa.RecordBatch) -> pa.RecordBatch:
-        read = Sequence.of(piece.column("text"))
-        token, before, after, text = read.token, read.before, read.after, read.text
-        keys, train = piece.column("key").to_numpy(), piece.column("train").to_numpy(zero_copy_only=False)
-        bucket = (mix(token) % np.uint64(buckets)).astype(np.int32)
-        rows = []
-        if len(frequent.words):
-            at = _places(frequent.words, token)
-            often = at >= 0
-            pair = np.where(often & np.roll(often, -1) & (after != NOTHING),
-                            _places(frequent.pairs, np.maximum(at, 0).astype(np.uint64) << np.uint64(32) | after), -1)
-            sums = add_up(read, at, pair, len(keys))
-            rows.append((int(mix(keys[:1].view(np.uint64))[0] % np.uint64(buckets)), *[b""] * 5, keys.tobytes(), train.tobytes(), sums.tobytes()))
-            left = np.flatnonzero(often & (before != NOTHING) & (np.roll(pair, 1) < 0))
-            right = np.flatnonzero(often & (after != NOTHING) & (pair < 0))
-            whole, none = np.flatnonzero(~often), np.zeros(len(token), dtype=np.uint32)
-            beside = [(mix(token[i] ^ mix(near[i].astype(np.uint64))) % np.uint64(buckets)).astype(np.int32)
-                      for i, near in ((left, before), (right, after))]
-            bucket = np.concatenate((bucket[whole], *beside))
-            before = np.concatenate((before[whole], before[left], none[right]))
-            after = np.concatenate((after[whole], none[left], after[right]))
-            sent = np.concatenate((whole, left, right))
-            token, text = token[sent], text[sent]
-        order = np.lexsort((token, bucket))
-        token, bucket = token[order], bucket[order]
-        cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
-        for a, b in zip(cuts, cuts[1:]):
-            distinct, count = np.unique(token[a:b], return_counts=True)
-            used, place = np.unique(text[order[a:b]], return_inverse=True)
-            rows.append((int(bucket[a]), distinct.tobytes(), count.astype(np.uint32).tobytes(), before[order[a:b]].tobytes(),
-                         after[order[a:b]].tobytes(), place.astype(np.uint32).tobytes(), keys[used].tobytes(), train[used].tobytes(), b""))
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if i == 0 else pa.binary())
-                                           for i, c in enumerate(zip(*rows))], names)
+    """First words of pairs, and for each of them the words that follow it in training with quantised counts."""
 
+    def __init__(self, first: np.ndarray, then: np.ndarray, count: np.ndarray):
+        """Of pairs, which may repeat: the first word's hash, 32 bits of the second one's hash, and a count above 0."""
+        found, rank = np.unique(first, return_inverse=True)
+        self.found = found
+        self.words = EliasFano(found, _low_bits(len(found), 64))
+        # Followers are numbered from their word's place on, so that they rise over the whole level.
+        pairs, place = np.unique(rank.astype(np.uint64) << _HALF | then, return_inverse=True)
+        self.followers = EliasFano(pairs, 32)
+        self.codes = _mapped(quantise(np.bincount(place, weights=count, minlength=len(pairs))))
+        self.first = (pairs >> _HALF).astype(np.int64)
+
+    def find(self, first: np.ndarray, then: np.ndarray) -> np.ndarray:
+        """The quantised count of each pair, 0 if training lacks it."""
+        if not len(self.codes):
+            return np.zeros(len(first), dtype=np.uint16)
+        at = self.words.find(first)
+        pair = self.followers.find(np.maximum(at, 0).astype(np.uint64) << _HALF | then)
+        return np.where((at >= 0) & (pair >= 0), self.codes[pair], 0).astype(np.uint16)
+
+    def totals(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each first word with its distinct followers and the sum of their quantised counts."""
+        n = len(self.found)
+        total = np.bincount(self.first, weights=restore(self.codes), minlength=n)
+        return self.found, np.bincount(self.first, minlength=n), total.astype(np.int64)
+
+
+class Piece:
+    """Some texts as places in their own sorted vocabulary, read back from a row of ``_read``."""
+
+    def __init__(self, row: dict):
+        self.words = np.frombuffer(row["words"], dtype=np.uint64)
+        self.place = np.frombuffer(row["place"], dtype=_place_type(len(self.words))).astype(np.int64)
+        self.sizes = np.frombuffer(row["sizes"], dtype=np.uint32).astype(np.int64)
+        self.train = np.frombuffer(row["train"], dtype=bool)
+
+    def counts(self) -> np.ndarray:
+        """Training tokens of each word."""
+        return np.bincount(self.place[np.repeat(self.train, self.sizes)], minlength=len(self.words))
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of both words of each distinct pair, in order, and each token's pair with the word before it."""
+        before = np.roll(self.place, 1)
+        before[np.cumsum(self.sizes) - self.sizes] = np.searchsorted(self.words, BEGIN)
+        pair, at = np.unique(before << 32 | self.place, return_inverse=True)
+        return pair >> 32, pair & 0xFFFFFFFF, at
+
+    def buckets(self, first: np.ndarray, then: np.ndarray, buckets: int) -> np.ndarray:
+        """Each pair's bucket; it depends on both words, so that a frequent word's pairs are spread."""
+        return ((mix(self.words[first]) + self.words[then]) % np.uint64(buckets)).astype(np.int32)
+
+
+def _place_type(words_: int) -> type:
+    return np.uint16 if words_ <= 1 << 16 else np.uint32
+
+
+def _read(docs: DataFrame) -> DataFrame:
+    """(piece, doc_ids, train, sizes, place, words, tokens): pieces of the texts, each text with an end."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for piece in pieces(batch, size=PACK_BYTES):
-                yield pack(piece)
-
-    return docs.mapInArrow(run, "bucket int, words binary, n binary, before binary, after binary, text binary, "
-                                "keys binary, train binary, sums binary")
-
-
-def _score_bucket(table: pa.Table, frequent: Frequent) -> pa.Table:
-    """Builds a bucket's trie from its training tokens and adds up the parts of all its tokens by text."""
+            for piece in pieces(batch, size=PIECE_BYTES):
+                found = words(piece.column("text"), lower=True)
+                sizes = found.counts() + 1
+                inner = np.ones(sizes.sum() + 1, dtype=bool)
+                inner[np.cumsum(sizes) - 1] = inner[-1] = False
+                token = np.full(len(inner), END)
+                token[inner], token[-1] = found.hashes(), BEGIN
+                vocabulary, place = np.unique(token, return_inverse=True)
+                train = piece.column("train").to_numpy(zero_copy_only=False).astype(bool)
+                packed = (train, sizes.astype(np.uint32), place[:-1].astype(_place_type(len(vocabulary))), vocabulary)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number]), pa.array([piece.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                     *(pa.array([x.tobytes()], pa.binary()) for x in packed), pa.array([len(place) - 1])],
+                    ["piece", "doc_ids", "train", "sizes", "place", "words", "tokens"])
+                number += 1
+
+    return docs.mapInArrow(run, "piece long, doc_ids array<long>, train binary, sizes binary, place binary, words binary, tokens long")
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _pairs(texts: DataFrame, buckets: int) -> DataFrame:
+    """(bucket, piece, first, followers, then, count): each piece's distinct pairs, packed by bucket."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            piece = Piece(row)
+            first, then, at = piece.pairs()
+            count = np.bincount(at[np.repeat(piece.train, piece.sizes)], minlength=len(first)).astype(np.uint32)
+            short = (mix(piece.words) >> _HALF).astype(np.uint32)
+            bucket = piece.buckets(first, then, buckets)
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=buckets))
+            out = []
+            for a, b in zip(cuts, cuts[1:]):
+                here = order[a:b]
+                new = np.flatnonzero(np.diff(first[here], prepend=-1, append=-1))
+                out.append((int(bucket[here[0]]), row["piece"], piece.words[first[here[new[:-1]]]].tobytes(),
+                            np.diff(new).astype(np.uint32).tobytes(), short[then[here]].tobytes(), count[here].tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int64(), *[pa.binary()] * 4))],
+                                             ["bucket", "piece", "first", "followers", "then", "count"])
+
+    return texts.select("piece", "train", "sizes", "place", "words").mapInArrow(
+        run, "bucket int, piece long, first binary, followers binary, then binary, count binary")
+
+
+def _look_up(table: pa.Table) -> pa.Table:
+    """Builds a bucket's trie from its training pairs; returns each piece's codes, and the totals of first words."""
     def column(name: str, kind: type) -> list[np.ndarray]:
         return [np.frombuffer(b.as_buffer(), dtype=kind) for b in table[name]]
 
-    word = np.concatenate([np.repeat(w, n) for w, n in zip(column("words", np.uint64), column("n", np.uint32))])
-    before, after = (np.concatenate(column(c, np.uint32)) for c in ("before", "after"))
-    keys = column("keys", np.int64)
-    shift = np.cumsum([0, *map(len, keys)])
-    text = np.concatenate([t + np.int64(s) for t, s in zip(column("text", np.uint32), shift)])
-    train = np.concatenate(column("train", bool))[text]
-    trie = Trie(word[train], before[train], after[train], frequent)
-    sums = np.concatenate([s.reshape(6, -1) if len(s) else np.zeros((6, len(k)))
-                           for s, k in zip(column("sums", np.float64), keys)], axis=1)
-    for a in range(0, len(word), 1 << 18):
-        part = slice(a, a + (1 << 18))
-        count, score, single = trie.parts(word[part], before[part], after[part])
-        whole = _places(frequent.words, word[part]) < 0  # the others are counted where they are read
-        token = whole & (word[part] != BEGIN)
-        for i, value in enumerate((token * np.log10(count + 0.5), score, token, token & (count > 0), single, whole & ~token)):
-            sums[i] += np.bincount(text[part], weights=value, minlength=sums.shape[1])
-    own = ~np.isin([BEGIN], frequent.words)[0] and trie.words.find(np.array([BEGIN]))[0] >= 0
-    totals = [int((train & (word != BEGIN) & (_places(frequent.words, word) < 0)).sum()),
-              trie.words.n - int((frequent.count > 0).sum()) - int(own)]
-    return pa.table({"key": pa.array([*np.concatenate(keys).tolist(), None], pa.int64()),
-                     **{c: pa.array([*s.tolist(), float(t)]) for c, s, t in zip(("base", "score"), sums[:2], totals)},
-                     **{c: pa.array([*s.astype(np.int64).tolist(), 0]) for c, s in zip(
-                         ("n_tokens", "n_known", "n_single", "copies"), sums[2:])}})
+    then = column("then", np.uint32)
+    ends = np.cumsum([len(t) for t in then])
+    first = np.repeat(np.concatenate(column("first", np.uint64)), np.concatenate(column("followers", np.uint32)))
+    then, count = np.concatenate(then), np.concatenate(column("count", np.uint32))
+    trained = count > 0
+    trie = Trie(first[trained], then[trained], count[trained])
+    codes = np.concatenate([trie.find(first[a:a + (1 << 18)], then[a:a + (1 << 18)]) for a in range(0, len(first), 1 << 18)])
+    word, followers, total = trie.totals()
+    answers = pa.table({"piece": table["piece"], "bucket": table["bucket"],
+                        "codes": pa.array([c.tobytes() for c in np.split(codes, ends[:-1])], pa.binary())})
+    totals = pa.table({"word": word.view(np.int64), "followers": followers, "total": total})
+    return pa.concat_tables([answers, totals], promote_options="default")
+
+
+def _words(texts: DataFrame) -> DataFrame:
+    """(piece, word, count): the distinct words of each piece with their training tokens."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            piece = Piece(row)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(piece.words), row["piece"])), pa.array(piece.words.view(np.int64)),
+                                              pa.array(piece.counts())], ["piece", "word", "count"])
+
+    return texts.select("piece", "train", "sizes", "place", "words").mapInArrow(run, "piece long, word long, count long")
+
+
+def _score_piece(texts: pa.Table, known: pa.Table, buckets: int, divisor: float) -> pa.Table:
+    """Scores of a piece's texts from the codes of its pairs and the totals of its words."""
+    rows = texts.to_pylist()
+    row = next(r for r in rows if r["words"] is not None)
+    piece = Piece(row)
+    first, then, at = piece.pairs()
+    codes = np.empty(len(first), dtype=np.uint16)
+    answers = sorted((r["bucket"], r["codes"]) for r in rows if r["codes"] is not None)
+    codes[np.argsort(piece.buckets(first, then, buckets), kind="stable")] = np.frombuffer(b"".join(c for _, c in answers), np.uint16)
+    place = np.searchsorted(piece.words, known["word"].to_numpy().view(np.uint64))
+    count, followers, total = (np.zeros(len(piece.words)) for _ in range(3))
+    for name, values in (("count", count), ("followers", followers), ("total", total)):
+        values[place] = known[name].to_numpy()
+    single = (count + 0.5) / divisor
+    pair = np.maximum(restore(codes) - DISCOUNT, 0) + DISCOUNT * followers[first] * single[then]
+    pair = np.log10(np.where(total[first] > 0, pair / np.maximum(total[first], 1), single[then]))
+    text = np.repeat(np.arange(len(piece.sizes)), piece.sizes)
+
+    def add_up(values: np.ndarray) -> np.ndarray:
+        return np.bincount(text, weights=values, minlength=len(piece.sizes))
+
+    return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "train": piece.train, "n_tokens": piece.sizes,
+                     "n_known": add_up(count[piece.place] > 0).astype(np.int64),
+                     "base_score": add_up(np.log10(single)[piece.place]), "score": add_up(pair[at])})
 
 
 def score(docs: DataFrame, train: str) -> DataFrame:
@@ -346,23 +277,19 @@ def score(docs: DataFrame, train: str) -> DataFrame:
     half a count added to each, ``score`` that under the bigram model. A null text counts as empty; repeated
     rows are learned from each time. Without training rows every token is unknown.
     """
-    rows = docs.select("doc_id", "text", F.expr(f"coalesce({train}, false)").alias("train"), F.xxhash64("doc_id", "text").alias("key"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    frequent = _count_frequent(rows, size, FREQUENT_TOKENS)
-    parts = _tokens(rows.select("text", "train", "key"), size // BUCKET_BYTES + 1, frequent).groupBy("bucket").applyInArrow(
-        lambda table: _score_bucket(table, frequent), "key long, base double, score double, n_tokens long, n_known long, n_single long, copies long")
-    sums = materialize(parts.groupBy("key").agg(*(F.sum(c).alias(c) for c in parts.columns[1:])), "text-scores")
-    totals = sums.where("key is null").first()
-    n, distinct = (int(totals["base"]), int(totals["score"])) if totals else (0, 0)
-    often = frequent.count[(frequent.words != BEGIN) & (frequent.count > 0)]
-    n, distinct = n + int(often.sum()), distinct + len(often)
-    divisor = F.lit(float(np.log10(n + 0.5 * (distinct + 1))))
-
-    # Rows that repeat id and text were added up together; each has one begin.
-    def each(column: str) -> Column:
-        return F.try_divide(F.col(column), F.col("copies"))
-
-    return rows.select("doc_id", "train", "key").join(sums, "key").select(
-        "doc_id", "train", each("n_tokens").cast("long").alias("n_tokens"), each("n_known").cast("long").alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"), (each("base") - each("n_tokens") * divisor).alias("base_score"),
-        (each("score") - each("n_single") * divisor).alias("score"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.expr(f"coalesce({train}, false)").alias("train"))
+    texts = materialize(_read(rows), "text-pieces")
+    buckets = (texts.agg(F.sum("tokens")).first()[0] or 0) // BUCKET_TOKENS + 1
+    found = materialize(_pairs(texts, buckets).groupBy("bucket").applyInArrow(
+        _look_up, "piece long, bucket int, codes binary, word long, followers long, total long"), "text-pairs")
+    leading = found.where("word is not null").selectExpr("word", "0L as count", "followers", "total")
+    totals = materialize(_words(texts).where("count > 0").selectExpr("word", "count", "0L as followers", "0L as total").union(leading)
+                         .groupBy("word").agg(*(F.sum(c).alias(c) for c in ("count", "followers", "total"))), "text-words")
+    n, distinct = totals.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+    divisor = n + 0.5 * (distinct + 1)
+    known = _words(texts).select("piece", "word").join(totals, "word")
+    asked = texts.drop("tokens").unionByName(found.where("piece is not null").select("piece", "bucket", "codes"), allowMissingColumns=True)
+    return asked.groupBy("piece").cogroup(known.groupBy("piece")).applyInArrow(
+        lambda left, right: _score_piece(left, right, buckets, divisor),
+        "doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double").select(
+        "doc_id", "train", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")
