@@ -1,12 +1,12 @@
-"""Scores of texts under a smoothed bigram model kept in Elias-Fano tries, one for each share of the word pairs.
+"""Scores of texts under a smoothed bigram model kept in Elias-Fano tries, one for each share of its words and pairs.
 
-The model is interpolated: P(word | before) = (count of the pair - D + D * distinct followers * P(word)) / total,
-where ``total`` is the sum of the counts of all pairs that begin with ``before``. It adds up to 1 over the vocabulary
-and one unknown word.
+The model is interpolated: P(word | before) = (1 - s) * count of the pair / count of ``before`` + s * P(word), where
+the share s of single words falls as ``before`` gets more frequent. It adds up to 1 over the vocabulary and one unknown
+word, but for the rounding of counts from 2048 on, which is under a thousandth.
 
-Texts are read in pieces, and each piece asks once for each distinct pair and word it holds, however often they occur:
-pairs are looked up in the trie of their bucket, words in a table of totals. The answers meet again in the piece. A
-frequent word's pairs are spread over all buckets, so no task and no list on the driver grows with its count.
+Texts are read in pieces, and each piece asks once for each distinct word and pair it holds, however often they occur.
+The answers meet again in the piece. A frequent word's pairs are spread over all buckets, so no task and no list on the
+driver grows with its count.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,15 +24,14 @@ from pyspark.sql import functions as F
 from shopforge.llm.words import mix, pieces, words
 from shopforge.session import materialize
 
-#: Text bytes of a piece; the more, the fewer times a frequent pair travels. A longer single text is a piece of its own.
-PIECE_BYTES = 2 << 20
-#: Tokens whose distinct pairs one task holds at once.
-BUCKET_TOKENS = 4 << 20
-#: What absolute discounting takes off the count of every pair of words.
-DISCOUNT = 0.75
+#: Text bytes of a piece. A longer single text is a piece of its own.
+PIECE_BYTES = 1 << 20
+#: Text bytes whose distinct words and pairs one task holds at once.
+BUCKET_BYTES = 12 << 20
+#: The share of single words in the model after very frequent words, and the count after which it is halfway there.
+SINGLE_SHARE, SINGLE_COUNT = 0.2, 5
 #: Stand for the begin and the end of a text among word hashes.
 BEGIN, END = np.uint64(1), np.uint64(2)
-_LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
 
 
@@ -101,172 +101,180 @@ def restore(codes: np.ndarray) -> np.ndarray:
     return (codes.astype(np.int64) & 2047) << (codes.astype(np.int64) >> 11)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, those of equal weight together."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), 1)
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(width, -1).T).reshape(-1).view(kind)
+
+
 class Trie:
-    """First words of pairs, and for each of them the words that follow it in training with quantised counts."""
+    """Words with their counts in training, and the words that follow each of them with quantised counts.
+
+    A pair is known by 32 bits of each word's hash; among the pairs of one bucket, that tells them apart.
+    """
 
-    def __init__(self, first: np.ndarray, then: np.ndarray, count: np.ndarray):
-        """Of pairs, which may repeat: the first word's hash, 32 bits of the second one's hash, and a count above 0."""
-        found, rank = np.unique(first, return_inverse=True)
-        self.found = found
+    def __init__(self, word: np.ndarray, count: np.ndarray, first: np.ndarray, then: np.ndarray, pair_count: np.ndarray):
+        """Of training words and pairs, which may repeat; all counts are above 0."""
+        found, place = np.unique(word, return_inverse=True)
         self.words = EliasFano(found, _low_bits(len(found), 64))
-        # Followers are numbered from their word's place on, so that they rise over the whole level.
-        pairs, place = np.unique(rank.astype(np.uint64) << _HALF | then, return_inverse=True)
-        self.followers = EliasFano(pairs, 32)
-        self.codes = _mapped(quantise(np.bincount(place, weights=count, minlength=len(pairs))))
-        self.first = (pairs >> _HALF).astype(np.int64)
-
-    def find(self, first: np.ndarray, then: np.ndarray) -> np.ndarray:
-        """The quantised count of each pair, 0 if training lacks it."""
+        self.count = _mapped(np.bincount(place, weights=count, minlength=len(found)).astype(np.uint64))
+        pairs, place = np.unique(first.astype(np.uint64) << _HALF | then, return_inverse=True)
+        high = pairs >> _HALF
+        new = np.diff(high, prepend=high[:1]) > 0
+        self.leaders = EliasFano(np.unique(high), _low_bits(len(pairs), 32))
+        # Followers are numbered from their first word's place on, so that they rise over the whole level.
+        self.followers = EliasFano(np.cumsum(new).astype(np.uint64) << _HALF | pairs & np.uint64(0xFFFFFFFF), 32)
+        self.codes = _mapped(quantise(np.bincount(place, weights=pair_count, minlength=len(pairs))))
+
+    def find_words(self, word: np.ndarray) -> np.ndarray:
+        """Each word's count in training."""
+        at = self.words.find(word)
+        return np.where(at >= 0, self.count[at], 0).astype(np.uint64) if self.words.n else np.zeros(len(word), np.uint64)
+
+    def find_pairs(self, first: np.ndarray, then: np.ndarray) -> np.ndarray:
+        """Each pair's quantised count in training."""
         if not len(self.codes):
             return np.zeros(len(first), dtype=np.uint16)
-        at = self.words.find(first)
+        at = self.leaders.find(first.astype(np.uint64))
         pair = self.followers.find(np.maximum(at, 0).astype(np.uint64) << _HALF | then)
         return np.where((at >= 0) & (pair >= 0), self.codes[pair], 0).astype(np.uint16)
 
-    def totals(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each first word with its distinct followers and the sum of their quantised counts."""
-        n = len(self.found)
-        total = np.bincount(self.first, weights=restore(self.codes), minlength=n)
-        return self.found, np.bincount(self.first, minlength=n), total.astype(np.int64)
-
 
 class Piece:
-    """Some texts as places in their own sorted vocabulary, read back from a row of ``_read``."""
-
-    def __init__(self, row: dict):
-        self.words = np.frombuffer(row["words"], dtype=np.uint64)
-        self.place = np.frombuffer(row["place"], dtype=_place_type(len(self.words))).astype(np.int64)
-        self.sizes = np.frombuffer(row["sizes"], dtype=np.uint32).astype(np.int64)
-        self.train = np.frombuffer(row["train"], dtype=bool)
-
-    def counts(self) -> np.ndarray:
-        """Training tokens of each word."""
-        return np.bincount(self.place[np.repeat(self.train, self.sizes)], minlength=len(self.words))
+    """The distinct words and pairs of some texts, in order, and where each token has its own.
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The places of both words of each distinct pair, in order, and each token's pair with the word before it."""
-        before = np.roll(self.place, 1)
-        before[np.cumsum(self.sizes) - self.sizes] = np.searchsorted(self.words, BEGIN)
-        pair, at = np.unique(before << 32 | self.place, return_inverse=True)
-        return pair >> 32, pair & 0xFFFFFFFF, at
-
-    def buckets(self, first: np.ndarray, then: np.ndarray, buckets: int) -> np.ndarray:
-        """Each pair's bucket; it depends on both words, so that a frequent word's pairs are spread."""
-        return ((mix(self.words[first]) + self.words[then]) % np.uint64(buckets)).astype(np.int32)
+    ``row`` comes from ``_read``. ``word`` and ``pair`` hold one place for each token, ``first`` and ``then`` the
+    places of a pair's words.
+    """
 
+    def __init__(self, row: dict, buckets: int):
+        ends = np.concatenate(([0], np.cumsum(np.frombuffer(row["sizes"], dtype=np.uint32), dtype=np.int64)))
+        texts = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(zstandard.decompress(row["texts"])))
+        found = words(texts, lower=True)
+        self.sizes = found.counts() + 1
+        inner = np.ones(self.sizes.sum() + 1, dtype=bool)
+        inner[np.cumsum(self.sizes) - 1] = inner[-1] = False
+        token = np.full(len(inner), END)
+        token[inner], token[-1] = found.hashes(), BEGIN
+        self.words, place = np.unique(token, return_inverse=True)
+        self.word = place[:-1]
+        before = np.roll(self.word, 1)
+        before[np.cumsum(self.sizes) - self.sizes] = place[-1]
+        pairs, self.pair = np.unique(before << 32 | self.word, return_inverse=True)
+        self.first, self.then = pairs >> 32, pairs & 0xFFFFFFFF
+        self.train = np.frombuffer(row["train"], dtype=bool)
+        spread = mix(self.words)
+        self.word_bucket = (spread % np.uint64(buckets)).astype(np.int32)
+        # Both words choose a pair's bucket, so that a frequent word's pairs are spread.
+        self.pair_bucket = ((spread[self.first] + self.words[self.then]) % np.uint64(buckets)).astype(np.int32)
 
-def _place_type(words_: int) -> type:
-    return np.uint16 if words_ <= 1 << 16 else np.uint32
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often each word and each pair occurs in training; the begin counts once for each text."""
+        train = np.repeat(self.train, self.sizes)
+        count = np.bincount(self.word[train], minlength=len(self.words))
+        count[np.searchsorted(self.words, BEGIN)] = self.train.sum()
+        return count.astype(np.uint32), np.bincount(self.pair[train], minlength=len(self.first)).astype(np.uint32)
 
 
 def _read(docs: DataFrame) -> DataFrame:
-    """(piece, doc_ids, train, sizes, place, words, tokens): pieces of the texts, each text with an end."""
+    """(piece, doc_ids, train, sizes, texts, bytes): the texts in numbered pieces, compressed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for piece in pieces(batch, size=PIECE_BYTES):
-                found = words(piece.column("text"), lower=True)
-                sizes = found.counts() + 1
-                inner = np.ones(sizes.sum() + 1, dtype=bool)
-                inner[np.cumsum(sizes) - 1] = inner[-1] = False
-                token = np.full(len(inner), END)
-                token[inner], token[-1] = found.hashes(), BEGIN
-                vocabulary, place = np.unique(token, return_inverse=True)
+                texts = [t or b"" for t in piece.column("text").cast(pa.binary()).to_pylist()]
+                sizes = np.array([len(t) for t in texts], dtype=np.uint32)
                 train = piece.column("train").to_numpy(zero_copy_only=False).astype(bool)
-                packed = (train, sizes.astype(np.uint32), place[:-1].astype(_place_type(len(vocabulary))), vocabulary)
+                packed = (train.tobytes(), sizes.tobytes(), zstandard.compress(b"".join(texts), 3))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number]), pa.array([piece.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                     *(pa.array([x.tobytes()], pa.binary()) for x in packed), pa.array([len(place) - 1])],
-                    ["piece", "doc_ids", "train", "sizes", "place", "words", "tokens"])
+                     *(pa.array([x], pa.binary()) for x in packed), pa.array([int(sizes.sum(dtype=np.int64))])],
+                    ["piece", "doc_ids", "train", "sizes", "texts", "bytes"])
                 number += 1
 
-    return docs.mapInArrow(run, "piece long, doc_ids array<long>, train binary, sizes binary, place binary, words binary, tokens long")
+    return docs.mapInArrow(run, "piece long, doc_ids array<long>, train binary, sizes binary, texts binary, bytes long")
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            yield batch.slice(i, 1).to_pylist()[0]
+def _ask(texts: DataFrame, buckets: int) -> DataFrame:
+    """(bucket, piece, words, counts, first, then, pair_counts, pairs): each piece's distinct words and pairs by bucket."""
+    names = ["bucket", "piece", "words", "counts", "first", "then", "pair_counts", "pairs"]
 
+    def ask(row: dict) -> pa.RecordBatch:
+        piece = Piece(row, buckets)
+        count, pair_count = piece.counts()
+        short = (piece.words >> _HALF).astype(np.uint32)
+        word, pair = (np.argsort(b, kind="stable") for b in (piece.word_bucket, piece.pair_bucket))
+        every = np.arange(buckets + 1)
+        word_cut, pair_cut = np.searchsorted(piece.word_bucket[word], every), np.searchsorted(piece.pair_bucket[pair], every)
+        out = []
+        for i in np.flatnonzero(np.diff(word_cut) + np.diff(pair_cut)):
+            w, p = word[word_cut[i]:word_cut[i + 1]], pair[pair_cut[i]:pair_cut[i + 1]]
+            out.append((int(i), row["piece"], _pack(np.diff(piece.words[w], prepend=np.uint64(0))), _pack(count[w]),
+                        _pack(np.diff(short[piece.first[p]], prepend=np.uint32(0))), _pack(short[piece.then[p]]), _pack(pair_count[p]), len(p)))
+        kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 5, pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names)
 
-def _pairs(texts: DataFrame, buckets: int) -> DataFrame:
-    """(bucket, piece, first, followers, then, count): each piece's distinct pairs, packed by bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            piece = Piece(row)
-            first, then, at = piece.pairs()
-            count = np.bincount(at[np.repeat(piece.train, piece.sizes)], minlength=len(first)).astype(np.uint32)
-            short = (mix(piece.words) >> _HALF).astype(np.uint32)
-            bucket = piece.buckets(first, then, buckets)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=buckets))
-            out = []
-            for a, b in zip(cuts, cuts[1:]):
-                here = order[a:b]
-                new = np.flatnonzero(np.diff(first[here], prepend=-1, append=-1))
-                out.append((int(bucket[here[0]]), row["piece"], piece.words[first[here[new[:-1]]]].tobytes(),
-                            np.diff(new).astype(np.uint32).tobytes(), short[then[here]].tobytes(), count[here].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int64(), *[pa.binary()] * 4))],
-                                             ["bucket", "piece", "first", "followers", "then", "count"])
-
-    return texts.select("piece", "train", "sizes", "place", "words").mapInArrow(
-        run, "bucket int, piece long, first binary, followers binary, then binary, count binary")
-
-
-def _look_up(table: pa.Table) -> pa.Table:
-    """Builds a bucket's trie from its training pairs; returns each piece's codes, and the totals of first words."""
-    def column(name: str, kind: type) -> list[np.ndarray]:
-        return [np.frombuffer(b.as_buffer(), dtype=kind) for b in table[name]]
-
-    then = column("then", np.uint32)
-    ends = np.cumsum([len(t) for t in then])
-    first = np.repeat(np.concatenate(column("first", np.uint64)), np.concatenate(column("followers", np.uint32)))
-    then, count = np.concatenate(then), np.concatenate(column("count", np.uint32))
-    trained = count > 0
-    trie = Trie(first[trained], then[trained], count[trained])
-    codes = np.concatenate([trie.find(first[a:a + (1 << 18)], then[a:a + (1 << 18)]) for a in range(0, len(first), 1 << 18)])
-    word, followers, total = trie.totals()
-    answers = pa.table({"piece": table["piece"], "bucket": table["bucket"],
-                        "codes": pa.array([c.tobytes() for c in np.split(codes, ends[:-1])], pa.binary())})
-    totals = pa.table({"word": word.view(np.int64), "followers": followers, "total": total})
-    return pa.concat_tables([answers, totals], promote_options="default")
-
-
-def _words(texts: DataFrame) -> DataFrame:
-    """(piece, word, count): the distinct words of each piece with their training tokens."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            piece = Piece(row)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(piece.words), row["piece"])), pa.array(piece.words.view(np.int64)),
-                                              pa.array(piece.counts())], ["piece", "word", "count"])
-
-    return texts.select("piece", "train", "sizes", "place", "words").mapInArrow(run, "piece long, word long, count long")
-
-
-def _score_piece(texts: pa.Table, known: pa.Table, buckets: int, divisor: float) -> pa.Table:
-    """Scores of a piece's texts from the codes of its pairs and the totals of its words."""
-    rows = texts.to_pylist()
-    row = next(r for r in rows if r["words"] is not None)
-    piece = Piece(row)
-    first, then, at = piece.pairs()
-    codes = np.empty(len(first), dtype=np.uint16)
-    answers = sorted((r["bucket"], r["codes"]) for r in rows if r["codes"] is not None)
-    codes[np.argsort(piece.buckets(first, then, buckets), kind="stable")] = np.frombuffer(b"".join(c for _, c in answers), np.uint16)
-    place = np.searchsorted(piece.words, known["word"].to_numpy().view(np.uint64))
-    count, followers, total = (np.zeros(len(piece.words)) for _ in range(3))
-    for name, values in (("count", count), ("followers", followers), ("total", total)):
-        values[place] = known[name].to_numpy()
-    single = (count + 0.5) / divisor
-    pair = np.maximum(restore(codes) - DISCOUNT, 0) + DISCOUNT * followers[first] * single[then]
-    pair = np.log10(np.where(total[first] > 0, pair / np.maximum(total[first], 1), single[then]))
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield ask(batch.slice(i, 1).to_pylist()[0])
+
+    return texts.select("piece", "train", "sizes", "texts").mapInArrow(
+        run, "bucket int, piece long, words binary, counts binary, first binary, then binary, pair_counts binary, pairs long")
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """Builds a bucket's trie from its training counts, and looks up what each piece asks for.
+
+    One more row, without a piece, has the bucket's training tokens and distinct words.
+    """
+    def column(name: str, kind: type, rising: bool = False) -> list[np.ndarray]:
+        found = [_unpack(b.as_py(), kind) for b in table[name]]
+        return [np.cumsum(f, dtype=kind) for f in found] if rising else found
+
+    word, first = column("words", np.uint64, True), column("first", np.uint32, True)
+    word_ends, pair_ends = (np.cumsum([len(x) for x in c])[:-1] for c in (word, first))
+    word, first = np.concatenate(word), np.concatenate(first)
+    count, then, pair_count = (np.concatenate(column(c, np.uint32)) for c in ("counts", "then", "pair_counts"))
+    known, paired = count > 0, pair_count > 0
+    trie = Trie(word[known], count[known], first[paired], then[paired], pair_count[paired])
+    step = 1 << 17
+    counts = [trie.find_words(word[a:a + step]) for a in range(0, len(word), step)]
+    codes = [trie.find_pairs(first[a:a + step], then[a:a + step]) for a in range(0, len(first), step)]
+    counts, codes = np.concatenate([np.zeros(0, np.uint64), *counts]), np.concatenate([np.zeros(0, np.uint16), *codes])
+    begins = trie.words.find(np.array([BEGIN]))[0] >= 0
+    return pa.table({
+        "piece": pa.array([*table["piece"].to_pylist(), None], pa.int64()), "bucket": pa.array([*table["bucket"].to_pylist(), None], pa.int32()),
+        "counts": pa.array([*map(_pack, np.split(counts, word_ends)), None], pa.binary()),
+        "codes": pa.array([*map(_pack, np.split(codes, pair_ends)), None], pa.binary()),
+        "tokens": pa.array([None] * len(table) + [int(count[word != BEGIN].sum(dtype=np.int64))], pa.int64()),
+        "distinct": pa.array([None] * len(table) + [trie.words.n - int(begins)], pa.int64())})
+
+
+def _score_piece(table: pa.Table, buckets: int, divisor: float) -> pa.Table:
+    """Scores of a piece's texts from the counts of its words and pairs."""
+    rows = table.to_pylist()
+    row = next(r for r in rows if r["texts"] is not None)
+    piece = Piece(row, buckets)
+    answers = sorted((r["bucket"], r["counts"], r["codes"]) for r in rows if r["codes"] is not None)
+    count, codes = np.empty(len(piece.words)), np.empty(len(piece.first), dtype=np.uint16)
+    count[np.argsort(piece.word_bucket, kind="stable")] = np.concatenate([_unpack(c, np.uint64) for _, c, _ in answers])
+    codes[np.argsort(piece.pair_bucket, kind="stable")] = np.concatenate([_unpack(c, np.uint16) for _, _, c in answers])
+    single, before = (count + 0.5) / divisor, count[piece.first]
+    share = np.where(before > 0, SINGLE_SHARE + (1 - SINGLE_SHARE) * SINGLE_COUNT / (before + SINGLE_COUNT), 1)
+    pair = np.log10((1 - share) * restore(codes) / np.maximum(before, 1) + share * single[piece.then])
     text = np.repeat(np.arange(len(piece.sizes)), piece.sizes)
 
     def add_up(values: np.ndarray) -> np.ndarray:
         return np.bincount(text, weights=values, minlength=len(piece.sizes))
 
     return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "train": piece.train, "n_tokens": piece.sizes,
-                     "n_known": add_up(count[piece.place] > 0).astype(np.int64),
-                     "base_score": add_up(np.log10(single)[piece.place]), "score": add_up(pair[at])})
+                     "n_known": add_up(count[piece.word] > 0).astype(np.int64),
+                     "base_score": add_up(np.log10(single)[piece.word]), "score": add_up(pair[piece.pair])})
 
 
 def score(docs: DataFrame, train: str) -> DataFrame:
@@ -279,17 +287,14 @@ def score(docs: DataFrame, train: str) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.expr(f"coalesce({train}, false)").alias("train"))
     texts = materialize(_read(rows), "text-pieces")
-    buckets = (texts.agg(F.sum("tokens")).first()[0] or 0) // BUCKET_TOKENS + 1
-    found = materialize(_pairs(texts, buckets).groupBy("bucket").applyInArrow(
-        _look_up, "piece long, bucket int, codes binary, word long, followers long, total long"), "text-pairs")
-    leading = found.where("word is not null").selectExpr("word", "0L as count", "followers", "total")
-    totals = materialize(_words(texts).where("count > 0").selectExpr("word", "count", "0L as followers", "0L as total").union(leading)
-                         .groupBy("word").agg(*(F.sum(c).alias(c) for c in ("count", "followers", "total"))), "text-words")
-    n, distinct = totals.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+    buckets = (texts.agg(F.sum("bytes")).first()[0] or 0) // BUCKET_BYTES + 1
+    answers = materialize(_ask(texts, buckets).groupBy("bucket").applyInArrow(
+        _answer, "piece long, bucket int, counts binary, codes binary, tokens long, distinct long"), "text-answers")
+    n, distinct = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "distinct"))).first()
     divisor = n + 0.5 * (distinct + 1)
-    known = _words(texts).select("piece", "word").join(totals, "word")
-    asked = texts.drop("tokens").unionByName(found.where("piece is not null").select("piece", "bucket", "codes"), allowMissingColumns=True)
-    return asked.groupBy("piece").cogroup(known.groupBy("piece")).applyInArrow(
-        lambda left, right: _score_piece(left, right, buckets, divisor),
+    both = texts.drop("bytes").unionByName(
+        answers.where("piece is not null").select("piece", "bucket", "counts", "codes"), allowMissingColumns=True)
+    return both.groupBy("piece").applyInArrow(
+        lambda table: _score_piece(table, buckets, divisor),
         "doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double").select(
         "doc_id", "train", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")
