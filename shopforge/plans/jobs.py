@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from shopforge.functions import calendar, draws
 from shopforge.functions.skew import heavy_keys, join_spread
 from shopforge.functions.uris import uri_parts
-from shopforge.operators import catalog, customers, events, lifecycle, orders, paths, sessions, stock, timeseries, visitors
-from shopforge.plans import reports, warehouse
+from shopforge.operators import catalog, clickstream, customers, events, lifecycle, orders, paths, sessions, stock, timeseries, visitors
+from shopforge.plans import checks, reports, warehouse
 from shopforge.session import materialize, output_dir
 from shopforge.sources import contracts, folders, tables, writers
 from shopforge.streaming import tables as streams
@@ -678,12 +678,29 @@ def upsert_users_incremental(spark, root, seed: int = 37):
 
 
 # ------------------------------------------------------------------------------------------- generator
-def generate_dataset(spark, root, as_of: str = AS_OF, seed: int = 71, only: list[str] | None = None):
-    """Simulate the shop from the demand settings, catalog, cities and name lists; write the six tables."""
+def synthesize_clickstream(spark, root, seed: int = 83, weights: dict[str, DataFrame] | None = None):
+    """As many new sessions as were observed, with the same habits; ``weights`` replaces tables of observed ones."""
+    seen = materialize(clean(spark, root, ["event_id", "session_id", "created_at", "event_type", "traffic_source"]), "clean-events")
+    starts = materialize(clickstream.session_starts(seen), "session-starts")
+    return clickstream.synthesize(spark, starts.count(), clickstream.observed_weights(seen, starts) | (weights or {}), seed)
+
+
+def generate_dataset(spark, root, as_of: str = AS_OF, seed: int = 71, only: list[str] | None = None, out: str | None = None):
+    """Simulate the shop from the demand settings, catalog, cities and name lists; write the six tables.
+
+    They go to ``out``, or to a new folder.
+    """
     from shopforge.plans import dataset
     feed = spark.read.schema(tables.PRODUCT_FEED_SCHEMA).parquet(tables.table_path(root, "product_feed"))
     return dataset.generate(spark, tables.read_table(spark, root, "demand_series"), feed,
                             tables.read_table(spark, root, "centers"), tables.read_table(spark, root, "cities"),
-                            tables.read_table(spark, root, "name_lines"), output_dir(spark, "dataset"), as_of, seed,
-                            only)
+                            tables.read_table(spark, root, "name_lines"), out or output_dir(spark, "dataset"), as_of,
+                            seed, only)
+
+
+def generated_table_invariants(spark, root, as_of: str = AS_OF, seed: int = 71):
+    """Generate the six tables and count, check by check, the rows that break a key or a count."""
+    out = output_dir(spark, "dataset")
+    written = generate_dataset(spark, root, as_of, seed, out=out).collect()
+    return checks.table_invariants({r["table_name"]: spark.read.parquet(f"{out}/{r['table_name']}") for r in written})
 

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shopforge.plans import jobs
+from shopforge.plans import checks, jobs
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +39,29 @@ def test_tables_and_keys(spark, generated):
     assert t["distribution_centers"].count() == 10
     assert t["events"].filter(~F.col("event_type").isin("Home", "Category", "Brand", "Product", "Cart", "Purchase",
                                                         "History", "Cancel", "Return", "Login", "Register")).count() == 0
+
+
+def test_invariants_hold_and_notice_damage(spark, generated):
+    whole = _tables(spark)
+
+    def violations(**damaged):
+        return {r["check_name"]: r["violations"] for r in checks.table_invariants(whole | damaged).collect() if r["violations"]}
+
+    found = checks.table_invariants(whole).collect()
+    assert len(found) == 9 and all(r["rows_checked"] == generated[_checked(r["check_name"])] > 0 for r in found)
+    assert violations() == {}
+    users, items, stock = whole["users"], whole["order_items"], whole["inventory_items"]
+    assert violations(users=users.where("id <> 1"))["users_ids"] == 2  # 1 is missing, the last id is above the count
+    assert violations(users=users.unionByName(users.where("id = 1")))["users_ids"] == 3
+    first = items.agg(F.min("user_id"), F.min("inventory_item_id")).first()
+    assert violations(users=users.where(F.col("id") != first[0]))["order_items_users"] == items.where(F.col("user_id") == first[0]).count()
+    sold = F.col("id") == first[1]
+    assert violations(inventory_items=stock.withColumn("sold_at", F.when(~sold, F.col("sold_at")))) == {"order_items_sold_units": 1}
+    assert violations(order_items=items.withColumn("inventory_item_id", F.nullif("inventory_item_id", F.lit(first[1])))) == {
+        "order_items_sold_units": 2}
+    assert violations(distribution_centers=whole["distribution_centers"].where("id <> 3"))["products_centers"] > 0
+
+
+def _checked(name: str) -> str:
+    """The table that a check's name starts with."""
+    return max((t for t in ["events", "users", "order_items", "inventory_items", "products"] if name.startswith(t)), key=len)
