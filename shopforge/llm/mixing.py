@@ -1,8 +1,8 @@
 """Mixing documents to target shares of tokens by iterative proportional fitting.
 
-Tokens are summed by source, language and topic. The weights of these cells are then scaled to the target
-shares of one dimension after the other until all of them hold, and documents are drawn with the probability
-that their cell's weight gives.
+Tokens are summed by source, language and topic. The chances of these cells are then scaled to the target
+shares of one dimension after the other until all of them hold, and documents are drawn with their cell's chance.
+No chance exceeds 1, which each step takes into account.
 """
 
 from __future__ import annotations
@@ -55,77 +55,126 @@ def _draw() -> Column:
     return (F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)).alias("draw")
 
 
-def rake(cells: DataFrame, flatten: float = 0.7, tolerance: float = 1e-3) -> DataFrame:
-    """``cells`` (the dimensions, tokens) with ``weight``: tokens scaled to the target shares of every dimension.
+def _fill(rows: DataFrame, part: str, goal: str) -> DataFrame:
+    """Scales ``ratio`` so that in each part tokens * least(1, ratio) adds up to ``goal``, as far as it can.
 
-    A value's target is its share of all tokens to the power ``flatten``, scaled to sum to one: 1 keeps the
-    corpus as it is, 0 makes all values equal. Fitting ends when no share is off by more than ``tolerance``
-    of itself. Targets can contradict each other, as when a source is the only one in its language; fitting
-    then ends when a round over all dimensions moves under a tenth of ``tolerance`` of all tokens. Cells
-    without tokens get weight 0.
+    Were the rows above some ratio the ones kept whole, the others would need a certain factor. The largest such
+    factor is the one that holds.
+    """
+    rising = Window.partitionBy(part).orderBy("ratio").rowsBetween(Window.unboundedPreceding, 0)
+    whole = F.sum("tokens").over(Window.partitionBy(part)) - F.sum("tokens").over(rising)
+    rest = F.sum(F.col("tokens") * F.col("ratio")).over(rising)
+    scaled = rows.withColumn("scale", (F.col(goal) - whole) / F.nullif(rest, F.lit(0.0)))
+    best = F.greatest(F.max("scale").over(Window.partitionBy(part)), F.lit(0.0))
+    return scaled.withColumn("ratio", F.col("ratio") * F.coalesce(best, F.lit(0.0))).drop("scale")
+
+
+def goals(cells: DataFrame, keep: float, flatten: float, targets: dict[str, dict[str, float]]) -> DataFrame:
+    """(dimension, value, tokens, target, goal) for each value: its share of the sample, and the tokens to draw for it.
+
+    A value without enough tokens for its share gives all it has; the others then share the rest.
+    """
+    found = None
+    for d in DIMENSIONS:
+        want = F.pow("tokens", F.lit(flatten))
+        if d in targets:
+            want = F.coalesce(F.create_map(*(F.lit(x) for pair in targets[d].items() for x in pair))[F.col("value")], F.lit(0.0))
+        values = cells.groupBy(F.col(d).alias("value")).agg(F.sum("tokens").alias("tokens")).select(
+            F.lit(d).alias("dimension"), "value", "tokens", want.cast("double").alias("want"))
+        found = values if found is None else found.unionByName(values)
+    every = Window.partitionBy("dimension")
+    ready = found.withColumns({"ratio": F.coalesce(F.col("want") / F.nullif("tokens", F.lit(0)), F.lit(0.0)),
+                               "all": F.sum("tokens").over(every) * keep,
+                               "target": F.col("want") / F.nullif(F.sum("want").over(every), F.lit(0.0))})
+    return _fill(ready, "dimension", "all").select(
+        "dimension", "value", "tokens", "target", (F.col("tokens") * F.least(F.lit(1.0), "ratio")).alias("goal"))
+
+
+def rake(cells: DataFrame, goals: DataFrame, tolerance: float = 1e-3) -> DataFrame:
+    """``cells`` (the dimensions, tokens) with the ``probability`` to draw a token, 1 at most, that meets all ``goals``.
+
+    Fitting ends when no value's tokens are off by more than ``tolerance`` of its goal. Goals can contradict each
+    other, as when a source is the only one in its language; fitting then ends when a round over all dimensions
+    moves under a tenth of ``tolerance`` of all tokens. Cells without tokens get probability 0.
     """
     count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
-    cells = cells.withColumn("weight", F.col("tokens").cast("double"))
     if not total:
-        return cells
+        return cells.withColumn("probability", F.lit(0.0))
     parts = 1 + count // CELLS_PER_TASK
-
-    def held(name: str) -> Column:
-        return F.nullif(F.sum("weight").over(Window.partitionBy(name)), F.lit(0.0))
-
-    cells = materialize(cells.coalesce(parts).withColumns({f"held_{d}": held(d) for d in DIMENSIONS}), "shares")
-    goals = {d: F.pow(F.col(f"held_{d}") / total, F.lit(flatten)) for d in DIMENSIONS}
-    # A value's cells hold all of its weight, so each value counts once here.
-    whole = cells.agg(*(F.sum(goals[d] * F.col("weight") / F.col(f"held_{d}")) for d in DIMENSIONS)).first()
-    cells = cells.select(*DIMENSIONS, "tokens", "weight",
-                         *((goals[d] / w * total).alias(f"to_{d}") for d, w in zip(DIMENSIONS, whole)))
+    cells = cells.withColumn("ratio", F.when(F.col("tokens") > 0, 1.0).otherwise(0.0))
+    for d in DIMENSIONS:
+        cells = cells.join(goals.where(F.col("dimension") == d).select(F.col("value").alias(d), F.col("goal").alias(f"to_{d}")), d)
+    cells, drawn = materialize(cells, "shares"), F.col("tokens") * F.least(F.lit(1.0), "ratio")
     while True:
         cells = cells.coalesce(parts)
         for _ in range(ROUNDS_PER_JOB):
-            cells = cells.withColumns({"before": F.col("weight"), "off": F.lit(0.0)})
-            for name in DIMENSIONS:
-                cells = cells.withColumn("scale", F.coalesce(F.col(f"to_{name}") / held(name), F.lit(0.0))).withColumns({
-                    "weight": F.col("weight") * F.col("scale"),
-                    "off": F.greatest("off", F.when(F.col("weight") > 0, F.abs(F.col("scale") - 1)))})
-        cells = materialize(cells.drop("scale"), "raked")
-        off, moved = cells.agg(F.max("off"), F.sum(F.abs(F.col("weight") - F.col("before")))).first()
-        if off <= tolerance or moved <= tolerance / 10 * total:
-            return cells.select(*DIMENSIONS, "tokens", "weight")
-
-
-def probabilities(cells: DataFrame, keep: float) -> DataFrame:
-    """(the dimensions, probability): in proportion to weight by token, 1 at most, for ``keep`` of all tokens."""
-    ratio = F.coalesce(F.col("weight") / F.nullif("tokens", F.lit(0)), F.lit(0.0))
-    low, high = 2.0**-20, 2.0**40
-    for _ in range(4):  # narrows the factor down to a 32nd of the exponent's range each time
-        factors = [low * (high / low) ** (i / 32) for i in range(33)]
-        kept = cells.agg(F.sum("tokens"), *(F.sum(F.least(F.lit(1.0), ratio * f) * F.col("tokens")) for f in factors)).first()
-        at = next((i for i, tokens in enumerate(kept[1:]) if (tokens or 0) >= keep * (kept[0] or 0)), 32)
-        low, high = factors[max(at - 1, 0)], factors[max(at, 1)]
-    return cells.select(*DIMENSIONS, F.least(F.lit(1.0), ratio * high).alias("probability"))
-
-
-def _chances(rows: DataFrame, keep: float, flatten: float) -> DataFrame:
+            cells = cells.withColumn("before", drawn)
+            for d in DIMENSIONS:
+                cells = _fill(cells, d, f"to_{d}")
+        off = [F.abs(F.sum(drawn).over(Window.partitionBy(d)) / F.nullif(f"to_{d}", F.lit(0.0)) - 1) for d in DIMENSIONS]
+        cells = materialize(cells.withColumn("off", F.greatest(*off)), "raked")
+        off, moved = cells.agg(F.max("off"), F.sum(F.abs(drawn - F.col("before")))).first()
+        if (off or 0) <= tolerance or moved <= tolerance / 10 * total:
+            return cells.select(*DIMENSIONS, "tokens", F.least(F.lit(1.0), "ratio").alias("probability"))
+        cells = cells.drop("before", "off")
+
+
+def shares(raked: DataFrame, goals: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """(dimension, value, tokens, target, share, met): each value's expected share of the sample beside its target.
+
+    ``met`` is false where the corpus has too few tokens of a value, or where targets contradict each other.
+    """
+    drawn = F.col("tokens") * F.col("probability")
+    total = raked.agg(F.sum(drawn)).first()[0]
+    values = F.explode(F.array(*(F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in DIMENSIONS)))
+    found = raked.select(values.alias("v"), drawn.alias("drawn")).groupBy("v.dimension", "v.value").agg(
+        (F.sum("drawn") / F.nullif(F.lit(total), F.lit(0.0))).alias("share"))
+    return goals.join(found, ["dimension", "value"]).select(
+        "dimension", "value", "tokens", "target", "share",
+        F.coalesce(F.abs(F.col("share") - F.col("target")) <= tolerance * F.col("target"), F.lit(False)).alias("met"))
+
+
+def fit(cells: DataFrame, keep: float = 0.5, flatten: float = 0.7,
+        targets: dict[str, dict[str, float]] | None = None) -> tuple[DataFrame, DataFrame]:
+    """``rake`` and its ``goals`` for a sample of the share ``keep`` of all tokens.
+
+    ``targets`` has the shares wanted for the values of a dimension (others of it get none), on any scale. In other
+    dimensions a value's target is in proportion to its tokens to the power ``flatten``: 1 keeps the corpus as it is,
+    0 makes all values equal.
+    """
+    wanted = materialize(goals(cells, keep, flatten, targets or {}), "goals")
+    return rake(cells, wanted), wanted
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    return materialize(rows.groupBy("cell").agg(F.sum("tokens").alias("tokens")).select("cell.*", "tokens"), "cells")
+
+
+def _chances(rows: DataFrame, keep: float, flatten: float, targets: dict | None) -> DataFrame:
     """(cell, probability) for the cells of ``rows`` (cell, tokens), marked for broadcast if they are few."""
-    cells = materialize(rows.groupBy("cell").agg(F.sum("tokens").alias("tokens")).select("cell.*", "tokens"), "cells")
-    found = materialize(probabilities(rake(cells, flatten), keep), "chances").select(
-        F.struct(*DIMENSIONS).alias("cell"), "probability")
+    found = fit(_cells(rows), keep, flatten, targets)[0].select(F.struct(*DIMENSIONS).alias("cell"), "probability")
     return F.broadcast(found) if found.count() <= MAX_BROADCAST_CELLS else found
 
 
-def mix(docs: DataFrame, keep: float = 0.5, flatten: float = 0.7) -> DataFrame:
+def report(docs: DataFrame, keep: float = 0.5, flatten: float = 0.7, targets: dict | None = None) -> DataFrame:
+    """``shares`` of the sample that ``mix`` would draw from ``docs``."""
+    return shares(*fit(_cells(docs.select(_cell(), tokens("text").alias("tokens"))), keep, flatten, targets))
+
+
+def mix(docs: DataFrame, keep: float = 0.5, flatten: float = 0.7, targets: dict | None = None) -> DataFrame:
     """(doc_id, source, lang, topic, tokens, probability, sampled) for every row of ``docs``.
 
     Null sources and languages count as a value of their own, named ''; documents without words are in no share
-    and are never sampled unless their cell is. Repeated rows are drawn together. Texts are read once.
+    and are never sampled unless their cell is. Repeated rows are drawn together. Texts are read once. See ``fit`` for
+    the options.
     """
     rows = materialize(docs.select("doc_id", _cell(), tokens("text").alias("tokens"), _draw()), "mix-rows")
-    return rows.join(_chances(rows, keep, flatten), "cell").select(
+    return rows.join(_chances(rows, keep, flatten, targets), "cell").select(
         "doc_id", "cell.*", "tokens", "probability", (F.col("draw") < F.col("probability")).alias("sampled"))
 
 
-def sample(docs: DataFrame, keep: float = 0.5, flatten: float = 0.7) -> DataFrame:
+def sample(docs: DataFrame, keep: float = 0.5, flatten: float = 0.7, targets: dict | None = None) -> DataFrame:
     """The rows of ``docs``, with their columns, that ``mix`` samples."""
-    chances = _chances(docs.select(_cell(), tokens("text").alias("tokens")), keep, flatten)
+    chances = _chances(docs.select(_cell(), tokens("text").alias("tokens")), keep, flatten, targets)
     rated = docs.select(_cell(), _draw(), F.struct(*docs.columns).alias("row")).join(chances, "cell")
     return rated.where("draw < probability").select("row.*")
