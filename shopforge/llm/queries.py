@@ -47,9 +47,13 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
                         "margin", "accepted")
 
 
-def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in each document: counts by kind and all spans as kind:start:end."""
-    found = secrets.findings(_table(spark, folder, "documents"))
+def secret_spans(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in each document: counts by kind and all spans as kind:start:end.
+
+    With a folder for the ledger, only contents that no earlier run has scanned are scanned.
+    """
+    docs = _table(spark, folder, "documents")
+    found = secrets.findings_since(docs, ledger) if ledger else secrets.findings(docs)
     text = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     def count(kind: str) -> Column:

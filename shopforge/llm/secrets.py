@@ -7,10 +7,13 @@ document or path that holds the content.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopforge.session import materialize
+from shopforge.sources.folders import names_in
 
 #: (kind, pattern, the group whose length counts, its least length), in the order of findings at one place.
 RULES = [
@@ -66,6 +69,13 @@ def scan(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
         F.coalesce("spans", F.array().cast(f"array<{SPAN}>")).alias("spans"))
 
 
+def _joined(docs: DataFrame, known: DataFrame) -> DataFrame:
+    # Only contents with findings are looked up: the rest has none.
+    known = known.where(F.size("spans") > 0).select("blob", "spans")
+    return docs.select("doc_id", blob().alias("blob")).join(known, "blob", "left").select(
+        "doc_id", "blob", F.coalesce("spans", F.array().cast(f"array<{SPAN}>")).alias("spans"))
+
+
 def findings(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """(doc_id, blob, spans) for every row of ``docs``, after scanning what the ledger lacks.
 
@@ -73,9 +83,23 @@ def findings(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     are read.
     """
     fresh = materialize(scan(docs, ledger), "secrets-ledger")
-    known = fresh if ledger is None else fresh.unionByName(
-        ledger.where(F.col("rules_version") == RULES_VERSION).select(*fresh.columns))
-    # Only contents with findings are looked up: the rest has none.
-    known = known.where(F.size("spans") > 0).select("blob", "spans")
-    return docs.select("doc_id", blob().alias("blob")).join(known, "blob", "left").select(
-        "doc_id", "blob", F.coalesce("spans", F.array().cast(f"array<{SPAN}>")).alias("spans"))
+    return _joined(docs, fresh if ledger is None else fresh.unionByName(
+        ledger.where(F.col("rules_version") == RULES_VERSION).select(*fresh.columns)))
+
+
+def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """What all scans that ended well have added to the ledger in ``folder``; no rows if there are none."""
+    scans = [f"{folder}/{name}" for name in names_in(spark, folder) if "_SUCCESS" in names_in(spark, f"{folder}/{name}")]
+    schema = f"blob string, rules_version string, spans array<{SPAN}>"
+    return spark.read.schema(schema).parquet(*scans) if scans else spark.createDataFrame([], schema)
+
+
+def findings_since(docs: DataFrame, folder: str) -> DataFrame:
+    """``findings`` with the ledger in ``folder``, to which each run adds the contents that it was the first to scan.
+
+    Two runs at once may scan the same content; it then has equal rows, which count once.
+    """
+    spark = docs.sparkSession
+    scan(docs, read_ledger(spark, folder)).write.parquet(f"{folder}/scan-{uuid.uuid4().hex}")
+    known = read_ledger(spark, folder).where(F.col("rules_version") == RULES_VERSION)
+    return _joined(docs, known.where(F.size("spans") > 0).dropDuplicates(["blob"]))
