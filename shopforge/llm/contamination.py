@@ -96,7 +96,10 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return compared.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
-def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows, with all of their columns, of documents that hold no benchmark passage; rows without an id stay."""
-    found = overlaps(docs, benchmark).select("doc_id").distinct()
+def keep_clean(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_CHANGED_WORDS) -> DataFrame:
+    """The rows, with all of their columns, of documents that hold no benchmark passage; rows without an id stay.
+
+    Items of fewer than ``min_words`` words are everyday phrases and reject nothing; ``overlaps`` reports them.
+    """
+    found = overlaps(docs, benchmark.where(F.size(_words()) >= min_words)).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)

@@ -123,6 +123,7 @@ def keep_one(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     best = (found.groupBy("component_id", F.when(F.isnull("component_id"), F.col("fp")).alias("no_id"))
             .agg(F.min(F.struct(F.isnull("doc_id").alias("last"), "_id", "text_hash")).alias("best"))
             .select("best._id", F.col("best.text_hash").alias("_text")))
-    keyed = docs.withColumns({"_id": F.expr("coalesce(cast(doc_id as long), -1L << 63)"), "_text": F.xxhash64("text")})
+    keyed = docs.select(F.expr("coalesce(cast(doc_id as long), -1L << 63)").alias("_id"), F.xxhash64("text").alias("_text"),
+                        F.struct(*docs.columns).alias("row"))
     # Both steps use the same keys, so the texts are shuffled once.
-    return keyed.join(best, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"]).select(*docs.columns)
+    return keyed.join(best, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"]).select("row.*")
