@@ -15,8 +15,8 @@ UNDETERMINED = "und"
 MIN_MARGIN = 0.01
 #: Bytes compressed at once. In a longer run a text's own history replaces the sample, and the languages' sizes converge.
 PIECE_BYTES = 16 << 10
-#: Parts of a language whose texts are ranked apart.
-RANKED_PARTS = 256
+#: Parts of a language whose texts are ranked apart, step by step.
+RANKED_PARTS = (256, 16, 1)
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -30,9 +30,9 @@ def learn(docs: DataFrame, docs_per_language: int = 256, piece_chars: int = 1000
     room = F.greatest(F.length("text") - piece_chars, F.lit(0)) + 1
     labelled = docs.where("lang is not null and text <> ''").select("lang", F.xxhash64("text").alias("h"), "text")
     chosen = labelled.select("lang", "h").distinct()
-    # The smallest hashes of each part come first, then those of the language, so no task ranks a whole language.
-    for parts in (["lang", F.pmod("h", F.lit(RANKED_PARTS))], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*parts).orderBy("h"))
+    # The smallest hashes of small parts come first, then those of larger ones, so no task ranks a whole language.
+    for parts in RANKED_PARTS:
+        rank = F.row_number().over(Window.partitionBy("lang", F.pmod("h", F.lit(parts))).orderBy("h"))
         chosen = chosen.withColumn("n", rank).where(F.col("n") <= docs_per_language).select("lang", "h")
     chosen = F.broadcast(chosen)
     pieces = labelled.join(chosen, ["lang", "h"]).groupBy("lang", "h").agg(
