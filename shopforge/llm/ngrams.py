@@ -103,7 +103,8 @@ def restore(codes: np.ndarray) -> np.ndarray:
 
 def _pack(values: np.ndarray) -> bytes:
     """Numbers as compressed bytes, those of equal weight together."""
-    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), 1)
+    columns = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.compress(np.ascontiguousarray(columns).tobytes(), 1)
 
 
 def _unpack(packed: bytes, kind: type) -> np.ndarray:
