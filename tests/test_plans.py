@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from shopforge.functions.running import running
+from shopforge.operators import events
 from shopforge.plans import jobs
 
 JOBS = ["session_summary", "visitor_history", "cart_contents", "draw_products_in_category", "draw_visitor_locations",
@@ -36,3 +39,27 @@ def test_receipt_filter_reaches_the_scan(spark, sf001):
                                                                           or "order_lines" in line)]
     assert len(scans) == 2
     assert all("PushedFilters: [IsNotNull(" in line and "LessThan" in line for line in scans)
+
+
+def test_ordinary_sessions_are_shuffled_once(spark, sf001):
+    text = plan_text(events.with_sequence(jobs.clean(spark, sf001), heavy=[]))
+    assert text.count("FileScan") == 1 and text.count("Exchange") == 2  # by event, then by session
+
+
+@pytest.mark.parametrize("heavy", [[], ["a"], ["a", "b", "none"]])
+def test_splitting_only_heavy_groups_changes_nothing(spark, heavy):
+    rows = [(g, i, i % 3 if i % 4 else None) for g, n in (("a", 40), ("b", 9), ("c", 1)) for i in range(n)]
+    df, v = spark.createDataFrame(rows, "g string, i int, v int"), F.col("v")
+
+    def scan(**more):
+        found = running(df, ["g"], ["i"], F.floor(F.col("i") / 5), row_number="n", sums={"s": v}, lasts={"l": v}, lags={"p": v},
+                        mins={"m": v}, **more)
+        return sorted(map(str, found.select("g", "i", "v", "n", "s", "l", "p", "m").collect()))
+
+    assert scan(heavy=heavy) == scan()
+
+
+@pytest.mark.parametrize("name", ["cart_contents"])
+def test_carts_are_found_once(spark, sf001, name):
+    """What is made of carts reads them back instead of scanning the events again."""
+    assert not [line for line in plan_text(getattr(jobs, name)(spark, sf001)).splitlines() if "FileScan" in line and "uri#" in line]
