@@ -59,7 +59,7 @@ def test_splitting_only_heavy_groups_changes_nothing(spark, heavy):
     assert scan(heavy=heavy) == scan()
 
 
-@pytest.mark.parametrize("name", ["cart_contents", "checkout_lines_from_events", "reconcile_orders", "abandoned_carts"])
+@pytest.mark.parametrize("name", ["cart_contents", "checkout_lines_from_events", "reconcile_orders", "abandoned_carts", "expand_events"])
 def test_carts_are_found_once(spark, sf001, name):
     """What is made of carts reads them back instead of scanning the events again."""
     assert not [line for line in plan_text(getattr(jobs, name)(spark, sf001)).splitlines() if "FileScan" in line and "uri#" in line]
