@@ -103,3 +103,17 @@ def test_lines_without_center_have_no_dates(spark, data_dir):
     homeless = jobs.fulfilment_dates(spark, root).join(jobs.shipping_distance(spark, root).where("center_id is null"), "line_id", "left_semi")
     assert not homeless.isEmpty()
     assert homeless.where("coalesce(processing_days, delay_days) is not null or coalesce(ship_date, delivery_date) is not null").isEmpty()
+
+
+def test_replayed_files_stay_small(spark, root, monkeypatch):
+    landed, rehearse = [], streams.rehearse_recovery
+
+    def watched(spark, folder, *args, **options):
+        landed.append(folder)
+        return rehearse(spark, folder, *args, **options)
+
+    monkeypatch.setattr(jobs, "EVENTS_IN_FILE", 100)
+    monkeypatch.setattr(streams, "rehearse_recovery", watched)
+    assert_equal_rows(jobs.stream_session_summary_replay(spark, root), jobs.session_summary(spark, root))
+    sizes = [r["count"] for r in spark.read.parquet(landed[0]).groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) < 300
