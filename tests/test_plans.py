@@ -65,7 +65,7 @@ def test_carts_are_found_once(spark, sf001, name):
     assert not [line for line in plan_text(getattr(jobs, name)(spark, sf001)).splitlines() if "FileScan" in line and "uri#" in line]
 
 
-@pytest.mark.parametrize("name", ["events_table"])
+@pytest.mark.parametrize("name", ["events_table", "published_events_conformance"])
 def test_published_events_are_cleaned_once(spark, sf001, name):
     df = jobs.events_table(spark, sf001) if name == "events_table" else getattr(jobs, name)(spark, sf001)
     whole = [line for line in plan_text(df).splitlines() if "FileScan" in line and "event_id#" in line and "session_id#" in line]
