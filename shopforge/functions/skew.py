@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PARTS = 64
+#: Groups of keys that are counted together at first.
+GROUPS = 4096
 
 
 def heavy_keys(rows: DataFrame, key: str, share: float = 0.01) -> list:
-    """Keys with more than ``share`` of all rows: at most 1 / share values."""
-    counts = rows.groupBy(key).count()
-    total = rows.count()
-    return [r[key] for r in counts.where(F.col("count") > total * share).collect() if r[key] is not None]
+    """Keys with more than ``share`` of all rows: at most 1 / share values.
+
+    Keys are counted one by one only in groups of keys that have so many rows, so few counts are shuffled.
+    """
+    group, least = F.pmod(F.xxhash64(key), F.lit(GROUPS)), rows.count() * share
+    groups = [r.key_group for r in rows.groupBy(group.alias("key_group")).count().where(F.col("count") > least).collect()]
+    if not groups:
+        return []
+    counts = rows.where(group.isin(groups)).groupBy(key).count()
+    return [r[key] for r in counts.where(F.col("count") > least).collect() if r[key] is not None]
 
 
 def join_spread(left: DataFrame, right: DataFrame, key: str, row_key: str, heavy: list, how: str = "left") -> DataFrame:

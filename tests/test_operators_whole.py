@@ -151,3 +151,21 @@ def test_sources_of_next_visits(spark, sf001):
     assert set(counts) == {"Organic", "Email", "Search"}
     for source, share in (("Organic", 0.1), ("Email", 0.6), ("Search", 0.3)):
         assert abs(counts[source] - 20_000 * share) < 4 * (20_000 * share * (1 - share)) ** 0.5
+
+
+def test_the_earliest_delivery_gets_the_id_and_its_visitors_place(spark):
+    """Made-up deliveries: event 1 came again for another session, event 3 first for another one, and visitor 9 is unknown."""
+    rows = [(1, "a", 7, 0, 5), (1, "a", 7, 0, 5), (1, "b", 8, 0, 9), (2, "a", 8, 7200, 7201), (3, "b", 9, 30, 31), (3, "a", 7, 30, 90)]
+    made = spark.createDataFrame(rows, "event_id long, session_id string, visitor_id long, sent long, came long").selectExpr(
+        "event_id", "session_id", "visitor_id", "timestamp_seconds(sent) AS created_at", "timestamp_seconds(came) AS received_at",
+        "'home' AS event_type")
+    for heavy in ([], ["a"]):
+        raw = made.withColumn("bucket", events.session_bucket(heavy))
+        ids = events.dense_event_ids(events.clean_events(raw), ("bucket",))
+        places = raw.select("bucket", "visitor_id").distinct().where("visitor_id < 9").selectExpr(
+            "*", "named_struct('city', concat('city ', visitor_id)) AS place")
+        found = events.located_events(events.typed_events(raw, raw.columns), ids, places)
+        got = events.with_sequence(found, heavy=heavy, dealt="bucket").select(
+            "event_id", "id", "session_id", "sequence_number", "place.city", "event_type")
+        assert sorted(map(tuple, got.collect())) == [
+            (1, 1, "a", 1, "city 7", "Home"), (2, 3, "a", 2, "city 8", "Home"), (3, 2, "b", 1, None, "Home")]

@@ -70,3 +70,11 @@ def test_published_events_are_cleaned_once(spark, sf001, name):
     df = jobs.events_table(spark, sf001) if name == "events_table" else getattr(jobs, name)(spark, sf001)
     whole = [line for line in plan_text(df).splitlines() if "FileScan" in line and "event_id#" in line and "session_id#" in line]
     assert len(whole) == 1
+
+
+@pytest.mark.parametrize("name", ["events_table", "published_events_conformance"])
+def test_whole_events_are_shuffled_once(spark, sf001, name):
+    exchanges = [line for line in plan_text(getattr(jobs, name)(spark, sf001)).splitlines() if "Exchange hashpartitioning(" in line]
+    assert [line for line in exchanges if "bucket#" in line and "REPARTITION_BY_COL" in line]
+    # Neither a join by event nor one by session moves them again.
+    assert not [line for line in exchanges if "(event_id#" in line or "(session_id#" in line]
