@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from shopforge.operators import events
 from shopforge.plans import jobs, warehouse
 from shopforge.sources import folders, tables
 from shopforge.sources.contracts import CONTRACTS
@@ -63,6 +64,14 @@ def test_long_strings_are_set_aside_and_units_keep_their_lines(spark, root):
     assert report["order_items"].orphans == items.join(users, "user_id", "left_anti").count()
 
 
+def test_all_tables_share_the_cleaned_events(spark, root, monkeypatch):
+    cleaned, clean = [], events.clean_events
+    monkeypatch.setattr(events, "clean_events", lambda *given: cleaned.append(given) or clean(*given))
+    report = {r.table_name: r.row_count for r in jobs.publish_warehouse(spark, root).collect()}
+    assert len(cleaned) == 1
+    assert report["users"] == jobs.publish_users(spark, root).count() > 0
+
+
 def test_csv_export_replaces_the_last_one(spark, root):
     folder = tempfile.mkdtemp(prefix="csv-")
     n = [jobs.export_tables_csv(spark, root, folder).count() for _ in range(2)]
