@@ -15,8 +15,10 @@ def heavy_keys(rows: DataFrame, key: str, share: float = 0.01) -> list:
 
     Keys are counted one by one only in groups of keys that have so many rows, so few counts are shuffled.
     """
-    group, least = F.pmod(F.xxhash64(key), F.lit(GROUPS)), rows.count() * share
-    groups = [r.key_group for r in rows.groupBy(group.alias("key_group")).count().where(F.col("count") > least).collect()]
+    group = F.pmod(F.xxhash64(key), F.lit(GROUPS))
+    sizes = {r["key_group"]: r["count"] for r in rows.groupBy(group.alias("key_group")).count().collect()}
+    least = sum(sizes.values()) * share
+    groups = [g for g, n in sizes.items() if n > least]
     if not groups:
         return []
     counts = rows.where(group.isin(groups)).groupBy(key).count()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopforge.session import materialize
@@ -43,18 +43,21 @@ def publish(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> D
     inventory item, product or center without a written row.
     """
     batch = Batch(spark, folder, max(sinks.commits(spark, folder), default=-1) + 1)
-    written, quarantined = {}, {}
+    written, counts = {}, {}
     for name in sorted(CONTRACTS, key=lambda n: n == "order_items"):  # after the units that they name
         rows = tables[name]
         if name == "order_items":
             rows = rows.drop("inventory_item_id").join(units, "id", "left")
-        checked = materialize(rows.withColumn("reasons", overlong(name)), f"checked-{name}")
-        fits = checked.where("size(reasons) = 0")
+        # Rows are counted while they are written, and a flag lets scans skip blocks without long strings.
+        counted, rows = Observation(), rows.withColumn("reasons", overlong(name)).withColumn("fits", F.size("reasons") == 0)
+        checked = materialize(rows.observe(counted, F.count_if("fits").alias("written"), F.count_if(~F.col("fits")).alias("quarantined")),
+                              f"checked-{name}")
+        counts[name], fits = counted.get, checked.where("fits")
         if name == "inventory_items":
             units = fits.where("line_id is not null").select(F.col("line_id").alias("id"), F.col("id").alias("inventory_item_id"))
         written[name] = batch.write(name, published(fits, name))
-        quarantined[name] = batch.write(f"{name}_quarantine", checked.where("size(reasons) > 0")).count()
-    report = [(name, len(CONTRACTS[name]), written[name].count(), quarantined[name], _orphans(written, name)) for name in CONTRACTS]
+        batch.write(f"{name}_quarantine", checked.where("not fits").drop("fits"))
+    report = [(name, len(CONTRACTS[name]), counts[name]["written"], counts[name]["quarantined"], _orphans(written, name)) for name in CONTRACTS]
     batch.commit(report=report)
     return spark.createDataFrame(report, "table_name string, column_count int, row_count long, quarantined long, orphans long")
 

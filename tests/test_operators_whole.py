@@ -112,6 +112,11 @@ def test_products_without_a_center_get_one(spark, sf001):
     assert done.join(missing, "id").where("distribution_center_id between 1 and 10").count() == missing.count()
 
 
+def test_rows_without_key_count_towards_heavy_shares(spark):
+    rows = spark.createDataFrame([("a",)] * 3 + [("b",)] * 2 + [(None,)] * 95, "k string")
+    assert heavy_keys(rows, "k", 0.02) == ["a"] and heavy_keys(rows.where("k = 'c'"), "k") == []
+
+
 def test_heavy_keys_are_spread_and_lose_no_row(spark):
     left = spark.range(4000).selectExpr("id", "if(id % 2 = 0, 7, id) as k")
     right = spark.range(3000).selectExpr("id as k", "id * 2 as v")

@@ -72,6 +72,34 @@ def test_all_tables_share_the_cleaned_events(spark, root, monkeypatch):
     assert report["users"] == jobs.publish_users(spark, root).count() > 0
 
 
+def test_all_tables_share_the_search_for_heavy_sessions(spark, root, monkeypatch):
+    searched, search = [], jobs.heavy_keys
+    monkeypatch.setattr(jobs, "heavy_keys", lambda rows, key: searched.append(key) or search(rows, key))
+    jobs.publish_warehouse(spark, root)
+    assert searched == ["session_id"]
+
+
+def test_reported_rows_are_those_written(spark):
+    """Tables with over-long strings in some, all or none of the rows, and one without rows."""
+    folder, types = tempfile.mkdtemp(prefix="counts-"), {t: [*spec, ("line_id", "bigint", None, True)] for t, spec in CONTRACTS.items()}
+    long = {"events": [1, 3], "users": [0, 1, 2, 3], "products": []}
+
+    def rows(table, n):
+        typed = [F.col("id").alias(c) if c == "id" else F.lit(None).cast(t).alias(c) for c, t, *_ in types[table]]
+        text = next((c for c, _, size, _ in CONTRACTS[table] if size), None)
+        made = spark.range(n).select(*typed)
+        return made.withColumn(text, F.when(F.col("id").isin(long.get(table, [])), F.repeat(F.lit("x"), 300))) if text else made
+
+    report = warehouse.publish(spark, folder, {t: rows(t, 0 if t == "order_items" else 4) for t in CONTRACTS}).collect()
+    assert {r.table_name: (r.row_count, r.quarantined) for r in report} == {
+        t: (0, 0) if t == "order_items" else (4 - len(long.get(t, [])), len(long.get(t, []))) for t in CONTRACTS}
+    attempt = next(iter(sinks.commits(spark, folder).values())).removesuffix(".json")
+    for r in report:
+        aside = spark.read.parquet(f"{folder}/{r.table_name}_quarantine/{attempt}")
+        assert (warehouse.read(spark, folder, r.table_name).count(), aside.count()) == (r.row_count, r.quarantined)
+        assert "reasons" in aside.columns and "fits" not in aside.columns
+
+
 def test_csv_export_replaces_the_last_one(spark, root):
     folder = tempfile.mkdtemp(prefix="csv-")
     n = [jobs.export_tables_csv(spark, root, folder).count() for _ in range(2)]
