missed_demand: find the pace of sessions once

Symptom: finding views of products out of stock scanned all events five times and shuffled most of them three times.
Evidence: the cleaned events were grouped by session to flag automated visitors, with two scans to line up each session, and once more to find the visitor that a session belongs to.
Fix: one pass over the sessions gives both their pace and their visitor. It is written down, one row per session, and only sessions with over a hundredth of all events are split between tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1086 -> 835 s, shuffle 7.47 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 3.34 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 344 -> 336 MB; at 6 GB of input CPU 4972 -> 2632 s, shuffle 48.03 -> 26.06 GB, spill 0.00 -> 0.00 GB, read 31.77 -> 21.21 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1126 -> 863 s, shuffle 7.44 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.33 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 344 -> 336 MB.

@@ -43,17 +43,25 @@ def customer_value(lines: DataFrame, as_of: str) -> DataFrame:
                         "recency", "frequency", "monetary")
 
 
-def flag_crawlers(clean: DataFrame, fastest: int = rules.EVENT_GAP_SECONDS[0]) -> DataFrame:
-    """Per visitor: sessions, events and gaps between a session's events, and whether most gaps are too short for people.
+def session_pace(clean: DataFrame, fastest: int = rules.EVENT_GAP_SECONDS[0], heavy: list | None = None) -> DataFrame:
+    """Per session: the visitor of its first event, its events, the gaps between them and those too short for people.
 
-    A session belongs to the visitor of its first event.
+    ``heavy`` lists the sessions that are too large for one task, as in ``running``.
     """
     ev = running(clean.select("event_id", "session_id", "visitor_id", "created_at"), ["session_id"], SESSION_ORDER,
-                 hour_chunk("created_at"), lags={"before": F.col("created_at")})
+                 hour_chunk("created_at"), lags={"before": F.col("created_at")}, heavy=heavy)
     gap = F.unix_micros("created_at") - F.unix_micros("before")
-    sessions = ev.groupBy("session_id").agg(
+    return ev.groupBy("session_id").agg(
         F.min_by("visitor_id", F.struct(*SESSION_ORDER)).alias("visitor_id"), F.count("*").alias("events"),
         F.count("before").alias("gaps"), F.count_if(gap < fastest * 1_000_000).alias("fast_gaps"))
+
+
+def flag_crawlers(clean: DataFrame, fastest: int = rules.EVENT_GAP_SECONDS[0], pace: DataFrame | None = None) -> DataFrame:
+    """Per visitor: sessions, events and gaps between a session's events, and whether most gaps are too short for people.
+
+    A session belongs to the visitor of its first event. ``pace`` is the ``session_pace`` of the events, if it is there already.
+    """
+    sessions = session_pace(clean, fastest) if pace is None else pace
     found = sessions.groupBy("visitor_id").agg(F.count("*").alias("sessions"), *(F.sum(c).alias(c) for c in ("events", "gaps", "fast_gaps")))
     return found.withColumn("automated", 2 * F.col("fast_gaps") > F.col("gaps"))
 

@@ -443,8 +443,10 @@ def match_sales_to_receipts(spark, root):
 def missed_demand(spark, root):
     """Views by people, not by automated visitors, of products that were out of stock."""
     c = materialize(clean(spark, root, ["event_id", "session_id", "visitor_id", "created_at", "event_type", "uri"]), "clean-events")
-    machines = customers.flag_crawlers(c).where("automated").select("visitor_id")
-    first = c.groupBy("session_id").agg(F.min_by("visitor_id", F.struct(*events.SESSION_ORDER)).alias("visitor_id"))
+    # The pace of sessions tells both which visitors are automated and which sessions are theirs.
+    pace = materialize(customers.session_pace(c, heavy=heavy_sessions(spark, root)), "session-pace")
+    machines = customers.flag_crawlers(c, pace=pace).where("automated").select("visitor_id")
+    first = pace.select("session_id", "visitor_id")
     views = c.where("event_type = 'Product'").select("session_id", uri_parts("uri")["product_id"].alias("product_id"), "created_at")
     sold = match_sales_to_receipts(spark, root).where("receipt_id is not null").select("line_id", "product_id")
     return stock.missed_demand(views.join(first.join(machines, "visitor_id", "left_semi"), "session_id", "left_anti"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopforge.functions.running import running
-from shopforge.operators import events
+from shopforge.operators import customers, events, stock
 from shopforge.plans import jobs
 
 JOBS = ["session_summary", "visitor_history", "cart_contents", "draw_products_in_category", "draw_visitor_locations",
@@ -78,3 +78,27 @@ def test_whole_events_are_shuffled_once(spark, sf001, name):
     assert [line for line in exchanges if "bucket#" in line and "REPARTITION_BY_COL" in line]
     # Neither a join by event nor one by session moves them again.
     assert not [line for line in exchanges if "(event_id#" in line or "(session_id#" in line]
+
+
+def test_missed_demand_finds_the_pace_of_sessions_once(spark, sf001, monkeypatch):
+    """Views are the only part of it for which the clean events are scanned again."""
+    given, missed = [], stock.missed_demand
+    monkeypatch.setattr(stock, "missed_demand", lambda views, *more: given.append(views) or missed(views, *more))
+    jobs.missed_demand(spark, sf001)
+    assert len([line for line in plan_text(given[0]).splitlines() if "FileScan" in line and "created_at#" in line]) == 1
+
+
+@pytest.fixture(scope="module")
+def odd_events(spark):
+    """Made-up events at uneven times, some of them without visitor or session, and sessions that visitors share."""
+    return spark.range(600).selectExpr(
+        "id AS event_id", "nullif(id % 5, 4) AS visitor_id", "nullif(concat('s', (id * id) % 7 + 10 * (id DIV 90)), 's2') AS session_id",
+        "timestamp_seconds(1700000000 + 700 * (id DIV 3) + 90000 * (id DIV 50)) AS created_at")
+
+
+@pytest.mark.parametrize("heavy", [[], ["s0"], ["s1", "s11", "none"]])
+def test_pace_is_the_same_with_heavy_sessions(odd_events, heavy):
+    found, plain = customers.session_pace(odd_events, heavy=heavy), customers.session_pace(odd_events)
+    assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
+    of_visitors = [customers.flag_crawlers(odd_events, pace=found), customers.flag_crawlers(odd_events)]
+    assert len({str(sorted(map(str, df.collect()))) for df in of_visitors}) == 1
