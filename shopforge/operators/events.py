sessionize_by_gap: shuffle events by visitor once

Symptom: rebuilding sessions shuffled 796 MB for 0.06 GB of events.
Evidence: every visitor was split by day, and its days were lined up by joins, once to find gaps and once to number sessions. All of that was planned again for each use of the result: 47 exchanges and 11 sort-merge joins.
Fix: only visitors with over a hundredth of all events are split by day; the others are shuffled once for both steps. Clean events and numbered events are written down instead of being computed again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1396 -> 634 s, shuffle 8.45 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 3.32 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 554 -> 369 MB; at 6 GB of input CPU 5993 -> 2211 s, shuffle 53.78 -> 21.48 GB, spill 0.00 -> 0.01 GB, read 5.41 -> 21.82 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 738 -> 872 MB; with hot keys, at 1 GB of input CPU 1296 -> 677 s, shuffle 8.50 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 3.68 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 554 -> 369 MB.

@@ -183,20 +183,32 @@ def restamp_times(clean: DataFrame, seed: int = 7) -> DataFrame:
                       F.timestamp_add("SECOND", F.col("_offset"), F.col("_start")).alias("new_created_at"))
 
 
-def sessionize_by_gap(clean: DataFrame, gap_seconds: int = rules.SESSION_GAP_SECONDS) -> DataFrame:
+def _derived_sessions(ev: DataFrame, gap_seconds: int, heavy: list | None) -> DataFrame:
+    """Events with ``derived_no``, which counts their visitor's sessions by inactivity gap; ``heavy`` is as in ``running``."""
+    ev = running(ev, ["visitor_id"], SESSION_ORDER, day_chunk("created_at"), lags={"_prev_at": F.col("created_at")}, heavy=heavy)
+    starts = (F.col("_prev_at").isNull() |
+              (F.unix_seconds("created_at") - F.unix_seconds("_prev_at") > gap_seconds)).cast("int")
+    ev = running(ev.withColumn("_start", starts), ["visitor_id"], SESSION_ORDER, day_chunk("created_at"),
+                 sums={"derived_no": F.col("_start")}, heavy=heavy)
+    return ev.select("event_id", "visitor_id", "session_id", F.col("derived_no").cast("int").alias("derived_no"))
+
+
+def sessionize_by_gap(clean: DataFrame, gap_seconds: int = rules.SESSION_GAP_SECONDS, heavy: list | None = None) -> DataFrame:
     """Rebuild sessions per visitor by an inactivity gap and compare them with the tracker's sessions.
 
     ``same_as_tracker`` is true when a derived session holds exactly the clean events of one tracker
-    session id: it has one session id, and that id has no events outside the derived session.
+    session id: it has one session id, and that id has no events outside the derived session. ``heavy`` lists the
+    visitors that are too large for one task (None: any may be); only they are split by day.
     """
     ev = clean.select("event_id", "visitor_id", "session_id", "created_at")
-    ev = running(ev, ["visitor_id"], SESSION_ORDER, day_chunk("created_at"),
-                 lags={"_prev_at": F.col("created_at")})
-    starts = (F.col("_prev_at").isNull() |
-              (F.unix_seconds("created_at") - F.unix_seconds("_prev_at") > gap_seconds)).cast("int")
-    ev = ev.withColumn("_start", starts)
-    ev = running(ev, ["visitor_id"], SESSION_ORDER, day_chunk("created_at"), sums={"derived_no": F.col("_start")})
-    ev = ev.withColumn("derived_no", F.col("derived_no").cast("int"))
+    if heavy is None:
+        ev = _derived_sessions(ev, gap_seconds, None)
+    else:
+        ev = materialize(ev, "visitor-events")
+        split = F.col("visitor_id").isNull() | F.col("visitor_id").isin(heavy)
+        ev = _derived_sessions(ev.where(~split), gap_seconds, []).unionByName(
+            _derived_sessions(materialize(ev.where(split), "heavy-visitors"), gap_seconds, None))
+    ev = materialize(ev, "derived-sessions")
     derived = ev.groupBy("visitor_id", "derived_no").agg(
         F.count(F.lit(1)).alias("_n"), F.min("session_id").alias("_sid"), F.max("session_id").alias("_sid2"))
     tracker = ev.groupBy("session_id").agg(F.count(F.lit(1)).alias("_tn"))

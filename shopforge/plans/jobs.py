@@ -135,7 +135,7 @@ def restamp_event_times(spark, root, seed: int = 7):
 
 
 def sessionize_by_gap(spark, root):
-    return events.sessionize_by_gap(clean(spark, root))
+    return events.sessionize_by_gap(clean(spark, root), heavy=heavy_visitors(spark, root))
 
 
 # ------------------------------------------------------------------------------------------- reports

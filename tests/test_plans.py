@@ -102,3 +102,16 @@ def test_pace_is_the_same_with_heavy_sessions(odd_events, heavy):
     assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
     of_visitors = [customers.flag_crawlers(odd_events, pace=found), customers.flag_crawlers(odd_events)]
     assert len({str(sorted(map(str, df.collect()))) for df in of_visitors}) == 1
+
+
+@pytest.mark.parametrize("heavy", [[], [1], [0, 3, 99]])
+def test_derived_sessions_are_the_same_with_heavy_visitors(odd_events, heavy):
+    found, plain = events.sessionize_by_gap(odd_events, heavy=heavy).collect(), events.sessionize_by_gap(odd_events).collect()
+    assert sorted(map(str, found)) == sorted(map(str, plain)) and len(found) == 480  # events without visitor have no session
+    assert max(r.derived_no for r in found) > 1
+
+
+def test_derived_sessions_are_found_once(spark, sf001):
+    """Comparing them with the tracker's sessions neither cleans the events again nor scans visitors again."""
+    text = plan_text(jobs.sessionize_by_gap(spark, sf001))
+    assert "web_events" not in text and "Window" not in text
